@@ -256,22 +256,22 @@ def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal, round_limit
         live = join_keys(incidence, pending, CYCLE, "left_semi")
         current = join_keys(live, state, EDGE)
         bottleneck = current.groupBy(*CYCLE, "prio").agg(F.min("quantity").alias("bottleneck"))
-        dead = bottleneck.filter(F.col("bottleneck") <= limit).select(*CYCLE, zero.alias("drained"))
-        alive = bottleneck.filter(F.col("bottleneck") > limit)
-        alive_edges = join_keys(current, alive.select(*CYCLE), CYCLE, "left_semi")
+        alive_edges = join_keys(current, bottleneck.filter(F.col("bottleneck") > limit).select(*CYCLE),
+                                CYCLE, "left_semi")
         first = alive_edges.groupBy(*EDGE).agg(F.min("prio").alias("first"))
         chosen = (join_keys(alive_edges, first, EDGE)
-                  .groupBy(*CYCLE).agg(F.bool_and(F.col("prio") == F.col("first")).alias("chosen"))
-                  .filter("chosen").select(*CYCLE))
-        selected = join_keys(alive, chosen, CYCLE, "left_semi").select(*CYCLE, F.col("bottleneck").alias("drained"))
-        selected = selected.checkpoint()
-        cuts = join_keys(incidence.select(*CYCLE, "acc_from", "acc_to"), selected, CYCLE).select(
-            *EDGE, F.col("drained").alias("cut"))
-        state = (join_keys(state, cuts, EDGE, "left")
+                  .groupBy(*CYCLE).agg(F.bool_and(F.col("prio") == F.col("first")).alias("chosen")))
+        # a cycle is done when its bottleneck fell to eps (drains 0) or it is chosen (drains it)
+        done = (join_keys(bottleneck, chosen, CYCLE, "left")
+                .filter((F.col("bottleneck") <= limit) | F.coalesce(F.col("chosen"), F.lit(False)))
+                .select(*CYCLE, F.when(F.col("bottleneck") <= limit, zero)
+                        .otherwise(F.col("bottleneck")).alias("drained"))
+                .checkpoint())
+        cuts = join_keys(incidence.select(*CYCLE, "acc_from", "acc_to"), done.filter(F.col("drained") > 0), CYCLE)
+        state = (join_keys(state, cuts.select(*EDGE, F.col("drained").alias("cut")), EDGE, "left")
                  .select(*EDGE, (F.col("quantity").cast(EXACT_OPERAND)
                                  - F.coalesce(F.col("cut"), zero).cast(EXACT_OPERAND)).cast(EXACT).alias("quantity"))
                  .checkpoint())
-        done = dead.unionByName(selected).checkpoint()
         visited.append(done)
         pending = join_keys(pending, done, CYCLE, "left_anti").checkpoint()
     else:
