@@ -22,6 +22,7 @@ Cancellation has two strategies with identical results:
 from __future__ import annotations
 
 import decimal
+import uuid
 from decimal import Decimal
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ from ledgerflow.config import (DEFAULT_GROUP_EDGE_LIMIT, DEFAULT_MAX_CYCLE, DEFA
                                EXACT, EXACT_OPERAND)
 from ledgerflow.operators.joins import join_keys
 from ledgerflow.operators.ordering import ordinal_within
+from ledgerflow.session import checkpoint_dir
 
 EDGE = ["product_id", "acc_from", "acc_to"]
 CYCLE = ["product_id", "path"]
@@ -249,7 +251,9 @@ def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal, round_limit
     state = edges
     limit = F.lit(eps)
     zero = F.lit(0).cast(EXACT)
-    visited = []
+    spark = netted.sparkSession
+    log_dir = f"{checkpoint_dir(spark).rstrip('/')}/drain-log-{uuid.uuid4().hex}"
+    logged = False
     for _ in range(round_limit):
         if pending.isEmpty():
             break
@@ -272,15 +276,14 @@ def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal, round_limit
                  .select(*EDGE, (F.col("quantity").cast(EXACT_OPERAND)
                                  - F.coalesce(F.col("cut"), zero).cast(EXACT_OPERAND)).cast(EXACT).alias("quantity"))
                  .checkpoint())
-        visited.append(done)
+        done.write.mode("append").parquet(log_dir)
+        logged = True
         pending = join_keys(pending, done, CYCLE, "left_anti").checkpoint()
     else:
         raise RuntimeError(f"cycle cancellation did not finish within {round_limit} rounds")
     residual = state.filter(F.col("quantity") > limit)
-    if visited:
-        log = visited[0]
-        for part in visited[1:]:
-            log = log.unionByName(part)
+    if logged:
+        log = spark.read.parquet(log_dir)
     else:
         log = cycles.select(*CYCLE, zero.alias("drained")).limit(0)
     log = join_keys(log, cycles.select(*CYCLE, "length"), CYCLE)

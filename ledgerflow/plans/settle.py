@@ -111,8 +111,7 @@ def settle(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, out_path:
     stamped = netted.select("product_id", "acc_from", "acc_to", F.col("quantity").cast(LEG_SUM).alias("quantity"),
                             F.lit(batch).alias("batch_id"))
     write_instructions(stamped, out_path)
-    written = read_instructions(spark, out_path).select(
-        "product_id", "acc_from", "acc_to", F.col("quantity").cast(LEG_SUM).alias("quantity"), "batch_id")
+    written = read_instructions(spark, out_path, "decimal(38,12)")
     return Settlement(written, stats, summary)
 
 
@@ -150,7 +149,7 @@ def settle_parquet_transfers(spark: SparkSession, data_dir: str, out_path: str |
     log.info("parquet settlement: %s; conservation: %s", stats, conservation)
     stamped = _doubles(netted, "quantity").withColumn("batch_id", F.lit(batch_id or str(uuid.uuid4())))
     write_instructions(stamped, out_path)
-    return _doubles(read_instructions(spark, out_path), "quantity")
+    return read_instructions(spark, out_path, "double")
 
 
 def xml_sink_roundtrip(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -159,4 +158,4 @@ def xml_sink_roundtrip(spark: SparkSession, data_dir: str, out_path: str | None
     out_path = out_path or output_dir(spark, "instructions_roundtrip")
     netted = _doubles(compress(load_transfers(spark, data_dir)), "quantity")
     write_instructions(netted.withColumn("batch_id", F.lit(FIXED_BATCH_ID)), out_path)
-    return _doubles(read_instructions(spark, out_path), "quantity")
+    return read_instructions(spark, out_path, "double")

@@ -19,23 +19,19 @@ INSTRUCTION_ELEMENTS = [
 def write_instructions(df: DataFrame, path: str) -> None:
     """Write rows with batch_id as Transfers/Transfer XML at path, replacing earlier output.
 
-    Quantities are written as plain decimal text.
+    Decimal quantities are written as plain decimal text and doubles in their shortest
+    round-trip form, so reading back gives the same value.
     """
-    cols = []
-    for element, column in INSTRUCTION_ELEMENTS:
-        c = F.col(column)
-        if column == "quantity":
-            c = F.when(c.isNotNull(), c.cast(T.DecimalType(38, 18)).cast("string"))
-        cols.append(c.cast("string").alias(element))
+    cols = [F.col(column).cast("string").alias(element) for element, column in INSTRUCTION_ELEMENTS]
     (df.select(cols).write.mode("overwrite").format("xml")
      .option("rootTag", "Transfers").option("rowTag", "Transfer").option("nullValue", "")
      .save(path))
 
 
-def read_instructions(spark: SparkSession, path: str) -> DataFrame:
+def read_instructions(spark: SparkSession, path: str, quantity_type: str = "double") -> DataFrame:
     """Read written instructions back: one row per Transfer element, quantity as a number."""
     schema = T.StructType([T.StructField(element, T.StringType()) for element, _ in INSTRUCTION_ELEMENTS])
     raw = (spark.read.format("xml").schema(schema).option("rowTag", "Transfer")
            .option("ignoreSurroundingSpaces", "false").option("mode", "FAILFAST").load(path))
-    return raw.select(*[(F.col(e).cast("decimal(38,18)") if c == "quantity" else F.col(e)).alias(c)
+    return raw.select(*[(F.col(e).cast(quantity_type) if c == "quantity" else F.col(e)).alias(c)
                         for e, c in INSTRUCTION_ELEMENTS])
