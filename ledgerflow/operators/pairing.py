@@ -44,36 +44,40 @@ def pair_legs(resolved: DataFrame, order_cols=("received_at", "source_file", "le
 STATUSES = ["leg_count", "sides", "quantity_mismatch", "unmapped", "ok"]
 
 
-def pair_legs_strict(resolved: DataFrame) -> DataFrame:
-    """One row per transfer_id with the first failing check, or ok.
+def strict_aggregates() -> list:
+    """Per-transfer aggregates that decide strict pairing; all merge incrementally.
 
-    Checks in order: exactly two legs; one exactly SELL and one exactly BUY; both quantity
-    texts numeric and equal in value; both accounts mapped. Fields come from the SELL leg
-    (acc_to from the BUY leg) once the sides check passes.
+    Equal quantities are tested as min == max of the text values, which streaming
+    aggregation supports as well as batch.
     """
-    legs = distinct_records(resolved)
     is_sell = F.col("side") == SELL
     is_buy = F.col("side") == BUY
-    g = legs.groupBy("transfer_id").agg(
+    value = text_value("quantity")
+    return [
         F.count(F.lit(1)).alias("legs"),
         F.count_if(is_sell).alias("sells"),
         F.count_if(is_buy).alias("buys"),
         F.count_if(~F.coalesce(is_numeric_text("quantity"), F.lit(False))).alias("not_numeric"),
-        F.count_distinct(text_value("quantity")).alias("values"),
+        F.min(value).alias("low_value"),
+        F.max(value).alias("high_value"),
         F.count_if(F.col("account").isNull()).alias("unmapped"),
         F.min_by("product_id", F.when(is_sell, F.lit(0))).alias("sell_product"),
         F.min_by("account", F.when(is_sell, F.lit(0))).alias("sell_account"),
         F.min_by(text_quantity("quantity"), F.when(is_sell, F.lit(0))).alias("sell_quantity"),
         F.min_by("account", F.when(is_buy, F.lit(0))).alias("buy_account"),
-    )
+    ]
+
+
+def strict_status(aggregated: DataFrame) -> DataFrame:
+    """Status and transfer fields from strict_aggregates, one row per transfer_id."""
     sides_ok = (F.col("sells") == 1) & (F.col("buys") == 1)
     status = (F.when(F.col("legs") != 2, F.lit("leg_count"))
               .when(~sides_ok, F.lit("sides"))
-              .when((F.col("not_numeric") > 0) | (F.col("values") != 1), F.lit("quantity_mismatch"))
+              .when((F.col("not_numeric") > 0) | (F.col("low_value") != F.col("high_value")), F.lit("quantity_mismatch"))
               .when(F.col("unmapped") > 0, F.lit("unmapped"))
               .otherwise(F.lit("ok")))
     ok_sides = (F.col("legs") == 2) & sides_ok
-    return g.select(
+    return aggregated.select(
         "transfer_id", status.alias("status"),
         F.when(ok_sides, F.col("sell_product")).alias("product_id"),
         F.when(ok_sides, F.col("sell_account")).alias("acc_from"),
@@ -82,6 +86,16 @@ def pair_legs_strict(resolved: DataFrame) -> DataFrame:
         F.col("legs").cast("bigint").alias("legs"))
 
 
+def pair_legs_strict(resolved: DataFrame) -> DataFrame:
+    """One row per transfer_id with the first failing check, or ok.
+
+    Checks in order: exactly two legs; one exactly SELL and one exactly BUY; both quantity
+    texts numeric and equal in value; both accounts mapped. Fields come from the SELL leg
+    (acc_to from the BUY leg) once the sides check passes. Repeated records count once.
+    """
+    return strict_status(distinct_records(resolved).groupBy("transfer_id").agg(*strict_aggregates()))
+
+
 def pairing_status_summary(strict: DataFrame) -> DataFrame:
     """Per status: transfers (the null id counts as one) and their legs."""
     return strict.groupBy("status").agg(F.count(F.lit(1)).alias("transfers"), F.sum("legs").cast("bigint").alias("legs"))
