@@ -15,7 +15,7 @@ from ledgerflow.config import EPS
 from ledgerflow.functions.quantities import exact_quantity, is_finite, percent_removed, to_double
 from ledgerflow.operators import cycles as cyc
 from ledgerflow.operators import flows, positions
-from ledgerflow.plans.netting import compress, compress_with_log
+from ledgerflow.plans.netting import compress, compress_with_log, netted_edges
 from ledgerflow.sources.tables import read_transfer_edges, table_path
 
 EDGE_COLS = ["product_id", "acc_from", "acc_to"]
@@ -72,7 +72,7 @@ def active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_cycles(spark: SparkSession, data_dir: str, max_len: int = 3) -> DataFrame:
     """Directed cycles of up to max_len edges of each product's netted graph, with bottleneck."""
-    netted = flows.net_bilateral(load_transfers(spark, data_dir))
+    netted = netted_edges(load_transfers(spark, data_dir))
     return _doubles(cyc.find_cycles(netted, max_len), "bottleneck")
 
 
@@ -196,7 +196,7 @@ def validate_transfer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: rows, accounts, routes, netted edges and triangles of its netting problem."""
     t = load_transfers(spark, data_dir)
-    netted = flows.net_bilateral(t)
+    netted = netted_edges(t)
     return _stage_counts(t, {
         "accounts": positions.active_accounts(t).select("product_id"),
         "routes": flows.merge_parallel(t).select("product_id"),
@@ -220,7 +220,7 @@ def _stage_counts(transfers: DataFrame, stages: dict, rows_name: str) -> DataFra
 def product_reduction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: rows in, routes, netted edges, edges out, quantity in and out, percent removed."""
     t = load_transfers(spark, data_dir)
-    netted = flows.net_bilateral(t)
+    netted = netted_edges(t)
     out = cyc.cancel_cycles(netted)
     zero = F.lit(0).cast("decimal(38,18)")
     parts = [

@@ -11,6 +11,18 @@ from ledgerflow.operators.cycles import cancel_cycles, cancel_cycles_with_log
 from ledgerflow.operators.flows import net_bilateral
 
 
+def netted_edges(transfers: DataFrame, eps: Decimal = EPS) -> DataFrame:
+    """Bilaterally netted edges, materialised once in the shared checkpoint folder.
+
+    Cycle listing reads the netted edges several times (degrees and three self-join
+    branches) and cancellation reads them twice (size routing, then the drain). The table
+    is bounded by the number of account pairs, far smaller than the transfers, so
+    checkpointing it replaces repeated scans and aggregates of the input with reads of
+    a small table.
+    """
+    return net_bilateral(transfers, eps).checkpoint()
+
+
 def compress(transfers: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS,
              strategy: str = "auto", group_edge_limit: int = DEFAULT_GROUP_EDGE_LIMIT) -> DataFrame:
     """Shrink transfers per product while keeping every account's position.
@@ -19,10 +31,10 @@ def compress(transfers: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Decima
     cancels cycles of up to max_len edges. Products that cancel completely disappear and
     empty input gives empty output. Quantities of the result are exact decimals.
     """
-    return cancel_cycles(net_bilateral(transfers, eps), max_len, eps, strategy, group_edge_limit)
+    return cancel_cycles(netted_edges(transfers, eps), max_len, eps, strategy, group_edge_limit)
 
 
 def compress_with_log(transfers: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS,
                       strategy: str = "auto", group_edge_limit: int = DEFAULT_GROUP_EDGE_LIMIT):
     """compress, also returning the visit log of every cycle (drained amounts)."""
-    return cancel_cycles_with_log(net_bilateral(transfers, eps), max_len, eps, strategy, group_edge_limit)
+    return cancel_cycles_with_log(netted_edges(transfers, eps), max_len, eps, strategy, group_edge_limit)

@@ -79,12 +79,16 @@ def parse_document(body: str | None) -> dict:
     return {"valid_json": True, "is_object": True, "entries": entries}
 
 
-@F.pandas_udf(PARSED)
-def parse_documents(bodies: pd.Series) -> pd.DataFrame:
+def _parse_documents(bodies: pd.Series) -> pd.DataFrame:
     """Arrow-batched parse of document bodies."""
     return pd.DataFrame([parse_document(b) for b in bodies], columns=[f.name for f in PARSED.fields])
 
 
+# Marked nondeterministic so that the optimizer evaluates the parse once per document
+# instead of copying it into filters pushed below the projection.
+parse_documents = F.pandas_udf(_parse_documents, PARSED).asNondeterministic()
+
+
 def parsed(docs: DataFrame) -> DataFrame:
     """Documents with their parse: doc_id, path, received_at, valid_json, is_object, entries."""
     return docs.select("doc_id", "path", "received_at", parse_documents(F.col("body")).alias("p")).select(

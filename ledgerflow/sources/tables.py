@@ -19,9 +19,23 @@ def _stored(schema: T.StructType) -> T.StructType:
         for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a read over the cluster when its files give fewer splits than cores.
+
+    A table stored as one unsplittable file (a single row group) is read by one task,
+    which then also runs every operator up to the first shuffle. Below the default
+    parallelism the rows are dealt round-robin to that many partitions; a table that
+    already splits into enough partitions is left as read, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     df = spark.read.schema(_stored(schema)).parquet(path)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,9 +67,9 @@ def read_transfer_edges(spark: SparkSession, path: str) -> DataFrame:
     missing = [c for c in schemas.TRANSFER_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"transfer table {path} lacks required columns: {', '.join(missing)}")
-    return df.select(
+    return spread(df.select(
         F.col("product_id").cast(T.StringType()).alias("product_id"),
         F.col("acc_from").cast(T.StringType()).alias("acc_from"),
         F.col("acc_to").cast(T.StringType()).alias("acc_to"),
         F.col("quantity").cast(T.DoubleType()).alias("quantity"),
-    )
+    ))
