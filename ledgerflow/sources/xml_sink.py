@@ -16,6 +16,10 @@ INSTRUCTION_ELEMENTS = [
 ]
 
 
+# The instruction file of a batch without transfers.
+EMPTY_DOCUMENT = "<Transfers>\n</Transfers>"
+
+
 def write_instructions(df: DataFrame, path: str) -> None:
     """Write rows with batch_id as Transfers/Transfer XML at path, replacing earlier output.
 
@@ -26,6 +30,11 @@ def write_instructions(df: DataFrame, path: str) -> None:
     (df.select(cols).write.mode("overwrite").format("xml")
      .option("rootTag", "Transfers").option("rowTag", "Transfer").option("nullValue", "")
      .save(path))
+    spark = df.sparkSession
+    if read_instructions(spark, path).isEmpty():
+        # Without rows the writer emits no root element; an empty batch is still a document.
+        (spark.createDataFrame([(EMPTY_DOCUMENT,)], "value string").coalesce(1)
+         .write.mode("overwrite").text(path))
 
 
 def read_instructions(spark: SparkSession, path: str, quantity_type: str = "double") -> DataFrame:

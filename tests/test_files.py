@@ -20,6 +20,8 @@ def test_empty_instructions_read_back_as_no_rows(spark, scratch):
     df = spark.createDataFrame([], "product_id string, acc_from string, acc_to string, quantity double, batch_id string")
     write_instructions(df, f"{scratch}/empty")
     assert read_instructions(spark, f"{scratch}/empty").count() == 0
+    text = "".join(r[0] for r in spark.read.text(f"{scratch}/empty", wholetext=True).collect())
+    assert "<Transfers>" in text and "<Transfer>" not in text
 
 
 def test_landing_rerun_is_unchanged(spark, scratch):
