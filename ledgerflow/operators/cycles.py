@@ -247,17 +247,15 @@ def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal, round_limit
     cycles = (find_cycles(edges, max_len)
               .withColumn("prio", F.struct(F.col("length"), F.col("path"))).checkpoint())
     incidence = _cycle_edges(cycles).checkpoint()
-    pending = cycles.select(*CYCLE)
     state = edges
     limit = F.lit(eps)
     zero = F.lit(0).cast(EXACT)
     spark = netted.sparkSession
     log_dir = f"{checkpoint_dir(spark).rstrip('/')}/drain-log-{uuid.uuid4().hex}"
-    logged = False
-    for _ in range(round_limit):
-        if pending.isEmpty():
-            break
-        live = join_keys(incidence, pending, CYCLE, "left_semi")
+    for round_no in range(round_limit + 1):
+        live = incidence
+        if round_no:
+            live = join_keys(incidence, spark.read.parquet(log_dir).select(*CYCLE), CYCLE, "left_anti")
         current = join_keys(live, state, EDGE)
         bottleneck = current.groupBy(*CYCLE, "prio").agg(F.min("quantity").alias("bottleneck"))
         alive_edges = join_keys(current, bottleneck.filter(F.col("bottleneck") > limit).select(*CYCLE),
@@ -269,23 +267,21 @@ def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal, round_limit
         done = (join_keys(bottleneck, chosen, CYCLE, "left")
                 .filter((F.col("bottleneck") <= limit) | F.coalesce(F.col("chosen"), F.lit(False)))
                 .select(*CYCLE, F.when(F.col("bottleneck") <= limit, zero)
-                        .otherwise(F.col("bottleneck")).alias("drained"))
-                .checkpoint())
+                        .otherwise(F.col("bottleneck")).alias("drained")))
+        round_dir = f"{log_dir}/round={round_no}"
+        done.write.mode("overwrite").parquet(round_dir)
+        done = spark.read.parquet(round_dir)
+        if done.isEmpty():
+            break
+        if round_no == round_limit:
+            raise RuntimeError(f"cycle cancellation did not finish within {round_limit} rounds")
         cuts = join_keys(incidence.select(*CYCLE, "acc_from", "acc_to"), done.filter(F.col("drained") > 0), CYCLE)
         state = (join_keys(state, cuts.select(*EDGE, F.col("drained").alias("cut")), EDGE, "left")
                  .select(*EDGE, (F.col("quantity").cast(EXACT_OPERAND)
                                  - F.coalesce(F.col("cut"), zero).cast(EXACT_OPERAND)).cast(EXACT).alias("quantity"))
                  .checkpoint())
-        done.write.mode("append").parquet(log_dir)
-        logged = True
-        pending = join_keys(pending, done, CYCLE, "left_anti").checkpoint()
-    else:
-        raise RuntimeError(f"cycle cancellation did not finish within {round_limit} rounds")
     residual = state.filter(F.col("quantity") > limit)
-    if logged:
-        log = spark.read.parquet(log_dir)
-    else:
-        log = cycles.select(*CYCLE, zero.alias("drained")).limit(0)
+    log = spark.read.parquet(log_dir).select(*CYCLE, "drained")
     log = join_keys(log, cycles.select(*CYCLE, "length"), CYCLE)
     return residual, log
 
