@@ -76,6 +76,7 @@ def _ranked_undirected(netted: DataFrame) -> DataFrame:
         "product_id",
         F.when(from_first, F.col("acc_from")).otherwise(F.col("acc_to")).alias("u"),
         F.when(from_first, F.col("acc_to")).otherwise(F.col("acc_from")).alias("v"),
+        F.when(from_first, F.col("deg_from")).otherwise(F.col("deg_to")).alias("deg_u"),
         F.when(from_first, F.col("deg_to")).otherwise(F.col("deg_from")).alias("deg_v"),
         from_first.alias("fwd"),
         F.col("quantity").alias("q"),
@@ -101,25 +102,36 @@ def list_triangles(netted: DataFrame) -> DataFrame:
                     F.lit(3).alias("length"), F.least("q1", "q2", "q3").alias("bottleneck")))
 
 
-def _two_paths(netted: DataFrame) -> DataFrame:
-    """Directed paths x -> y -> z of two netted edges (x != z, as no pair has two edges)."""
-    e1 = netted.select("product_id", F.col("acc_from").alias("x"), F.col("acc_to").alias("y"), F.col("quantity").alias("qa"))
-    e2 = netted.select("product_id", F.col("acc_from").alias("y"), F.col("acc_to").alias("z"), F.col("quantity").alias("qb"))
-    return e1, e2
-
-
 def list_squares(netted: DataFrame) -> DataFrame:
-    """Directed 4-cycles s -> m1 -> t -> m2 -> s through four distinct accounts, s smallest."""
-    e1, e2 = _two_paths(netted)
-    # first half s -> m1 -> t with s smallest; second half t -> m2 -> s with s smallest
-    first = join_keys(e1.filter(F.col("x") < F.col("y")), e2, ["product_id", "y"]).filter(F.col("z") > F.col("x"))
-    second = join_keys(e1, e2.filter(F.col("z") < F.col("y")), ["product_id", "y"]).filter(F.col("z") < F.col("x"))
-    a = first.select("product_id", F.col("x").alias("s"), F.col("y").alias("m1"), F.col("z").alias("t"),
-                     F.col("qa").alias("q1"), F.col("qb").alias("q2"))
-    b = second.select("product_id", F.col("x").alias("t"), F.col("y").alias("m2"), F.col("z").alias("s"),
-                      F.col("qa").alias("q3"), F.col("qb").alias("q4"))
-    sq = join_keys(a, b, ["product_id", "s", "t"]).filter(F.col("m1") != F.col("m2"))
-    return sq.select("product_id", F.array("s", "m1", "t", "m2").alias("path"), F.lit(4).alias("length"),
+    """Directed 4-cycles through four distinct accounts: (product_id, path, length, bottleneck).
+
+    Every 4-cycle has one highest-ranked account t (rank = (degree, account)) and one
+    account u opposite it. Two-edge paths t - w - u are built only with w and u ranked
+    below t, so a clearing account is never the middle of a path and the work stays
+    within m^1.5. A path running t -> w -> u meets a path running u -> w' -> t on (t, u)
+    exactly when the four edges form a directed cycle, so the join emits cycles only.
+    """
+    f = _ranked_undirected(netted)
+    # edge between w and a higher-ranked top account; fwd means w -> top
+    tops = f.select("product_id", F.col("u").alias("w"), F.col("v").alias("top"), F.col("deg_v").alias("d_top"),
+                    (~F.col("fwd")).alias("top_to_w"), F.col("q").alias("q_top"))
+    # every edge at w, seen from w
+    around = (f.select("product_id", F.col("u").alias("w"), F.col("v").alias("x"), F.col("deg_v").alias("d_x"),
+                       F.col("fwd").alias("w_to_x"), F.col("q").alias("q_x"))
+              .unionByName(f.select("product_id", F.col("v").alias("w"), F.col("u").alias("x"),
+                                    F.col("deg_u").alias("d_x"), (~F.col("fwd")).alias("w_to_x"),
+                                    F.col("q").alias("q_x"))))
+    paths = (join_keys(tops, around, ["product_id", "w"])
+             .filter((F.col("x") != F.col("top")) & (F.struct("d_x", "x") < F.struct("d_top", "top"))))
+    outward = paths.filter(F.col("top_to_w") & F.col("w_to_x")).select(
+        "product_id", "top", F.col("x").alias("u"), F.col("w").alias("w1"),
+        F.col("q_top").alias("q1"), F.col("q_x").alias("q2"))
+    inward = paths.filter(~F.col("top_to_w") & ~F.col("w_to_x")).select(
+        "product_id", "top", F.col("x").alias("u"), F.col("w").alias("w2"),
+        F.col("q_x").alias("q3"), F.col("q_top").alias("q4"))
+    sq = join_keys(outward, inward, ["product_id", "top", "u"])
+    seq = F.array("top", "w1", "u", "w2")
+    return sq.select("product_id", _rotate_to_smallest(seq, 4).alias("path"), F.lit(4).alias("length"),
                      F.least("q1", "q2", "q3", "q4").alias("bottleneck"))
 
 

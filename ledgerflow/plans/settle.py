@@ -76,6 +76,7 @@ class Settlement:
 
 def _pairs_from_files(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, target: str) -> DataFrame:
     landed = land_files(spark, leg_files, f"{target}/landing")
+    map_docs.validate_account_map(docs).write.mode("overwrite").parquet(f"{target}/map_quarantine")
     resolved = pairing.resolve_accounts(landed, map_docs.effective_map(docs))
     pairs = pairing.pair_legs(resolved, order_cols=("received_at", "path", "leg_order"))
     return pairing.as_transfers(pairs).checkpoint()
@@ -90,6 +91,9 @@ def settle(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, out_path:
            check: bool = False, enforce: bool = True, batch_id: str | None = None) -> Settlement:
     """Land, pair, net with cycle cancellation, stamp one batch id and write XML instructions.
 
+    Bad leg files and records are quarantined by the landing, and map documents breaking
+    a rule are written with their rules to a quarantine beside it; neither takes part.
+
     With check, positions of the pairs and of the netted transfers are compared first and
     the file is written only when they agree; with enforce a failed check then raises.
     """
