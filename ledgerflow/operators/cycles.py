@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from ledgerflow.config import (DEFAULT_GROUP_EDGE_LIMIT, DEFAULT_MAX_CYCLE, DEFAULT_ROUND_LIMIT, EPS,
                                EXACT, EXACT_OPERAND)
 from ledgerflow.operators.joins import join_keys
+from ledgerflow.operators.materialize import materialize
 from ledgerflow.operators.ordering import ordinal_within
 from ledgerflow.session import checkpoint_dir
 
@@ -255,10 +256,10 @@ def _cycle_edges(cycles: DataFrame) -> DataFrame:
 
 def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal, round_limit: int):
     """Cancel cycles in rounds; returns (residual edges, visited cycles with drained amounts)."""
-    edges = netted.select(*EDGE, F.col("quantity").cast(EXACT).alias("quantity")).checkpoint()
-    cycles = (find_cycles(edges, max_len)
-              .withColumn("prio", F.struct(F.col("length"), F.col("path"))).checkpoint())
-    incidence = _cycle_edges(cycles).checkpoint()
+    edges = materialize(netted.select(*EDGE, F.col("quantity").cast(EXACT).alias("quantity")), "round-edges")
+    cycles = materialize(find_cycles(edges, max_len).withColumn("prio", F.struct(F.col("length"), F.col("path"))),
+                         "round-cycles")
+    incidence = materialize(_cycle_edges(cycles), "round-incidence")
     state = edges
     limit = F.lit(eps)
     zero = F.lit(0).cast(EXACT)
@@ -288,10 +289,11 @@ def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal, round_limit
         if round_no == round_limit:
             raise RuntimeError(f"cycle cancellation did not finish within {round_limit} rounds")
         cuts = join_keys(incidence.select(*CYCLE, "acc_from", "acc_to"), done.filter(F.col("drained") > 0), CYCLE)
-        state = (join_keys(state, cuts.select(*EDGE, F.col("drained").alias("cut")), EDGE, "left")
-                 .select(*EDGE, (F.col("quantity").cast(EXACT_OPERAND)
-                                 - F.coalesce(F.col("cut"), zero).cast(EXACT_OPERAND)).cast(EXACT).alias("quantity"))
-                 .checkpoint())
+        state = materialize(
+            join_keys(state, cuts.select(*EDGE, F.col("drained").alias("cut")), EDGE, "left")
+            .select(*EDGE, (F.col("quantity").cast(EXACT_OPERAND)
+                            - F.coalesce(F.col("cut"), zero).cast(EXACT_OPERAND)).cast(EXACT).alias("quantity")),
+            "round-state")
     residual = state.filter(F.col("quantity") > limit)
     log = spark.read.parquet(log_dir).select(*CYCLE, "drained")
     log = join_keys(log, cycles.select(*CYCLE, "length"), CYCLE)

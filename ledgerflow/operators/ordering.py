@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import join_keys
+from ledgerflow.operators.materialize import materialize
 
 
 def ordinal_within(df: DataFrame, part_cols: list[str], order_cols: list[str], name: str) -> DataFrame:
@@ -14,14 +15,13 @@ def ordinal_within(df: DataFrame, part_cols: list[str], order_cols: list[str], n
     A range-partitioned global sort spreads even a huge group over many tasks. Each row's
     global position is its partition's offset (from per-partition counts, one row per
     partition, so the broadcast is bounded) plus its place inside the partition; the
-    group's first position is then subtracted. The sorted rows are checkpointed so that
-    the counts and the rows come from the same materialised partitioning. order_cols must
+    group's first position is then subtracted. The tagged rows are written once so that
+    the counts and the rows come from the same partitioning. order_cols must
     make the order total within a group.
     """
     ordered = df.orderBy(*part_cols, *order_cols)
-    tagged = (ordered.withColumn("_part", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id())
-              .checkpoint())
+    tagged = materialize(ordered.withColumn("_part", F.spark_partition_id())
+                         .withColumn("_mono", F.monotonically_increasing_id()), "ordinal")
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerflow.config import DEFAULT_GROUP_EDGE_LIMIT, DEFAULT_MAX_CYCLE, EPS
 from ledgerflow.operators.cycles import cancel_cycles, cancel_cycles_with_log
 from ledgerflow.operators.flows import net_bilateral
+from ledgerflow.operators.materialize import materialize
 
 
 def netted_edges(transfers: DataFrame, eps: Decimal = EPS) -> DataFrame:
@@ -17,10 +18,10 @@ def netted_edges(transfers: DataFrame, eps: Decimal = EPS) -> DataFrame:
     Cycle listing reads the netted edges several times (degrees and three self-join
     branches) and cancellation reads them twice (size routing, then the drain). The table
     is bounded by the number of account pairs, far smaller than the transfers, so
-    checkpointing it replaces repeated scans and aggregates of the input with reads of
-    a small table.
+    writing it once replaces repeated scans and aggregates of the input with reads of a
+    small table.
     """
-    return net_bilateral(transfers, eps).checkpoint()
+    return materialize(net_bilateral(transfers, eps), "netted")
 
 
 def compress(transfers: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS,

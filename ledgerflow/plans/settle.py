@@ -1,7 +1,7 @@
 """Settlement jobs: XML leg files and JSON map documents in, netted XML instructions out.
 
-Intermediate tables that several actions reuse (pairs, netted transfers) are checkpointed
-to the shared folder, which cuts their lineage and survives the loss of executors.
+Intermediate tables that several actions reuse (pairs, netted transfers) are written to
+the shared folder, which cuts their lineage and survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import LEG_SUM
 from ledgerflow.operators import pairing, positions
+from ledgerflow.operators.materialize import materialize
 from ledgerflow.plans.edge_jobs import load_transfers, reduction_stats_of
 from ledgerflow.plans.netting import compress
 from ledgerflow.session import checkpoint_dir, output_dir
@@ -53,7 +54,7 @@ def land_files(spark: SparkSession, leg_files: DataFrame, target: str) -> DataFr
     Returns the landed legs as written; both tables are replaced on every run.
     """
     records, files = leg_xml.checked_file_records(leg_files)
-    records = records.checkpoint()
+    records = materialize(records, "leg-file-records")
     leg_xml.landed_file_legs(records).write.mode("overwrite").parquet(f"{target}/landed")
     leg_xml.quarantined_file_records(records, files).write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/landed")
@@ -79,7 +80,7 @@ def _pairs_from_files(spark: SparkSession, leg_files: DataFrame, docs: DataFrame
     map_docs.validate_account_map(docs).write.mode("overwrite").parquet(f"{target}/map_quarantine")
     resolved = pairing.resolve_accounts(landed, map_docs.effective_map(docs))
     pairs = pairing.pair_legs(resolved, order_cols=("received_at", "path", "leg_order"))
-    return pairing.as_transfers(pairs).checkpoint()
+    return materialize(pairing.as_transfers(pairs), "pairs")
 
 
 def _stats(pairs: DataFrame, netted: DataFrame) -> dict:
@@ -99,7 +100,7 @@ def settle(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, out_path:
     """
     target = f"{checkpoint_dir(spark).rstrip('/')}/settle-{uuid.uuid4().hex}"
     pairs = _pairs_from_files(spark, leg_files, docs, target)
-    netted = compress(pairs).checkpoint()
+    netted = materialize(compress(pairs), "settled")
     batch = batch_id or str(uuid.uuid4())
     stats = _stats(pairs, netted)
     log.info("settlement: %s transfers in, %s out, %s%% removed, %s products", stats["transfers_in"],
@@ -147,7 +148,7 @@ def settle_parquet_transfers(spark: SparkSession, data_dir: str, out_path: str |
     from ledgerflow.plans.edge_jobs import _doubles
     out_path = out_path or output_dir(spark, "instructions_parquet")
     before = load_transfers(spark, data_dir)
-    netted = compress(before).checkpoint()
+    netted = materialize(compress(before), "settled")
     stats = reduction_stats_of(before, netted).first().asDict()
     conservation = positions.conservation_summary(before, netted).first().asDict()
     log.info("parquet settlement: %s; conservation: %s", stats, conservation)
