@@ -120,6 +120,18 @@ def settle(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, out_path:
     return Settlement(written, stats, summary)
 
 
+def settle_paths(spark: SparkSession, legs_path: str, map_path: str, out_path: str, check: bool = False,
+                 batch_id: str | None = None) -> Settlement:
+    """Settle XML leg files and JSON map documents read from storage paths (files or globs).
+
+    With check, the instruction file is written only when every position is kept, and a
+    failed check raises with the number of mismatched accounts.
+    """
+    from ledgerflow.sources.files import read_leg_file_paths, read_map_doc_paths
+    return settle(spark, read_leg_file_paths(spark, legs_path), read_map_doc_paths(spark, map_path), out_path,
+                  check=check, enforce=True, batch_id=batch_id)
+
+
 def settle_end_to_end(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Netted transfer instructions of the delivered leg files, as written to XML."""
     out_path = out_path or output_dir(spark, "instructions_end_to_end")

@@ -43,3 +43,31 @@ def test_map_table_merge_is_idempotent(spark, scratch):
     assert [(p, a, d) for p, a, d, _ in once] == [("p1", "C", 2), ("p2", "B", 1)]
     assert once == twice
     assert map_table.read_quarantine(spark, scratch).select("doc_id").distinct().count() == 1
+
+
+# Made-up delivery for the test: portfolio 1 belongs to account 1, portfolios 2 and 3 to
+# account 2; portfolio 1 sells 16 to portfolio 2 and 18 to portfolio 3, BUY legs first.
+LEGS_XML = """<?xml version="1.0" encoding="utf-8"?>
+<Transfers>
+  <Transfer><ProductId>P1</ProductId><PortfolioNumber>2</PortfolioNumber><Quantity>16</Quantity><Side>BUY</Side><TransferId>t-1</TransferId></Transfer>
+  <Transfer><ProductId>P1</ProductId><PortfolioNumber>1</PortfolioNumber><Quantity>16</Quantity><Side>SELL</Side><TransferId>t-1</TransferId></Transfer>
+  <Transfer><ProductId>P1</ProductId><PortfolioNumber>3</PortfolioNumber><Quantity>18</Quantity><Side>BUY</Side><TransferId>t-2</TransferId></Transfer>
+  <Transfer><ProductId>P1</ProductId><PortfolioNumber>1</PortfolioNumber><Quantity>18</Quantity><Side>SELL</Side><TransferId>t-2</TransferId></Transfer>
+</Transfers>
+"""
+ACCOUNTS_JSON = '{"1": "1", "2": "2", "3": "2"}'
+
+
+def test_settle_files_from_paths(spark, scratch):
+    import os
+    from ledgerflow.plans.settle import settle_paths
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/transfers.xml", "w") as f:
+        f.write(LEGS_XML)
+    with open(f"{scratch}/in/accounts.json", "w") as f:
+        f.write(ACCOUNTS_JSON)
+    result = settle_paths(spark, f"{scratch}/in/transfers.xml", f"{scratch}/in/accounts.json", f"{scratch}/out",
+                          check=True, batch_id="b-1")
+    rows = [tuple(r) for r in result.instructions.collect()]
+    assert [(p, a, b, float(q), t) for p, a, b, q, t in rows] == [("P1", "1", "2", 34.0, "b-1")]
+    assert result.summary["passed"] and result.stats["transfers_in"] == 2
