@@ -13,7 +13,9 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None,
     """Create or reuse a session with the settings the jobs rely on.
 
     Adaptive execution re-plans joins and partition counts from runtime sizes and splits
-    skewed join partitions; timestamps are read and written in UTC.
+    skewed join partitions; timestamps are read and written in UTC. On large inputs set
+    shuffle_partitions high (adaptive execution coalesces small ones) so that every
+    shuffle partition fits an executor's memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +28,9 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None,
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # stream state (record keys, per-transfer pairs) grows with the data: keep it off-heap
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerflow.plans import edge_jobs
+from ledgerflow.plans import edge_jobs, leg_jobs
 from ledgerflow.plans.sql import load
 from tests.oracle import assert_same_rows, data_dir
 
@@ -15,3 +15,13 @@ NAMES = ["parquet_transfer_scan", "drop_self_transfers", "merge_parallel", "net_
 def test_matches_reference_sql(spark, name, sf):
     folder = data_dir(sf)
     assert_same_rows(getattr(edge_jobs, name)(spark, folder), load(name), folder)
+
+
+LEG_NAMES = ["duplicate_leg_report", "split_transfer_report", "transfer_product_conflicts", "validate_legs"]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", LEG_NAMES)
+def test_leg_jobs_match_reference_sql(spark, name, sf):
+    folder = data_dir(sf)
+    assert_same_rows(getattr(leg_jobs, name)(spark, folder), load(name), folder)
