@@ -30,6 +30,18 @@ def landed_legs(legs: DataFrame) -> DataFrame:
             .select(*LANDED_LEG_COLUMNS))
 
 
+def valid_legs(legs: DataFrame) -> DataFrame:
+    """Rows of valid records typed like landed legs, repeated copies not removed.
+
+    Repeated rows of a record are exact copies, so they never change which leg comes
+    first in pairing; jobs that only pair legs use this and skip the shuffle that
+    keeping each record once costs.
+    """
+    return (legs.filter(F.size(leg_violations(legs)) == 0)
+            .withColumn("quantity", text_quantity("quantity"))
+            .select(*LANDED_LEG_COLUMNS))
+
+
 def quarantined_legs(legs: DataFrame) -> DataFrame:
     """Records breaking at least one rule, with their text and the rules they break."""
     return (checked_records(legs).filter(F.size("violations") > 0)

@@ -118,9 +118,12 @@ def pairing_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of landed legs (valid records, repeats once) with accounts of the effective map."""
-    landed = landing.landed_legs(load_legs(spark, data_dir))
-    return pairing.pair_legs(pairing.resolve_accounts(landed, account_map(spark, data_dir)))
+    """Pairs of landed legs (valid records) with accounts of the effective map.
+
+    Pairs of all valid rows equal pairs of the records kept once, as copies are identical.
+    """
+    valid = landing.valid_legs(load_legs(spark, data_dir))
+    return pairing.pair_legs(pairing.resolve_accounts(valid, account_map(spark, data_dir)))
 
 
 def unmapped_portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,13 +171,13 @@ def settle_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net each leg file on its own; files with any invalid record produce nothing.
 
     Files and products are combined into one netting key, so all files are netted in the
-    same distributed plan, not one job per file.
+    same distributed plan, not one job per file. Copies of a record never change a pair,
+    so rows are not deduplicated first.
     """
-    checked = landing.checked_records(load_legs(spark, data_dir))
-    bad_files = checked.filter(F.size("violations") > 0).select("source_file").distinct()
-    accepted = checked.join(bad_files, "source_file", "left_anti").withColumn(
-        "quantity", F.col("quantity").try_cast("decimal(28,12)"))
-    resolved = pairing.resolve_accounts(accepted.drop("violations"), account_map(spark, data_dir))
+    legs = load_legs(spark, data_dir)
+    bad_files = legs.filter(F.size(quality.leg_violations(legs)) > 0).select("source_file").distinct()
+    accepted = landing.valid_legs(legs.join(bad_files, "source_file", "left_anti"))
+    resolved = pairing.resolve_accounts(accepted, account_map(spark, data_dir))
     keyed = resolved.withColumn("transfer_id", F.to_json(F.array("source_file", "transfer_id")))
     pairs = pairing.pair_legs(keyed, order_cols=("leg_order",))
     transfers = pairs.select(
