@@ -122,6 +122,11 @@ def conservation_summary(before: DataFrame, after: DataFrame, reconcile_tol: flo
                          ((F.col("mismatched_accounts") == 0) & (gap <= F.lit(Decimal(str(magnitude_tol))))).alias("passed"))
 
 
+def in_report_order(df: DataFrame) -> DataFrame:
+    """Positions or differences sorted by product, then account, for presentation only."""
+    return df.orderBy("product_id", "account")
+
+
 class ConservationError(ValueError):
     """Raised when a netting result does not keep every account position."""
 

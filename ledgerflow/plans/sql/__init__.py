@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each file reads the delivered tables registered as views under their own names.
 Quantities convert from doubles through their shortest decimal text, as the jobs do.
@@ -8,5 +8,5 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    """The text of the reference SQL file <name>.sql."""
+    """The text of the expected-result SQL file <name>.sql."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()

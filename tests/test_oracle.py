@@ -1,4 +1,4 @@
-"""Jobs over the delivered tables against DuckDB reference SQL."""
+"""Jobs over the delivered tables against DuckDB expected-result SQL."""
 
 import pytest
 
@@ -12,7 +12,7 @@ NAMES = ["parquet_transfer_scan", "drop_self_transfers", "merge_parallel", "net_
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_expected_sql(spark, name, sf):
     folder = data_dir(sf)
     assert_same_rows(getattr(edge_jobs, name)(spark, folder), load(name), folder)
 
@@ -22,6 +22,6 @@ LEG_NAMES = ["duplicate_leg_report", "split_transfer_report", "transfer_product_
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", LEG_NAMES)
-def test_leg_jobs_match_reference_sql(spark, name, sf):
+def test_leg_jobs_match_expected_sql(spark, name, sf):
     folder = data_dir(sf)
     assert_same_rows(getattr(leg_jobs, name)(spark, folder), load(name), folder)
