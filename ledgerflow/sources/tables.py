@@ -1,6 +1,6 @@
 """Readers of the delivered tables, each with a declared schema.
 
-Timestamps are stored without a zone and are exposed as session timestamps in UTC.
+Timestamps are stored without a zone and mean UTC; they are exposed as instants.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
+from ledgerflow.functions.times import utc_instant
 
 
 def _stored(schema: T.StructType) -> T.StructType:
@@ -33,9 +34,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Stored columns as the declared schema; zone-less timestamps become UTC instants."""
+    return df.select([(utc_instant(F.col(f.name)) if isinstance(f.dataType, T.TimestampType)
+                       else F.col(f.name).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    df = spark.read.schema(_stored(schema)).parquet(path)
-    return spread(df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
+    return spread(declared(spark.read.schema(_stored(schema)).parquet(path), schema))
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -96,3 +96,22 @@ def test_xml_records_and_rules(spark):
     assert rules == [(0, 1, "PortfolioNumber", "present"), (0, 1, "ProductId", "non_empty"),
                      (0, 1, "Quantity", "present"), (0, 1, "TransferId", "present"),
                      (1, -1, "", "well_formed"), (2, -1, "", "has_records")]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark, data_root):
+    import os
+    from ledgerflow.plans import leg_jobs
+    folder = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+
+    def micros():
+        df = leg_jobs.split_transfer_report(spark, folder)
+        return sorted(tuple(r) for r in df.select("transfer_id", F.unix_micros("first_received")).collect())
+
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = micros()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert micros() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
