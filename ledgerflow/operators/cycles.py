@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.config import (DEFAULT_GROUP_EDGE_LIMIT, DEFAULT_MAX_CYCLE, DEFAULT_ROUND_LIMIT, EPS,
-                               EXACT, EXACT_OPERAND)
+from ledgerflow.config import (DEFAULT_GROUP_EDGE_LIMIT, DEFAULT_GROUP_PATH_LIMIT, DEFAULT_MAX_CYCLE,
+                               DEFAULT_ROUND_LIMIT, EPS, EXACT, EXACT_OPERAND)
 from ledgerflow.operators.joins import join_keys
 from ledgerflow.operators.materialize import materialize
 from ledgerflow.operators.ordering import ordinal_within
@@ -154,27 +154,37 @@ def find_cycles(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE) -> DataFram
 
 # ---------------------------------------------------------------- sequential drain (one product)
 
-def _simple_cycles(succ: dict, length: int):
+def _simple_cycles(succ: dict, pred: dict, length: int):
     """Simple cycles of exactly `length` edges in lexicographic order of their path.
 
-    succ maps an account to its sorted successors; each path starts at its smallest account.
+    succ and pred map an account to its sorted successors and to the set of its
+    predecessors; each path starts at its smallest account. Triangles close through a
+    set intersection (successors of b that are predecessors of a), which never walks the
+    whole neighbourhood of a clearing account.
     """
-    order = sorted(succ)
-
-    def extend(path, start):
-        last = path[-1]
-        if len(path) == length:
-            if start in succ.get(last, ()):
-                yield list(path)
-            return
-        for nxt in succ.get(last, ()):
-            if nxt > start and nxt not in path:
-                path.append(nxt)
-                yield from extend(path, start)
-                path.pop()
-
-    for start in order:
-        yield from extend([start], start)
+    succ_sets = {a: set(bs) for a, bs in succ.items()}
+    for start in sorted(succ):
+        into_start = pred.get(start, set())
+        if not into_start:
+            continue
+        if length == 3:
+            for b in succ[start]:
+                if b > start:
+                    for c in sorted(x for x in succ_sets.get(b, set()) & into_start if x > start):
+                        yield [start, b, c]
+            continue
+
+        def extend(path):
+            last = path[-1]
+            if len(path) == length - 1:
+                for nxt in sorted(x for x in succ_sets.get(last, set()) & into_start if x > start and x not in path):
+                    yield path + [nxt]
+                return
+            for nxt in succ.get(last, ()):
+                if nxt > start and nxt not in path:
+                    yield from extend(path + [nxt])
+
+        yield from extend([start])
 
 
 def drain_cycles(edges, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS):
@@ -188,15 +198,17 @@ def drain_cycles(edges, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS):
         ctx.prec = 80
         flow = {}
         succ_sets = {}
+        pred = {}
         for a, b, q in edges:
             flow[(a, b)] = Decimal(q)
             succ_sets.setdefault(a, set()).add(b)
             succ_sets.setdefault(b, set())
+            pred.setdefault(b, set()).add(a)
         succ = {a: sorted(bs) for a, bs in succ_sets.items()}
         log = []
         visit = 0
         for length in range(3, max_len + 1):
-            for path in _simple_cycles(succ, length):
+            for path in _simple_cycles(succ, pred, length):
                 visit += 1
                 hops = [(path[i], path[(i + 1) % length]) for i in range(length)]
                 bottleneck = min(flow[h] for h in hops)
@@ -302,9 +314,21 @@ def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal, round_limit
 
 # ---------------------------------------------------------------- entry points
 
-def _large_products(netted: DataFrame, group_edge_limit: int) -> list:
-    """Products whose netted edge count exceeds the one-task limit (a bounded list)."""
-    sizes = netted.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > group_edge_limit)
+def _large_products(netted: DataFrame, group_edge_limit: int, group_path_limit: int) -> list:
+    """Products too large for one task: more netted edges, or more two-edge paths, than the limits.
+
+    Two-edge paths (the sum over accounts of in-degree times out-degree) bound the work
+    of listing a product's cycles in one task; a clearing account with many counterparties
+    raises them long before the edge count does. The list is small (one entry per large
+    product), so it is collected.
+    """
+    ends = netted.select("product_id", F.explode(F.array(
+        F.struct(F.col("acc_from").alias("account"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+        F.struct(F.col("acc_to").alias("account"), F.lit(0).alias("o"), F.lit(1).alias("i")))).alias("e"))
+    per_account = ends.groupBy("product_id", "e.account").agg(F.sum("e.o").alias("o"), F.sum("e.i").alias("i"))
+    sizes = (per_account.groupBy("product_id")
+             .agg(F.sum("o").alias("edges"), F.sum(F.col("o").cast("long") * F.col("i")).alias("paths"))
+             .filter((F.col("edges") > group_edge_limit) | (F.col("paths") > group_path_limit)))
     return [r["product_id"] for r in sizes.select("product_id").collect()]
 
 
@@ -317,7 +341,7 @@ def _split(netted: DataFrame, products: list):
 
 def cancel_cycles_with_log(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS,
                            strategy: str = "auto", group_edge_limit: int = DEFAULT_GROUP_EDGE_LIMIT,
-                           round_limit: int = DEFAULT_ROUND_LIMIT):
+                           round_limit: int = DEFAULT_ROUND_LIMIT, group_path_limit: int = DEFAULT_GROUP_PATH_LIMIT):
     """Residual edges (quantity > eps, exact) and the visit log of every listed cycle.
 
     The log has (product_id, path, length, drained) and, for the grouped strategy, visit.
@@ -326,7 +350,7 @@ def cancel_cycles_with_log(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE,
     if strategy == "rounds":
         residual, log = _cancel_in_rounds(netted, max_len, eps, round_limit)
         return residual, with_visit_order(log)
-    large = _large_products(netted, group_edge_limit) if strategy == "auto" else []
+    large = _large_products(netted, group_edge_limit, group_path_limit) if strategy == "auto" else []
     if strategy not in ("auto", "grouped"):
         raise ValueError(f"unknown strategy {strategy}")
     big, small = _split(netted, large) if large else (None, netted)
@@ -342,11 +366,11 @@ def cancel_cycles_with_log(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE,
 
 def cancel_cycles(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS,
                   strategy: str = "auto", group_edge_limit: int = DEFAULT_GROUP_EDGE_LIMIT,
-                  round_limit: int = DEFAULT_ROUND_LIMIT) -> DataFrame:
+                  round_limit: int = DEFAULT_ROUND_LIMIT, group_path_limit: int = DEFAULT_GROUP_PATH_LIMIT) -> DataFrame:
     """Residual edges after cancelling cycles of at most max_len edges, quantities exact."""
     if strategy == "rounds":
         return _cancel_in_rounds(netted, max_len, eps, round_limit)[0]
-    large = _large_products(netted, group_edge_limit) if strategy == "auto" else []
+    large = _large_products(netted, group_edge_limit, group_path_limit) if strategy == "auto" else []
     if strategy not in ("auto", "grouped"):
         raise ValueError(f"unknown strategy {strategy}")
     big, small = _split(netted, large) if large else (None, netted)
