@@ -26,7 +26,8 @@ def load_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transfer_edges(spark, table_path(data_dir, "transfer_edges"))
 
 
-def _doubles(df: DataFrame, *names: str) -> DataFrame:
+def as_doubles(df: DataFrame, *names: str) -> DataFrame:
+    """The named exact columns rounded to the nearest double, the others unchanged."""
     return df.select([to_double(c).alias(c) if c in names else F.col(c) for c in df.columns])
 
 
@@ -42,27 +43,27 @@ def drop_self_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_parallel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total of each directed route above 1e-10 after dropping self and null-ended transfers."""
-    return _doubles(flows.merge_parallel(load_transfers(spark, data_dir)), "quantity")
+    return as_doubles(flows.merge_parallel(load_transfers(spark, data_dir)), "quantity")
 
 
 def net_bilateral(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one edge per product and account pair after offsetting opposite routes."""
-    return _doubles(flows.net_bilateral(load_transfers(spark, data_dir)), "quantity")
+    return as_doubles(flows.net_bilateral(load_transfers(spark, data_dir)), "quantity")
 
 
 def dropped_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes dropped before netting because their total is negative, zero or dust."""
-    return _doubles(flows.dropped_routes(load_transfers(spark, data_dir)), "total")
+    return as_doubles(flows.dropped_routes(load_transfers(spark, data_dir)), "total")
 
 
 def account_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross inflow and outflow of each account in each product."""
-    return _doubles(positions.account_flows(load_transfers(spark, data_dir)), "inflow", "outflow")
+    return as_doubles(positions.account_flows(load_transfers(spark, data_dir)), "inflow", "outflow")
 
 
 def net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net position of each account in each product, flat accounts omitted."""
-    return _doubles(positions.net_positions(load_transfers(spark, data_dir)), "net_balance")
+    return as_doubles(positions.net_positions(load_transfers(spark, data_dir)), "net_balance")
 
 
 def active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_cycles(spark: SparkSession, data_dir: str, max_len: int = 3) -> DataFrame:
     """Directed cycles of up to max_len edges of each product's netted graph, with bottleneck."""
     netted = netted_edges(load_transfers(spark, data_dir))
-    return _doubles(cyc.find_cycles(netted, max_len), "bottleneck")
+    return as_doubles(cyc.find_cycles(netted, max_len), "bottleneck")
 
 
 def find_cycles_depth4(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def find_cycles_depth4(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compress_transfers(spark: SparkSession, data_dir: str, max_len: int = 3, strategy: str = "auto") -> DataFrame:
     """Paired transfers shrunk per product, cycles of up to max_len edges cancelled."""
-    return _doubles(compress(load_transfers(spark, data_dir), max_len, strategy=strategy), "quantity")
+    return as_doubles(compress(load_transfers(spark, data_dir), max_len, strategy=strategy), "quantity")
 
 
 def compress_transfers_depth4(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +100,13 @@ def compress_transfers_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def cycle_drain_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount drained from each three-edge cycle at its visit during cancellation."""
     _, log = compress_with_log(load_transfers(spark, data_dir), 3)
-    return _doubles(log.select("product_id", "path", "visit", "drained"), "drained")
+    return as_doubles(log.select("product_id", "path", "visit", "drained"), "drained")
 
 
 def residual_cycles_depth4(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-edge cycles left in the output of three-edge cancellation."""
     out = compress(load_transfers(spark, data_dir), 3)
-    return _doubles(cyc.list_squares(out).select("product_id", "path", "bottleneck"), "bottleneck")
+    return as_doubles(cyc.list_squares(out).select("product_id", "path", "bottleneck"), "bottleneck")
 
 
 def _before_after(spark: SparkSession, data_dir: str):
@@ -116,25 +117,25 @@ def _before_after(spark: SparkSession, data_dir: str):
 def positions_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's position before and after netting, and their signed difference."""
     before, after = _before_after(spark, data_dir)
-    return _doubles(positions.positions_before_after(before, after), "before", "after", "difference")
+    return as_doubles(positions.positions_before_after(before, after), "before", "after", "difference")
 
 
 def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose position moved by more than 1e-8 through netting."""
     before, after = _before_after(spark, data_dir)
-    return _doubles(positions.reconcile_positions(before, after), "before", "after", "difference")
+    return as_doubles(positions.reconcile_positions(before, after), "before", "after", "difference")
 
 
 def magnitude_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed absolute positions before and after netting, within 1e-6 or not."""
     before, after = _before_after(spark, data_dir)
-    return _doubles(positions.magnitude_check(before, after), "magnitude_before", "magnitude_after", "difference")
+    return as_doubles(positions.magnitude_check(before, after), "magnitude_before", "magnitude_after", "difference")
 
 
 def conservation_report(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
     """One row deciding whether netting keeps every position; raises when enforced and not passed."""
     before, after = _before_after(spark, data_dir)
-    report = _doubles(positions.conservation_summary(before, after), "magnitude_before", "magnitude_after")
+    report = as_doubles(positions.conservation_summary(before, after), "magnitude_before", "magnitude_after")
     if enforce:
         positions.assert_conserved(report.first())
     return report

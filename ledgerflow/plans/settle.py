@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.config import LEG_SUM
 from ledgerflow.operators import pairing, positions
 from ledgerflow.operators.materialize import materialize
-from ledgerflow.plans.edge_jobs import load_transfers, reduction_stats_of
+from ledgerflow.plans.edge_jobs import as_doubles, load_transfers, reduction_stats_of
 from ledgerflow.plans.netting import compress
 from ledgerflow.session import checkpoint_dir, output_dir
 from ledgerflow.sources import leg_xml, map_docs
@@ -157,22 +157,20 @@ def settle_end_to_end_checked(spark: SparkSession, data_dir: str, out_path: str
 def settle_parquet_transfers(spark: SparkSession, data_dir: str, out_path: str | None = None,
                              batch_id: str | None = None) -> DataFrame:
     """Net paired Parquet transfers into XML instructions; logs reduction and conservation figures."""
-    from ledgerflow.plans.edge_jobs import _doubles
     out_path = out_path or output_dir(spark, "instructions_parquet")
     before = load_transfers(spark, data_dir)
     netted = materialize(compress(before), "settled")
     stats = reduction_stats_of(before, netted).first().asDict()
     conservation = positions.conservation_summary(before, netted).first().asDict()
     log.info("parquet settlement: %s; conservation: %s", stats, conservation)
-    stamped = _doubles(netted, "quantity").withColumn("batch_id", F.lit(batch_id or str(uuid.uuid4())))
+    stamped = as_doubles(netted, "quantity").withColumn("batch_id", F.lit(batch_id or str(uuid.uuid4())))
     write_instructions(stamped, out_path)
     return read_instructions(spark, out_path, "double")
 
 
 def xml_sink_roundtrip(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Netted transfers written as XML instructions with a fixed batch id, then read back."""
-    from ledgerflow.plans.edge_jobs import _doubles
     out_path = out_path or output_dir(spark, "instructions_roundtrip")
-    netted = _doubles(compress(load_transfers(spark, data_dir)), "quantity")
+    netted = as_doubles(compress(load_transfers(spark, data_dir)), "quantity")
     write_instructions(netted.withColumn("batch_id", F.lit(FIXED_BATCH_ID)), out_path)
     return read_instructions(spark, out_path, "double")

@@ -13,7 +13,7 @@ from ledgerflow import schemas
 from ledgerflow.functions.times import utc_instant
 
 
-def _stored(schema: T.StructType) -> T.StructType:
+def stored_schema(schema: T.StructType) -> T.StructType:
     """The schema as stored in Parquet: timestamps without a zone."""
     return T.StructType([
         T.StructField(f.name, T.TimestampNTZType() if isinstance(f.dataType, T.TimestampType) else f.dataType)
@@ -41,7 +41,7 @@ def declared(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spread(declared(spark.read.schema(_stored(schema)).parquet(path), schema))
+    return spread(declared(spark.read.schema(stored_schema(schema)).parquet(path), schema))
 
 
 def table_path(data_dir: str, name: str) -> str:
