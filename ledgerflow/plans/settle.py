@@ -65,6 +65,18 @@ def land_leg_files(spark: SparkSession, data_dir: str, target: str | None = None
     return land_files(spark, load_leg_files(spark, data_dir), target or output_dir(spark, "landed_leg_files"))
 
 
+def pair_leg_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers paired from the valid records of first deliveries of the XML leg files.
+
+    Records are ordered by (received_at, path, leg_order); accounts come from the
+    effective map of the valid documents.
+    """
+    records, _ = leg_xml.checked_file_records(load_leg_files(spark, data_dir))
+    resolved = pairing.resolve_accounts(leg_xml.landed_file_legs(records),
+                                        map_docs.effective_map(load_docs(spark, data_dir)))
+    return pairing.pair_legs(resolved, order_cols=("received_at", "path", "leg_order"))
+
+
 # ---------------------------------------------------------------- settlement
 
 @dataclass
