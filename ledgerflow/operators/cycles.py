@@ -7,9 +7,10 @@ cycle whose smallest current quantity exceeds eps has that amount subtracted fro
 edges. Edges only shrink, so no new route or cycle appears, positions are unchanged and
 no edge reverses.
 
-Listing runs as self-joins. Triangles use a degree ordering: every undirected triangle is
-found once from its lowest-ranked vertex, extending only towards higher ranks, which
-bounds the work by m^1.5 even when a clearing account trades with everybody.
+Listing runs as self-joins under a degree ordering, rank = (degree, account): every
+triangle is found once from its lowest-ranked account and every four-edge cycle once from
+its highest-ranked one, so a clearing account that trades with everybody is never the
+middle of a path and the work stays within m^1.5.
 
 Cancellation has two strategies with identical results:
 - grouped: one Arrow task per product drains its cycles in visit order; a product's
@@ -144,7 +145,7 @@ def find_cycles(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE) -> DataFram
     """
     if max_len not in (3, 4):
         if max_len < 3:
-            return list_triangles(netted).limit(0)
+            return list_triangles(netted).filter(F.lit(False))
         raise ValueError("cycles are listed up to four edges")
     cycles = list_triangles(netted)
     if max_len >= 4:
