@@ -124,7 +124,7 @@ def settle(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, out_path:
         if not summary["passed"]:
             if enforce:
                 positions.assert_conserved(summary)
-            return Settlement(netted.limit(0), stats, summary)
+            return Settlement(netted.filter(F.lit(False)), stats, summary)
     stamped = netted.select("product_id", "acc_from", "acc_to", F.col("quantity").cast(LEG_SUM).alias("quantity"),
                             F.lit(batch).alias("batch_id"))
     write_instructions(stamped, out_path)
