@@ -71,3 +71,23 @@ def test_settle_files_from_paths(spark, scratch):
     rows = [tuple(r) for r in result.instructions.collect()]
     assert [(p, a, b, float(q), t) for p, a, b, q, t in rows] == [("P1", "1", "2", 34.0, "b-1")]
     assert result.summary["passed"] and result.stats["transfers_in"] == 2
+
+
+def test_checked_settlement_refuses_to_write_when_positions_move(spark, scratch):
+    import os
+
+    import pytest
+
+    from ledgerflow.operators.positions import ConservationError
+    from ledgerflow.plans.settle import settle_paths
+    os.makedirs(f"{scratch}/in")
+    # made-up delivery: only a transfer of a negative quantity, whose route is dropped
+    legs = "\n".join(line for line in LEGS_XML.splitlines() if "t-2" not in line)
+    legs = legs.replace("<Quantity>16</Quantity>", "<Quantity>-16</Quantity>")
+    with open(f"{scratch}/in/transfers.xml", "w") as f:
+        f.write(legs)
+    with open(f"{scratch}/in/accounts.json", "w") as f:
+        f.write(ACCOUNTS_JSON)
+    with pytest.raises(ConservationError, match="2 mismatched accounts"):
+        settle_paths(spark, f"{scratch}/in/transfers.xml", f"{scratch}/in/accounts.json", f"{scratch}/out", check=True)
+    assert not os.path.exists(f"{scratch}/out")
