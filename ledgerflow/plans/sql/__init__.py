@@ -2,11 +2,17 @@
 
 Each file reads the delivered tables registered as views under their own names.
 Quantities convert from doubles through their shortest decimal text, as the jobs do.
+A token @name@ stands for the statement of name.sql as a subquery.
 """
 
+import re
 from importlib import resources
 
 
-def load(name: str) -> str:
-    """The text of the expected-result SQL file <name>.sql."""
+def _text(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+
+
+def load(name: str) -> str:
+    """The statement of name.sql with every @other@ token replaced by that statement."""
+    return re.sub(r"@([a-z0-9_]+)@", lambda m: load(m.group(1)), _text(name))

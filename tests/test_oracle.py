@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerflow.plans import edge_jobs, leg_jobs
+from ledgerflow.plans import edge_jobs, leg_jobs, settle
 from ledgerflow.plans.sql import load
 from tests.oracle import assert_same_rows, data_dir
 
@@ -25,3 +25,20 @@ LEG_NAMES = ["duplicate_leg_report", "split_transfer_report", "transfer_product_
 def test_leg_jobs_match_expected_sql(spark, name, sf):
     folder = data_dir(sf)
     assert_same_rows(getattr(leg_jobs, name)(spark, folder), load(name), folder)
+
+
+NETTED_NAMES = ["compress_transfers", "positions_before_after", "reconcile_positions", "magnitude_check",
+                "conservation_report", "reduction_stats", "product_reduction_stats", "account_netting_savings",
+                "residual_cycles_depth4", "cycle_drain_log"]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NETTED_NAMES)
+def test_netting_jobs_match_cancellation_rounds_sql(spark, name, sf):
+    folder = data_dir(sf)
+    assert_same_rows(getattr(edge_jobs, name)(spark, folder), load(name), folder)
+
+
+def test_instruction_round_trip_matches_sql(spark):
+    folder = data_dir("sf0.01")
+    assert_same_rows(settle.xml_sink_roundtrip(spark, folder), load("xml_sink_roundtrip"), folder)
