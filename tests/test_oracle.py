@@ -17,7 +17,8 @@ def test_matches_expected_sql(spark, name, sf):
     assert_same_rows(getattr(edge_jobs, name)(spark, folder), load(name), folder)
 
 
-LEG_NAMES = ["duplicate_leg_report", "split_transfer_report", "transfer_product_conflicts", "validate_legs"]
+LEG_NAMES = ["duplicate_leg_report", "split_transfer_report", "transfer_product_conflicts", "validate_legs",
+             "land_leg_records", "leg_violation_summary", "leg_file_summary"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
