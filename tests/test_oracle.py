@@ -43,3 +43,16 @@ def test_netting_jobs_match_cancellation_rounds_sql(spark, name, sf):
 def test_instruction_round_trip_matches_sql(spark):
     folder = data_dir("sf0.01")
     assert_same_rows(settle.xml_sink_roundtrip(spark, folder), load("xml_sink_roundtrip"), folder)
+
+
+MAP_AND_PAIR_NAMES = ["validate_account_map", "json_account_map_scan", "account_map_upsert", "account_map_conflicts",
+                      "map_document_summary", "resolve_accounts", "pair_legs", "pair_legs_strict",
+                      "pairing_status_summary", "positions_from_legs", "bilateral_obligations_from_legs",
+                      "dropped_transfer_report", "unmapped_portfolio_report"]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", MAP_AND_PAIR_NAMES)
+def test_map_and_pairing_jobs_match_expected_sql(spark, name, sf):
+    folder = data_dir(sf)
+    assert_same_rows(getattr(leg_jobs, name)(spark, folder), load(name), folder)
