@@ -1,5 +1,5 @@
 -- per account: gross deliveries and receipts before (self transfers dropped) and after netting
-WITH after AS (@compress_exact@),
+WITH after AS @compress_exact@,
 b AS (
   SELECT product_id, acc_from, acc_to,
          CASE WHEN quantity IS NULL OR NOT isfinite(quantity) THEN 0::DECIMAL(38,18)

@@ -1,5 +1,5 @@
 -- bilateral net obligations of the pairs of valid legs
-WITH p AS (SELECT product_id, acc_from, acc_to, coalesce(quantity, 0) AS q FROM (@landed_pairs@)
+WITH p AS (SELECT product_id, acc_from, acc_to, coalesce(quantity, 0) AS q FROM @landed_pairs@
            WHERE acc_from IS NOT NULL AND acc_to IS NOT NULL AND acc_from <> acc_to),
 routes AS (SELECT product_id, acc_from, acc_to, sum(q) AS total FROM p GROUP BY ALL HAVING sum(q) > 0.0000000001),
 nets AS (SELECT product_id, least(acc_from, acc_to) AS lo, greatest(acc_from, acc_to) AS hi,

@@ -2,10 +2,7 @@
 -- earliest live cycle (by path) on all of its edges drains its bottleneck; a cycle whose
 -- bottleneck is at most 1e-10 is done with nothing drained; a product without live cycles is final
 WITH RECURSIVE kept AS (
-  SELECT product_id, acc_from, acc_to,
-         CASE WHEN quantity IS NULL OR NOT isfinite(quantity) THEN 0::DECIMAL(38,18)
-              ELSE CAST(CAST(quantity AS VARCHAR) AS DECIMAL(38,18)) END AS q
-  FROM transfer_edges
+  SELECT product_id, acc_from, acc_to, q FROM @netting_input@
   WHERE acc_from IS NOT NULL AND acc_to IS NOT NULL AND acc_from <> acc_to
 ), routes AS (
   SELECT product_id, acc_from, acc_to, SUM(q) AS total FROM kept GROUP BY ALL HAVING SUM(q) > 0.0000000001

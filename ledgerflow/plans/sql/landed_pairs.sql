@@ -1,6 +1,6 @@
 -- pairs of the valid leg records, accounts from the effective map
-WITH m AS (@json_account_map_scan@),
-v AS (SELECT DISTINCT source_file, leg_order FROM (@validate_legs@)),
+WITH m AS @json_account_map_scan@,
+v AS (SELECT DISTINCT source_file, leg_order FROM @validate_legs@),
 l AS (SELECT DISTINCT ON (source_file, leg_order) t.* FROM transfer_legs t
       WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.source_file = t.source_file AND v.leg_order = t.leg_order)),
 r AS (SELECT l.*, m.account, CAST(l.quantity AS DECIMAL(28,12)) AS qd FROM l LEFT JOIN m ON m.portfolio = l.portfolio)

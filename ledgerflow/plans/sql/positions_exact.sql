@@ -1,5 +1,5 @@
 -- positions before (all transfers) and after (cancellation output), exact, flat ones zeroed
-WITH after AS (@compress_exact@),
+WITH after AS @compress_exact@,
 t AS (
   SELECT product_id, acc_from, acc_to,
          CASE WHEN quantity IS NULL OR NOT isfinite(quantity) THEN 0::DECIMAL(38,18)

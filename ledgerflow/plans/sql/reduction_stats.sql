@@ -1,5 +1,5 @@
 -- how far netting shrank the transfers
-WITH after AS (@compress_exact@),
+WITH after AS @compress_exact@,
 c AS (SELECT (SELECT count(*) FROM transfer_edges) AS n_in, (SELECT count(*) FROM after) AS n_out,
              (SELECT count(DISTINCT product_id) FROM transfer_edges) AS products,
              (SELECT coalesce(sum(quantity), 0) FROM after) AS q_out)

@@ -1,5 +1,5 @@
 -- strict pairing per transfer_id with the number of its legs (each record once)
-WITH m AS (@json_account_map_scan@),
+WITH m AS @json_account_map_scan@,
 d AS (SELECT DISTINCT ON (source_file, leg_order) * FROM transfer_legs),
 r AS (SELECT d.*, m.account, coalesce((quantity <> '' AND regexp_full_match(quantity, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND abs(TRY_CAST(quantity AS DOUBLE)) < 1e16), false) AS num FROM d LEFT JOIN m ON m.portfolio = d.portfolio),
 g AS (

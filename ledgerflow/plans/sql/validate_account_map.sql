@@ -1,5 +1,5 @@
 -- every rule each map document breaks
-WITH m AS (@map_entries@),
+WITH m AS @map_entries@,
 docs AS (SELECT DISTINCT doc_id, valid_json, is_object FROM m),
 n AS (SELECT doc_id, count(entry) AS entries FROM m GROUP BY ALL)
 SELECT doc_id, 'valid_json' AS rule, NULL::BIGINT AS entry, NULL::VARCHAR AS key FROM docs WHERE NOT valid_json

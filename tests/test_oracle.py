@@ -48,7 +48,7 @@ def test_instruction_round_trip_matches_sql(spark):
 MAP_AND_PAIR_NAMES = ["validate_account_map", "json_account_map_scan", "account_map_upsert", "account_map_conflicts",
                       "map_document_summary", "resolve_accounts", "pair_legs", "pair_legs_strict",
                       "pairing_status_summary", "positions_from_legs", "bilateral_obligations_from_legs",
-                      "dropped_transfer_report", "unmapped_portfolio_report"]
+                      "dropped_transfer_report", "unmapped_portfolio_report", "settle_leg_table", "settle_each_file"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
