@@ -11,7 +11,7 @@ import re
 from importlib import resources
 
 # The transfers that cancellation statements net unless a caller binds another input.
-DEFAULTS = {"netting_input": "edge_transfers"}
+DEFAULTS = {"netting_input": "edge_transfers", "cycle_list": "triangle_list"}
 TOKEN = re.compile(r"@([a-z0-9_]+)((?:\|[a-z0-9_]+=[a-z0-9_]+)*)@")
 
 

@@ -1,5 +1,5 @@
--- cancellation rounds over the netted edges, three-edge cycles: in each round every live cycle that is the
--- earliest live cycle (by path) on all of its edges drains its bottleneck; a cycle whose
+-- cancellation rounds over the netted edges and their listed cycles (triangles by default): in each round every live cycle that is the
+-- earliest live cycle, by length then path, on all of its edges drains its bottleneck; a cycle whose
 -- bottleneck is at most 1e-10 is done with nothing drained; a product without live cycles is final
 WITH RECURSIVE kept AS (
   SELECT product_id, acc_from, acc_to, q FROM @netting_input@
@@ -15,15 +15,10 @@ WITH RECURSIVE kept AS (
          CAST(abs(net) AS DECIMAL(38,18)) AS q
   FROM nets WHERE abs(net) > 0.0000000001
 ), tri AS (
-  SELECT e1.product_id, [e1.a, e1.b, e2.b] AS path
-  FROM e e1
-  JOIN e e2 ON e2.product_id = e1.product_id AND e2.a = e1.b AND e2.b > e1.a
-  JOIN e e3 ON e3.product_id = e1.product_id AND e3.a = e2.b AND e3.b = e1.a
-  WHERE e1.b > e1.a
+  SELECT product_id, path, list_prepend(CAST(len(path) AS VARCHAR), path) AS prio FROM @cycle_list@
 ), inc AS (
-  SELECT product_id, path, path[1] AS a, path[2] AS b FROM tri
-  UNION ALL SELECT product_id, path, path[2], path[3] FROM tri
-  UNION ALL SELECT product_id, path, path[3], path[1] FROM tri
+  SELECT product_id, path, prio, path[i] AS a, path[i % len(path) + 1] AS b
+  FROM (SELECT product_id, path, prio, unnest(range(1, len(path) + 1)) AS i FROM tri)
 ), st(it, product_id, a, b, q, path, drained, fin) AS (
   SELECT 0, product_id, a, b, q, NULL::VARCHAR[], NULL::DECIMAL(38,18), false FROM e
   UNION ALL
@@ -35,13 +30,13 @@ WITH RECURSIVE kept AS (
     WHERE i.product_id IN (SELECT product_id FROM cur_edges)
       AND NOT EXISTS (SELECT 1 FROM done d WHERE d.product_id = i.product_id AND d.path = i.path)
   ),
-  cur AS (SELECT l.product_id, l.path, l.a, l.b, c.q FROM live l JOIN cur_edges c USING (product_id, a, b)),
+  cur AS (SELECT l.product_id, l.path, l.prio, l.a, l.b, c.q FROM live l JOIN cur_edges c USING (product_id, a, b)),
   bott AS (SELECT product_id, path, min(q) AS m FROM cur GROUP BY ALL),
   alive AS (SELECT c.* FROM cur c JOIN bott b USING (product_id, path) WHERE b.m > 0.0000000001),
-  firsts AS (SELECT product_id, a, b, min(path) AS f FROM alive GROUP BY ALL),
+  firsts AS (SELECT product_id, a, b, min(prio) AS f FROM alive GROUP BY ALL),
   chosen AS (
     SELECT a.product_id, a.path FROM alive a JOIN firsts f USING (product_id, a, b)
-    GROUP BY ALL HAVING bool_and(a.path = f.f)
+    GROUP BY ALL HAVING bool_and(a.prio = f.f)
   ),
   drains AS (
     SELECT b.product_id, b.path, CASE WHEN b.m > 0.0000000001 THEN b.m ELSE 0 END AS drained

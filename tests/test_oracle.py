@@ -30,7 +30,8 @@ def test_leg_jobs_match_expected_sql(spark, name, sf):
 
 NETTED_NAMES = ["compress_transfers", "positions_before_after", "reconcile_positions", "magnitude_check",
                 "conservation_report", "reduction_stats", "product_reduction_stats", "account_netting_savings",
-                "residual_cycles_depth4", "cycle_drain_log"]
+                "residual_cycles_depth4", "cycle_drain_log", "find_cycles_depth4", "compress_transfers_depth4",
+                "product_size_profile"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
