@@ -18,7 +18,7 @@ def test_matches_expected_sql(spark, name, sf):
 
 
 LEG_NAMES = ["duplicate_leg_report", "split_transfer_report", "transfer_product_conflicts", "validate_legs",
-             "land_leg_records", "leg_violation_summary", "leg_file_summary"]
+             "land_leg_records", "leg_violation_summary", "leg_file_summary", "rejected_files"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
