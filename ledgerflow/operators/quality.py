@@ -22,29 +22,25 @@ def _violation(field: str, rule: str, value: Column) -> Column:
     return F.struct(F.lit(field).alias("field"), F.lit(rule).alias("rule"), value.alias("value"))
 
 
-def field_violations(fields: dict[str, Column]) -> Column:
-    """Array of (field, rule, value) broken by one record; fields maps rule names to text columns.
+def field_violations(fields: dict[str, Column], side: str, quantity: str) -> Column:
+    """Array of (field, rule, value) broken by one record.
 
-    Keys are the field names reported; values are the columns holding their text.
+    fields maps the reported field names to the columns holding their text; side and
+    quantity name the fields the side and numeric rules apply to.
     """
     checks = []
     for name, col in fields.items():
         checks.append(F.when(col.isNull(), _violation(name, "present", F.lit(None).cast("string"))))
         checks.append(F.when(col == "", _violation(name, "non_empty", col)))
-    side = fields.get("side", fields.get("Side"))
-    side_name = "side" if "side" in fields else "Side"
-    if side is not None:
-        checks.append(F.when((side != "") & ~side.isin(BUY, SELL), _violation(side_name, "side", side)))
-    qty_name = "quantity" if "quantity" in fields else "Quantity"
-    qty = fields.get(qty_name)
-    if qty is not None:
-        checks.append(F.when((qty != "") & ~is_numeric_text(qty), _violation(qty_name, "numeric", qty)))
+    side_col, qty_col = fields[side], fields[quantity]
+    checks.append(F.when((side_col != "") & ~side_col.isin(BUY, SELL), _violation(side, "side", side_col)))
+    checks.append(F.when((qty_col != "") & ~is_numeric_text(qty_col), _violation(quantity, "numeric", qty_col)))
     return F.array_compact(F.array(*checks))
 
 
 def leg_violations(legs: DataFrame) -> Column:
     """The violation array of a row of the leg table."""
-    return field_violations({f: F.col(f) for f in LEG_FIELDS})
+    return field_violations({f: F.col(f) for f in LEG_FIELDS}, side="side", quantity="quantity")
 
 
 def distinct_records(legs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-from ledgerflow.config import EXACT, LEG_QUANTITY
+from ledgerflow.config import EXACT
 
 S = T.StringType()
 
@@ -60,4 +60,4 @@ LANDED_LEG_COLUMNS = ["source_file", "leg_order", "received_at", "transfer_id",
 LEG_FIELDS = ["transfer_id", "product_id", "portfolio", "side", "quantity"]
 
 __all__ = ["TRANSFER_LEGS", "LEG_FILES", "ACCOUNT_MAP_DOCS", "TRANSFER_EDGES", "TRANSFER_COLUMNS",
-           "EXACT_EDGES", "LANDED_LEG_COLUMNS", "LEG_FIELDS", "LEG_QUANTITY"]
+           "EXACT_EDGES", "LANDED_LEG_COLUMNS", "LEG_FIELDS"]

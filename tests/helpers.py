@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import types as T
 
 EDGE_SCHEMA = "product_id string, acc_from string, acc_to string, quantity double"
 
@@ -26,4 +25,4 @@ def dec(x):
     return Decimal(str(x))
 
 
-__all__ = ["edges", "as_set", "dec", "EDGE_SCHEMA", "T"]
+__all__ = ["edges", "as_set", "dec", "EDGE_SCHEMA"]
