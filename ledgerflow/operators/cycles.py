@@ -85,9 +85,14 @@ def _ranked_undirected(netted: DataFrame) -> DataFrame:
     )
 
 
-def list_triangles(netted: DataFrame) -> DataFrame:
+def ranked_edges(netted: DataFrame) -> DataFrame:
+    """The degree-ranked undirected edges, written once; every listing branch reads them."""
+    return materialize(_ranked_undirected(netted), "ranked-edges")
+
+
+def list_triangles(netted: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
     """Directed 3-cycles: (product_id, path, length, bottleneck)."""
-    f = _ranked_undirected(netted)
+    f = ranked if ranked is not None else ranked_edges(netted)
     f1 = f.select("product_id", "u", F.col("v").alias("v1"), F.col("deg_v").alias("d1"),
                   F.col("fwd").alias("f1"), F.col("q").alias("q1"))
     f2 = f.select("product_id", "u", F.col("v").alias("v2"), F.col("deg_v").alias("d2"),
@@ -104,7 +109,7 @@ def list_triangles(netted: DataFrame) -> DataFrame:
                     F.lit(3).alias("length"), F.least("q1", "q2", "q3").alias("bottleneck")))
 
 
-def list_squares(netted: DataFrame) -> DataFrame:
+def list_squares(netted: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
     """Directed 4-cycles through four distinct accounts: (product_id, path, length, bottleneck).
 
     Every 4-cycle has one highest-ranked account t (rank = (degree, account)) and one
@@ -113,7 +118,7 @@ def list_squares(netted: DataFrame) -> DataFrame:
     within m^1.5. A path running t -> w -> u meets a path running u -> w' -> t on (t, u)
     exactly when the four edges form a directed cycle, so the join emits cycles only.
     """
-    f = _ranked_undirected(netted)
+    f = ranked if ranked is not None else ranked_edges(netted)
     # edge between w and a higher-ranked top account; fwd means w -> top
     tops = f.select("product_id", F.col("u").alias("w"), F.col("v").alias("top"), F.col("deg_v").alias("d_top"),
                     (~F.col("fwd")).alias("top_to_w"), F.col("q").alias("q_top"))
@@ -147,9 +152,10 @@ def find_cycles(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE) -> DataFram
         if max_len < 3:
             return list_triangles(netted).filter(F.lit(False))
         raise ValueError("cycles are listed up to four edges")
-    cycles = list_triangles(netted)
+    ranked = ranked_edges(netted)
+    cycles = list_triangles(netted, ranked)
     if max_len >= 4:
-        cycles = cycles.unionByName(list_squares(netted))
+        cycles = cycles.unionByName(list_squares(netted, ranked))
     return cycles
 
 
