@@ -267,8 +267,14 @@ def account_netting_savings(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "account", *[to_double(c).alias(c) for c in ("out_before", "in_before", "out_after", "in_after")])
 
 
-def approx_product_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per product, exact rows and approximate distinct accounts and routes (HyperLogLog++)."""
+def approx_product_profile(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Per product, exact rows and approximate distinct accounts and routes.
+
+    DataSketches HLL sketches keep small sets as lists of hashed coupons, so small
+    products are counted exactly, and switch to a dense sketch of 2^lg_config_k buckets
+    (about 0.8 % standard error at 14) for large ones. Sketches merge map-side, so a hot
+    product costs one sketch per task.
+    """
     t = load_transfers(spark, data_dir)
     ends = F.array(F.col("acc_from"), F.col("acc_to"))
     route = F.when(F.col("acc_from").isNotNull() & F.col("acc_to").isNotNull(),
@@ -277,7 +283,10 @@ def approx_product_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01
     accounts = per_row.select("product_id", F.explode("ends").alias("account"), F.lit(None).cast("string").alias("route"),
                               F.lit(0).alias("row"))
     routes = per_row.select("product_id", F.lit(None).cast("string").alias("account"), "route", F.lit(1).alias("row"))
-    return (accounts.unionByName(routes).groupBy("product_id")
-            .agg(F.sum("row").cast("bigint").alias("rows"),
-                 F.approx_count_distinct("account", rsd).cast("bigint").alias("approx_accounts"),
-                 F.approx_count_distinct("route", rsd).cast("bigint").alias("approx_routes")))
+    sketches = (accounts.unionByName(routes).groupBy("product_id")
+                .agg(F.sum("row").cast("bigint").alias("rows"),
+                     F.hll_sketch_agg("account", lg_config_k).alias("a"),
+                     F.hll_sketch_agg("route", lg_config_k).alias("r")))
+    return sketches.select("product_id", "rows",
+                           F.hll_sketch_estimate("a").cast("bigint").alias("approx_accounts"),
+                           F.hll_sketch_estimate("r").cast("bigint").alias("approx_routes"))

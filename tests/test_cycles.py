@@ -140,3 +140,8 @@ def test_drain_log_lists_every_cycle_once_in_visit_order(spark):
     _, log = compress_with_log(edges(spark, rows))
     got = sorted((tuple(r["path"]), r["visit"], float(r["drained"])) for r in log.collect())
     assert got == [(("A", "B", "C"), 1, 10.0), (("A", "B", "D"), 2, 0.0)]
+
+
+def test_grouped_drain_handles_longer_cycles(spark):
+    rows = random_transfers(21, products=2, accounts=6, n=60)
+    assert as_set(compress(edges(spark, rows), max_len=5, strategy="grouped")) == brute_force(rows, 5)
