@@ -227,7 +227,7 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     Options are those of near_duplicate_documents. Of rows that agree in id and text one stays.
     """
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    key = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
     found = near_duplicate_documents(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", **options)
     found = materialize(found.where("key is not null").groupBy("key").agg(F.max("kept").alias("stays"), F.count("*").alias("times"), F.max("n_links").alias("n")),
                         "kept-texts")
