@@ -155,5 +155,7 @@ def read_records(index: DataFrame, gap: int = 1 << 16, most: int = 1 << 23, shar
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     schema = pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in RECORDS.split(", ")])
     stretch = F.floor(F.col("offset") / F.lit(share))
-    return (index.repartition("folder", "file", stretch).sortWithinPartitions("folder", "file", "offset")
+    # a fixed number of partitions: by the index's own small size they would be merged into one
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.repartition(tasks, "folder", "file", stretch).sortWithinPartitions("folder", "file", "offset")
             .select("folder", "file", "offset", "length").mapInArrow(run, RECORDS))
