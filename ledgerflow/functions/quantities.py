@@ -26,13 +26,14 @@ def is_finite(c: Column | str) -> Column:
 def exact_or_zero(c: Column | str, dtype: T.DataType | None = None) -> Column:
     """The exact decimal value of a quantity; null and non-finite values count 0.
 
-    Doubles convert through their shortest decimal form; decimals are widened.
+    Doubles convert through their shortest decimal form; decimals are widened. A finite value
+    of 1e20 or more fails the job, since leaving it out would change a total unnoticed.
     """
     c = _col(c)
     zero = F.lit(0).cast(EXACT)
     if isinstance(dtype, T.DecimalType):
         return F.coalesce(c.cast(EXACT), zero)
-    return F.when(is_finite(c), c.try_cast(EXACT)).otherwise(zero)
+    return F.when(is_finite(c), c.cast(EXACT)).otherwise(zero)
 
 
 def exact_quantity(df: DataFrame, name: str = "quantity") -> Column:

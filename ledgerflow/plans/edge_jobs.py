@@ -187,7 +187,7 @@ def validate_transfer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
         ("quantity_null", q.isNull()),
         ("quantity_not_finite", q.isNotNull() & ~is_finite(q)),
         ("quantity_negative", q < 0),
-        ("quantity_dust", is_finite(q) & (q.try_cast("decimal(38,18)") >= 0) & (q.try_cast("decimal(38,18)") <= F.lit(EPS))),
+        ("quantity_dust", is_finite(q) & (q >= 0) & (q <= F.lit(float(EPS)))),
     ]
     broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
     return (t.select("product_id", F.explode(broken).alias("rule"))
@@ -273,7 +273,7 @@ def approx_product_profile(spark: SparkSession, data_dir: str, lg_config_k: int
     DataSketches HLL sketches keep small sets as lists of hashed coupons, so small
     products are counted exactly, and switch to a dense sketch of 2^lg_config_k buckets
     (about 0.8 % standard error at 14) for large ones. Sketches merge map-side, so a hot
-    product costs one sketch per task.
+    product costs one sketch per task. Accounts get a prefix, since sketches skip empty text.
     """
     t = load_transfers(spark, data_dir)
     ends = F.array(F.col("acc_from"), F.col("acc_to"))
@@ -285,7 +285,7 @@ def approx_product_profile(spark: SparkSession, data_dir: str, lg_config_k: int
     routes = per_row.select("product_id", F.lit(None).cast("string").alias("account"), "route", F.lit(1).alias("row"))
     sketches = (accounts.unionByName(routes).groupBy("product_id")
                 .agg(F.sum("row").cast("bigint").alias("rows"),
-                     F.hll_sketch_agg("account", lg_config_k).alias("a"),
+                     F.hll_sketch_agg(F.concat(F.lit("="), "account"), lg_config_k).alias("a"),
                      F.hll_sketch_agg("route", lg_config_k).alias("r")))
     return sketches.select("product_id", "rows",
                            F.hll_sketch_estimate("a").cast("bigint").alias("approx_accounts"),

@@ -45,17 +45,16 @@ def test_map_table_merge_is_idempotent(spark, scratch):
     assert map_table.read_quarantine(spark, scratch).select("doc_id").distinct().count() == 1
 
 
-# Made-up delivery for the test: portfolio 1 belongs to account 1, portfolios 2 and 3 to
-# account 2; portfolio 1 sells 16 to portfolio 2 and 18 to portfolio 3, BUY legs first.
-LEGS_XML = """<?xml version="1.0" encoding="utf-8"?>
-<Transfers>
-  <Transfer><ProductId>P1</ProductId><PortfolioNumber>2</PortfolioNumber><Quantity>16</Quantity><Side>BUY</Side><TransferId>t-1</TransferId></Transfer>
-  <Transfer><ProductId>P1</ProductId><PortfolioNumber>1</PortfolioNumber><Quantity>16</Quantity><Side>SELL</Side><TransferId>t-1</TransferId></Transfer>
-  <Transfer><ProductId>P1</ProductId><PortfolioNumber>3</PortfolioNumber><Quantity>18</Quantity><Side>BUY</Side><TransferId>t-2</TransferId></Transfer>
-  <Transfer><ProductId>P1</ProductId><PortfolioNumber>1</PortfolioNumber><Quantity>18</Quantity><Side>SELL</Side><TransferId>t-2</TransferId></Transfer>
+# Made-up delivery for the test: north and south belong to desk-1, east to desk-2; north sells
+# 7.25 to east and east sells 2.5 to south, so 4.75 remain from desk-1 to desk-2.
+LEGS_XML = """<Transfers>
+  <Transfer><TransferId>t-1</TransferId><Side>SELL</Side><PortfolioNumber>north</PortfolioNumber><ProductId>bond</ProductId><Quantity>7.25</Quantity></Transfer>
+  <Transfer><TransferId>t-2</TransferId><Side>BUY</Side><PortfolioNumber>south</PortfolioNumber><ProductId>bond</ProductId><Quantity>2.5</Quantity></Transfer>
+  <Transfer><TransferId>t-2</TransferId><Side>SELL</Side><PortfolioNumber>east</PortfolioNumber><ProductId>bond</ProductId><Quantity>2.5</Quantity></Transfer>
+  <Transfer><TransferId>t-1</TransferId><Side>BUY</Side><PortfolioNumber>east</PortfolioNumber><ProductId>bond</ProductId><Quantity>7.25</Quantity></Transfer>
 </Transfers>
 """
-ACCOUNTS_JSON = '{"1": "1", "2": "2", "3": "2"}'
+ACCOUNTS_JSON = '{"east": "desk-2", "north": "desk-1", "south": "desk-1"}'
 
 
 def test_settle_files_from_paths(spark, scratch):
@@ -69,7 +68,7 @@ def test_settle_files_from_paths(spark, scratch):
     result = settle_paths(spark, f"{scratch}/in/transfers.xml", f"{scratch}/in/accounts.json", f"{scratch}/out",
                           check=True, batch_id="b-1")
     rows = [tuple(r) for r in result.instructions.collect()]
-    assert [(p, a, b, float(q), t) for p, a, b, q, t in rows] == [("P1", "1", "2", 34.0, "b-1")]
+    assert [(p, a, b, float(q), t) for p, a, b, q, t in rows] == [("bond", "desk-1", "desk-2", 4.75, "b-1")]
     assert result.summary["passed"] and result.stats["transfers_in"] == 2
 
 
@@ -83,7 +82,7 @@ def test_checked_settlement_refuses_to_write_when_positions_move(spark, scratch)
     os.makedirs(f"{scratch}/in")
     # made-up delivery: only a transfer of a negative quantity, whose route is dropped
     legs = "\n".join(line for line in LEGS_XML.splitlines() if "t-2" not in line)
-    legs = legs.replace("<Quantity>16</Quantity>", "<Quantity>-16</Quantity>")
+    legs = legs.replace("<Quantity>7.25</Quantity>", "<Quantity>-7.25</Quantity>")
     with open(f"{scratch}/in/transfers.xml", "w") as f:
         f.write(legs)
     with open(f"{scratch}/in/accounts.json", "w") as f:

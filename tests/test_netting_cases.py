@@ -13,17 +13,17 @@ def run(spark, rows, **kw):
 
 CASES = [
     ("empty", [], []),
-    ("single", [("A", "B", 100)], [("P", "A", "B", 100.0)]),
-    ("opposite", [("A", "B", 150), ("B", "A", 50)], [("P", "A", "B", 100.0)]),
-    ("cancelling", [("A", "B", 100), ("B", "A", 100)], []),
-    ("parallel", [("A", "B", 50), ("A", "B", 75), ("A", "B", 25)], [("P", "A", "B", 150.0)]),
-    ("three accounts", [("A", "B", 100), ("B", "C", 80), ("C", "A", 60), ("B", "A", 40), ("C", "B", 30), ("A", "C", 20)],
-     [("P", "A", "B", 20.0), ("P", "B", "C", 10.0)]),
-    ("self transfer", [("A", "A", 50), ("A", "B", 100)], [("P", "A", "B", 100.0)]),
-    ("very large", [("A", "B", 1e15), ("B", "A", 5e14)], [("P", "A", "B", 5e14)]),
-    ("very small", [("A", "B", 1e-10), ("B", "A", 0.9e-10)], []),
-    ("triangle", [("A", "B", 100), ("B", "C", 100), ("C", "A", 100)], []),
-    ("direction flips", [("A", "B", 30), ("B", "A", 80)], [("P", "B", "A", 50.0)]),
+    ("single", [("K", "M", 37.5)], [("P", "K", "M", 37.5)]),
+    ("opposite", [("K", "M", 91), ("M", "K", 26)], [("P", "K", "M", 65.0)]),
+    ("cancelling", [("M", "K", 12.25), ("K", "M", 12.25)], []),
+    ("parallel", [("K", "M", 7), ("K", "M", 11), ("K", "M", 4.5), ("K", "M", 0.5)], [("P", "K", "M", 23.0)]),
+    ("three accounts", [("T", "K", 33), ("K", "T", 3), ("M", "T", 64), ("T", "M", 9), ("K", "M", 70), ("M", "K", 25)],
+     [("P", "K", "M", 15.0), ("P", "M", "T", 25.0)]),
+    ("self transfer", [("K", "M", 3), ("M", "M", 8)], [("P", "K", "M", 3.0)]),
+    ("very large", [("M", "K", 2e14), ("K", "M", 7e14)], [("P", "K", "M", 5e14)]),
+    ("very small", [("K", "M", 8e-11), ("M", "K", 3e-11)], []),
+    ("triangle", [("K", "T", 42), ("T", "M", 42), ("M", "K", 42)], []),
+    ("direction flips", [("K", "M", 12), ("M", "K", 57.5)], [("P", "M", "K", 45.5)]),
     ("chain kept", [("A", "B", 10), ("B", "C", 10)], [("P", "A", "B", 10.0), ("P", "B", "C", 10.0)]),
     ("shared edge", [("A", "B", 10), ("B", "C", 10), ("C", "A", 10), ("B", "D", 10), ("D", "A", 10)],
      [("P", "B", "D", 10.0), ("P", "D", "A", 10.0)]),
@@ -40,15 +40,14 @@ def test_compress_cases(spark, name, rows, expected):
 
 
 def test_float_residue_is_kept_exactly(spark):
-    out = run(spark, [("A", "B", 100.000000001), ("B", "A", 100)])
-    assert len(out) == 1 and out[0][:3] == ("P", "A", "B")
-    assert abs(out[0][3] - 1e-9) < 1e-15
+    out = run(spark, [("M", "K", 64), ("K", "M", 64.000000003)])
+    assert len(out) == 1 and out[0][:3] == ("P", "K", "M")
+    assert abs(out[0][3] - 3e-9) < 1e-15
 
 
-def test_star_of_twenty_spokes(spark):
-    rows = [r for i in range(20) for r in (("H", f"S{i:02d}", 100), (f"S{i:02d}", "H", 30))]
-    out = run(spark, rows)
-    assert out == sorted(("P", "H", f"S{i:02d}", 70.0) for i in range(20))
+def test_star_of_unequal_spokes(spark):
+    rows = [r for i in range(12) for r in ((f"T{i:02d}", "Hub", 35), ("Hub", f"T{i:02d}", 90 + i))]
+    assert run(spark, rows) == [("P", "Hub", f"T{i:02d}", 55.0 + i) for i in range(12)]
 
 
 def test_square_needs_depth_four(spark):
@@ -58,9 +57,13 @@ def test_square_needs_depth_four(spark):
 
 
 def test_products_are_isolated(spark):
-    df = edges(spark, [("P", "A", "B", 100), ("P", "B", "A", 50), ("Q", "A", "B", 200), ("Q", "B", "A", 150),
-                       ("R", "A", "B", 10), ("R", "B", "A", 10)])
-    assert as_set(compress(df)) == [("P", "A", "B", 50.0), ("Q", "A", "B", 50.0)]
+    df = edges(spark, [("Q", "M", "K", 19), ("P", "K", "M", 31), ("R", "K", "M", 6), ("Q", "K", "M", 5), ("P", "M", "K", 8), ("R", "M", "K", 6)])
+    assert as_set(compress(df)) == [("P", "K", "M", 23.0), ("Q", "M", "K", 14.0)]
+
+
+def test_quantity_beyond_the_exact_range_fails_instead_of_vanishing(spark):
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        flows.merge_parallel(edges(spark, [("K", "M", 1e20), ("K", "M", 5)])).collect()
 
 
 def test_null_product_is_a_product_of_its_own(spark):
