@@ -35,5 +35,3 @@ DEFAULT_MAX_CYCLE = 3
 DEFAULT_GROUP_EDGE_LIMIT = 200_000
 # Two-edge paths (sum of in-degree times out-degree) above which a product is cancelled in rounds.
 DEFAULT_GROUP_PATH_LIMIT = 20_000_000
-# Rounds after which parallel cycle cancellation gives up with an error.
-DEFAULT_ROUND_LIMIT = 500

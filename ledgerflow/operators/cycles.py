@@ -15,9 +15,8 @@ middle of a path and the work stays within m^1.5.
 Cancellation has two strategies with identical results:
 - grouped: one Arrow task per product drains its cycles in visit order; a product's
   group is bounded by its account pairs, not by the number of transfers;
-- rounds: for products too large for one task, each round drains every live cycle that
-  is the earliest live cycle on all of its edges (these share no edge), then drops cycles
-  whose bottleneck fell to eps. This is the parallel form of the sequential greedy pass.
+- rounds: for products too large for one task, each round settles every cycle whose drain
+  no longer depends on open earlier cycles. This is the parallel form of the sequential pass.
 """
 
 from __future__ import annotations
@@ -27,12 +26,12 @@ import uuid
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.config import (DEFAULT_GROUP_EDGE_LIMIT, DEFAULT_GROUP_PATH_LIMIT, DEFAULT_MAX_CYCLE,
-                               DEFAULT_ROUND_LIMIT, EPS, EXACT, EXACT_OPERAND)
+from ledgerflow.config import (DEFAULT_GROUP_EDGE_LIMIT, DEFAULT_GROUP_PATH_LIMIT, DEFAULT_MAX_CYCLE, EPS, EXACT,
+                               EXACT_OPERAND)
 from ledgerflow.operators.joins import join_keys
 from ledgerflow.operators.materialize import materialize
 from ledgerflow.operators.ordering import ordinal_within
@@ -142,20 +141,38 @@ def list_squares(netted: DataFrame, ranked: DataFrame | None = None) -> DataFram
                      F.least("q1", "q2", "q3", "q4").alias("bottleneck"))
 
 
+def list_long_cycles(netted: DataFrame, length: int) -> DataFrame:
+    """Directed cycles of exactly `length` edges: (product_id, path, length, bottleneck).
+
+    Paths grow from their smallest account by one edge a join, so the work grows with the
+    number of paths; three and four edges have cheaper listings.
+    """
+    step = netted.select("product_id", F.col("acc_from").alias("last"), F.col("acc_to").alias("next"), F.col("quantity").alias("q"))
+    paths = netted.filter(F.col("acc_from") < F.col("acc_to")).select(
+        "product_id", F.array("acc_from", "acc_to").alias("path"), F.col("acc_to").alias("last"), F.col("quantity").alias("bottleneck"))
+    smaller = F.least("bottleneck", "q").alias("bottleneck")
+    for _ in range(length - 2):
+        paths = (join_keys(paths, step, ["product_id", "last"])
+                 .filter((F.col("next") > F.element_at("path", 1)) & ~F.array_contains("path", F.col("next")))
+                 .select("product_id", F.array_append("path", F.col("next")).alias("path"), F.col("next").alias("last"), smaller))
+    closing = join_keys(paths.withColumn("next", F.element_at("path", 1)), step, ["product_id", "last", "next"])
+    return closing.select("product_id", "path", F.lit(length).alias("length"), smaller)
+
+
 def find_cycles(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE) -> DataFrame:
-    """Every directed cycle of at most max_len (3 or 4) edges of netted edges, with its bottleneck.
+    """Every directed cycle of at most max_len edges of netted edges, with its bottleneck.
 
     netted must hold at most one edge per account pair and no self loops, as net_bilateral
     guarantees, so the shortest possible cycle has three edges.
     """
-    if max_len not in (3, 4):
-        if max_len < 3:
-            return list_triangles(netted).filter(F.lit(False))
-        raise ValueError("cycles are listed up to four edges")
+    if max_len < 3:
+        return list_triangles(netted).filter(F.lit(False))
     ranked = ranked_edges(netted)
     cycles = list_triangles(netted, ranked)
     if max_len >= 4:
         cycles = cycles.unionByName(list_squares(netted, ranked))
+    for length in range(5, max_len + 1):
+        cycles = cycles.unionByName(list_long_cycles(netted, length))
     return cycles
 
 
@@ -194,12 +211,13 @@ def _simple_cycles(succ: dict, pred: dict, length: int):
         yield from extend([start])
 
 
-def drain_cycles(edges, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS):
+def drain_cycles(edges, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS, with_log: bool = True):
     """Cancel the cycles of one product's netted edges in visit order.
 
     edges is an iterable of (acc_from, acc_to, Decimal quantity) with one edge per pair.
     Returns the residual quantity of every edge and the visited cycles as
-    (path, visit, drained), drained being 0 when the bottleneck was at most eps.
+    (path, visit, drained), drained being 0 when the bottleneck was at most eps; without
+    with_log that list stays empty, since there can be far more cycles than edges.
     """
     with decimal.localcontext() as ctx:
         ctx.prec = 80
@@ -223,7 +241,8 @@ def drain_cycles(edges, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS):
                 if drained:
                     for h in hops:
                         flow[h] -= drained
-                log.append((path, visit, drained))
+                if with_log:
+                    log.append((path, visit, drained))
         return flow, log
 
 
@@ -231,7 +250,7 @@ def _drain_group(max_len: int, eps: Decimal, with_log: bool):
     def run(table: pa.Table) -> pa.Table:
         cols = table.to_pydict()
         product = cols["product_id"][0] if cols["product_id"] else None
-        flow, log = drain_cycles(zip(cols["acc_from"], cols["acc_to"], cols["quantity"]), max_len, eps)
+        flow, log = drain_cycles(zip(cols["acc_from"], cols["acc_to"], cols["quantity"]), max_len, eps, with_log)
         rows = {f.name: [] for f in DRAIN_SCHEMA.fields}
 
         def add(**values):
@@ -241,9 +260,8 @@ def _drain_group(max_len: int, eps: Decimal, with_log: bool):
         for (a, b), q in flow.items():
             if q > eps:
                 add(product_id=product, kind="edge", acc_from=a, acc_to=b, quantity=q)
-        if with_log:
-            for path, visit, drained in log:
-                add(product_id=product, kind="cycle", path=path, length=len(path), visit=visit, drained=drained)
+        for path, visit, drained in log:
+            add(product_id=product, kind="cycle", path=path, length=len(path), visit=visit, drained=drained)
         return pa.table({
             "product_id": pa.array(rows["product_id"], pa.string()),
             "kind": pa.array(rows["kind"], pa.string()),
@@ -268,54 +286,62 @@ def _cancel_grouped(netted: DataFrame, max_len: int, eps: Decimal, with_log: boo
 def _cycle_edges(cycles: DataFrame) -> DataFrame:
     """One row per (cycle, edge): the edge path[i] -> path[i+1], wrapping around."""
     n = F.size("path")
-    return (cycles.select("product_id", "path", "prio", F.posexplode("path").alias("pos", "acc_from"))
+    return (cycles.select(*CYCLE, "length", "bottleneck", F.posexplode("path").alias("pos", "acc_from"))
             .withColumn("acc_to", F.element_at("path", ((F.col("pos") + 1) % n + 1).cast("int")))
             .drop("pos"))
 
 
-def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal, round_limit: int):
-    """Cancel cycles in rounds; returns (residual edges, visited cycles with drained amounts)."""
-    edges = materialize(netted.select(*EDGE, F.col("quantity").cast(EXACT).alias("quantity")), "round-edges")
-    cycles = materialize(find_cycles(edges, max_len).withColumn("prio", F.struct(F.col("length"), F.col("path"))),
-                         "round-cycles")
-    incidence = materialize(_cycle_edges(cycles), "round-incidence")
-    state = edges
-    limit = F.lit(eps)
+def _settle_round(state: DataFrame, eps: Decimal) -> DataFrame:
+    """One round over the (cycle, edge) rows of open cycles and of those settled a round ago.
+
+    At its visit a cycle finds on each edge what earlier cycles left there. Drains of settled
+    earlier cycles are known; an open earlier one takes at most its own bottleneck, most. This
+    gives an upper and a lower bound of the cycle's drain, and where they meet it is settled.
+    """
+    earlier = (Window.partitionBy(*EDGE).orderBy("length", "path")
+               .rowsBetween(Window.unboundedPreceding, -1))
     zero = F.lit(0).cast(EXACT)
+    still_open = F.when(F.col("drained").isNull(), F.col("most"))
+    left = (F.col("quantity").cast(EXACT_OPERAND)
+            - F.coalesce(F.sum("drained").over(earlier), zero).cast(EXACT_OPERAND)).cast(EXACT)
+    # a sum beyond the exact range is null: the bound is then useless and the cycle waits
+    claimed = F.when(F.count(still_open).over(earlier) == 0, zero).otherwise(F.try_sum(still_open).over(earlier))
+    bounds = (state.select(*CYCLE, "length", "acc_from", "acc_to", left.alias("quantity"), claimed.alias("claimed"), "drained")
+              .filter(F.col("drained").isNull())
+              .withColumn("least", F.coalesce(F.col("quantity").cast(EXACT_OPERAND)
+                                              - F.col("claimed").try_cast(EXACT_OPERAND), F.lit(-1).cast(EXACT))))
+    cycle = Window.partitionBy(*CYCLE)
+    known = bounds.select(*CYCLE, "length", "acc_from", "acc_to", "quantity", F.min("quantity").over(cycle).alias("most"),
+                          F.min("least").over(cycle).alias("least"))
+    drained = (F.when(F.col("most") <= F.lit(eps), zero)
+               .when(F.col("least") >= F.col("most"), F.col("most")))
+    return known.withColumn("drained", drained).drop("least")
+
+
+def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal):
+    """Cancel cycles in rounds; returns (residual edges, visited cycles with drained amounts).
+
+    The earliest open cycle of every product is settled in each round, so the rounds end
+    without a limit; cycles that share only ample edges are settled together.
+    """
     spark = netted.sparkSession
-    log_dir = f"{checkpoint_dir(spark).rstrip('/')}/drain-log-{uuid.uuid4().hex}"
-    for round_no in range(round_limit + 1):
-        live = incidence
-        if round_no:
-            live = join_keys(incidence, spark.read.parquet(log_dir).select(*CYCLE), CYCLE, "left_anti")
-        current = join_keys(live, state, EDGE)
-        bottleneck = current.groupBy(*CYCLE, "prio").agg(F.min("quantity").alias("bottleneck"))
-        alive_edges = join_keys(current, bottleneck.filter(F.col("bottleneck") > limit).select(*CYCLE),
-                                CYCLE, "left_semi")
-        first = alive_edges.groupBy(*EDGE).agg(F.min("prio").alias("first"))
-        chosen = (join_keys(alive_edges, first, EDGE)
-                  .groupBy(*CYCLE).agg(F.bool_and(F.col("prio") == F.col("first")).alias("chosen")))
-        # a cycle is done when its bottleneck fell to eps (drains 0) or it is chosen (drains it)
-        done = (join_keys(bottleneck, chosen, CYCLE, "left")
-                .filter((F.col("bottleneck") <= limit) | F.coalesce(F.col("chosen"), F.lit(False)))
-                .select(*CYCLE, F.when(F.col("bottleneck") <= limit, zero)
-                        .otherwise(F.col("bottleneck")).alias("drained")))
-        round_dir = f"{log_dir}/round={round_no}"
-        done.write.mode("overwrite").parquet(round_dir)
-        done = spark.read.parquet(round_dir)
-        if done.isEmpty():
-            break
-        if round_no == round_limit:
-            raise RuntimeError(f"cycle cancellation did not finish within {round_limit} rounds")
-        cuts = join_keys(incidence.select(*CYCLE, "acc_from", "acc_to"), done.filter(F.col("drained") > 0), CYCLE)
-        state = materialize(
-            join_keys(state, cuts.select(*EDGE, F.col("drained").alias("cut")), EDGE, "left")
-            .select(*EDGE, (F.col("quantity").cast(EXACT_OPERAND)
-                            - F.coalesce(F.col("cut"), zero).cast(EXACT_OPERAND)).cast(EXACT).alias("quantity")),
-            "round-state")
-    residual = state.filter(F.col("quantity") > limit)
-    log = spark.read.parquet(log_dir).select(*CYCLE, "drained")
-    log = join_keys(log, cycles.select(*CYCLE, "length"), CYCLE)
+    edges = materialize(netted.select(*EDGE, F.col("quantity").cast(EXACT).alias("quantity")), "round-edges")
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/cycle-rounds-{uuid.uuid4().hex}"
+    start = join_keys(_cycle_edges(find_cycles(edges, max_len)), edges, EDGE).select(
+        *CYCLE, "length", "acc_from", "acc_to", "quantity", F.col("bottleneck").cast(EXACT).alias("most"),
+        F.lit(None).cast(EXACT).alias("drained"))
+    start.write.parquet(f"{folder}/round=0")
+    state, number = spark.read.parquet(f"{folder}/round=0"), 0
+    while not state.filter(F.col("drained").isNull()).isEmpty():
+        number += 1
+        _settle_round(state, eps).write.parquet(f"{folder}/round={number}")
+        state = spark.read.parquet(f"{folder}/round={number}")
+    settled = spark.read.parquet(folder).filter(F.col("drained").isNotNull())
+    cuts = settled.groupBy(*EDGE).agg(F.sum("drained").alias("cut"))
+    left = F.col("quantity").cast(EXACT_OPERAND) - F.coalesce("cut", F.lit(0).cast(EXACT)).cast(EXACT_OPERAND)
+    residual = (join_keys(edges, cuts, EDGE, "left").select(*EDGE, left.cast(EXACT).alias("quantity"))
+                .filter(F.col("quantity") > F.lit(eps)))
+    log = settled.filter(F.col("acc_from") == F.element_at("path", 1)).select(*CYCLE, "length", "drained")
     return residual, log
 
 
@@ -348,14 +374,14 @@ def _split(netted: DataFrame, products: list):
 
 def cancel_cycles_with_log(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS,
                            strategy: str = "auto", group_edge_limit: int = DEFAULT_GROUP_EDGE_LIMIT,
-                           round_limit: int = DEFAULT_ROUND_LIMIT, group_path_limit: int = DEFAULT_GROUP_PATH_LIMIT):
+                           group_path_limit: int = DEFAULT_GROUP_PATH_LIMIT):
     """Residual edges (quantity > eps, exact) and the visit log of every listed cycle.
 
     The log has (product_id, path, length, drained) and, for the grouped strategy, visit.
     strategy is "grouped", "rounds" or "auto" (rounds only for products above the limit).
     """
     if strategy == "rounds":
-        residual, log = _cancel_in_rounds(netted, max_len, eps, round_limit)
+        residual, log = _cancel_in_rounds(netted, max_len, eps)
         return residual, with_visit_order(log)
     large = _large_products(netted, group_edge_limit, group_path_limit) if strategy == "auto" else []
     if strategy not in ("auto", "grouped"):
@@ -365,7 +391,7 @@ def cancel_cycles_with_log(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE,
     edges = drained.filter(F.col("kind") == "edge").select(*EDGE, "quantity")
     log = drained.filter(F.col("kind") == "cycle").select(*CYCLE, "length", "visit", "drained")
     if big is not None:
-        big_edges, big_log = _cancel_in_rounds(big, max_len, eps, round_limit)
+        big_edges, big_log = _cancel_in_rounds(big, max_len, eps)
         edges = edges.unionByName(big_edges)
         log = log.unionByName(with_visit_order(big_log), allowMissingColumns=False)
     return edges, log
@@ -373,10 +399,10 @@ def cancel_cycles_with_log(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE,
 
 def cancel_cycles(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS,
                   strategy: str = "auto", group_edge_limit: int = DEFAULT_GROUP_EDGE_LIMIT,
-                  round_limit: int = DEFAULT_ROUND_LIMIT, group_path_limit: int = DEFAULT_GROUP_PATH_LIMIT) -> DataFrame:
+                  group_path_limit: int = DEFAULT_GROUP_PATH_LIMIT) -> DataFrame:
     """Residual edges after cancelling cycles of at most max_len edges, quantities exact."""
     if strategy == "rounds":
-        return _cancel_in_rounds(netted, max_len, eps, round_limit)[0]
+        return _cancel_in_rounds(netted, max_len, eps)[0]
     large = _large_products(netted, group_edge_limit, group_path_limit) if strategy == "auto" else []
     if strategy not in ("auto", "grouped"):
         raise ValueError(f"unknown strategy {strategy}")
@@ -384,7 +410,7 @@ def cancel_cycles(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Deci
     edges = (_cancel_grouped(small, max_len, eps, with_log=False)
              .filter(F.col("kind") == "edge").select(*EDGE, "quantity"))
     if big is not None:
-        edges = edges.unionByName(_cancel_in_rounds(big, max_len, eps, round_limit)[0])
+        edges = edges.unionByName(_cancel_in_rounds(big, max_len, eps)[0])
     return edges
 
 

@@ -69,7 +69,7 @@ def test_grouped_matches_brute_force(spark, seed, max_len):
     assert as_set(compress(edges(spark, rows), max_len=max_len, strategy="grouped")) == brute_force(rows, max_len)
 
 
-@pytest.mark.parametrize("max_len", [3, 4])
+@pytest.mark.parametrize("max_len", [3, 4, 5])
 def test_rounds_match_grouped(spark, max_len):
     rows = random_transfers(11, products=2, accounts=7, n=80)
     df = edges(spark, rows)
@@ -83,6 +83,17 @@ def test_rounds_match_grouped(spark, max_len):
     assert log_rows(round_log) == log_rows(grouped_log)
 
 
+@pytest.mark.parametrize("shared", [1e6, 2500.0])
+def test_many_triangles_on_one_edge_settle_in_rounds(spark, shared, monkeypatch):
+    rows = [("A", "B", shared)] + [r for i in range(1000) for r in (("B", f"C{i:03d}", 5 + i % 7), (f"C{i:03d}", "A", 4 + i % 5))]
+    rounds = []
+    settle_round = cycles._settle_round
+    monkeypatch.setattr(cycles, "_settle_round", lambda *a: rounds.append(1) or settle_round(*a))
+    df = edges(spark, rows)
+    assert as_set(compress(df, strategy="rounds")) == as_set(compress(df, strategy="grouped"))
+    assert len(rounds) <= 4
+
+
 def test_auto_routes_large_products_to_rounds(spark):
     rows = random_transfers(5, products=2, accounts=7, n=80)
     df = edges(spark, rows)
