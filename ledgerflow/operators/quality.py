@@ -48,9 +48,17 @@ def distinct_records(legs: DataFrame) -> DataFrame:
     return legs.dropDuplicates(RECORD)
 
 
+def invalid_records(legs: DataFrame) -> DataFrame:
+    """Each record that breaks a rule once, with its violations.
+
+    Copies of a record break the same rules, so valid rows go before repeats are looked for.
+    """
+    return distinct_records(legs.withColumn("violations", leg_violations(legs)).filter(F.size("violations") > 0))
+
+
 def validate_legs(legs: DataFrame) -> DataFrame:
     """Every rule each record breaks: (source_file, leg_order, field, rule, value)."""
-    return (distinct_records(legs).select(*RECORD, F.explode(leg_violations(legs)).alias("v"))
+    return (invalid_records(legs).select(*RECORD, F.explode("violations").alias("v"))
             .select(*RECORD, "v.field", "v.rule", "v.value"))
 
 

@@ -8,14 +8,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerflow.config import LEG_QUANTITY
 from ledgerflow.functions.quantities import text_quantity
-from ledgerflow.operators.quality import RECORD, distinct_records, leg_violations
-from ledgerflow.schemas import LANDED_LEG_COLUMNS
+from ledgerflow.operators.quality import RECORD, distinct_records, invalid_records, leg_violations
+from ledgerflow.schemas import LANDED_LEG_COLUMNS, TRANSFER_LEGS
 
 # Partition values of the records table: landed legs and quarantined records.
 LANDED = "landed"
 QUARANTINED = "quarantined"
+# The records table as stored; declared because a landing of no legs leaves no file to infer it from.
+RECORDS = T.StructType([
+    *TRANSFER_LEGS.fields,
+    T.StructField("violations", T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in ("field", "rule", "value")]))),
+    T.StructField("quantity_value", LEG_QUANTITY),
+    T.StructField("outcome", T.StringType()),
+])
 
 
 def checked_records(legs: DataFrame) -> DataFrame:
@@ -44,7 +53,7 @@ def valid_legs(legs: DataFrame) -> DataFrame:
 
 def quarantined_legs(legs: DataFrame) -> DataFrame:
     """Records breaking at least one rule, with their text and the rules they break."""
-    return (checked_records(legs).filter(F.size("violations") > 0)
+    return (invalid_records(legs)
             .select(*RECORD, "received_at", "transfer_id", "product_id", "portfolio", "side", "quantity",
                     F.col("violations")))
 
@@ -64,12 +73,12 @@ def land_leg_records(spark: SparkSession, legs: DataFrame, target: str) -> DataF
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
     """The landed legs of an earlier land_leg_records run."""
-    rows = spark.read.parquet(f"{target}/records").filter(F.col("outcome") == LANDED)
+    rows = spark.read.schema(RECORDS).parquet(f"{target}/records").filter(F.col("outcome") == LANDED)
     return rows.withColumn("quantity", F.col("quantity_value")).select(*LANDED_LEG_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """The quarantined records of an earlier land_leg_records run, with their rules."""
-    rows = spark.read.parquet(f"{target}/records").filter(F.col("outcome") == QUARANTINED)
+    rows = spark.read.schema(RECORDS).parquet(f"{target}/records").filter(F.col("outcome") == QUARANTINED)
     return rows.select(*RECORD, "received_at", "transfer_id", "product_id", "portfolio", "side", "quantity",
                        "violations")

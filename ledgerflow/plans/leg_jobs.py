@@ -154,28 +154,30 @@ def bilateral_obligations_from_legs(spark: SparkSession, data_dir: str) -> DataF
 def settle_leg_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Net the landed pairs with cycle cancellation and write the instructions as a table.
 
-    The result replaces any earlier table at target and is returned as written.
+    The result replaces any earlier table at target and is returned as written; invalid legs
+    and the rules they break are written beside it, to target with "_quarantine" added.
     """
-    target = target or output_dir(spark, "settled_leg_table")
+    target = (target or output_dir(spark, "settled_leg_table")).rstrip("/")
+    landing.quarantined_legs(load_legs(spark, data_dir)).write.mode("overwrite").parquet(f"{target}_quarantine")
     netted = _leg_sums(compress(pairing.as_transfers(landed_pairs(spark, data_dir))), "quantity")
     netted.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
-def _batch_key(file_col: str = "source_file"):
-    """One netting product per (file, product): both encoded as a JSON array of two strings."""
-    return F.to_json(F.array(F.col(file_col), F.col("product_id")))
-
-
-def settle_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def settle_each_file(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Net each leg file on its own; files with any invalid record produce nothing.
 
+    Writes two tables under target, replacing earlier ones: transfers, which is returned, and
+    rejected, the refused files with their numbers of violations and invalid records.
+
     Files and products are combined into one netting key, so all files are netted in the
     same distributed plan, not one job per file. Copies of a record never change a pair,
     so rows are not deduplicated first.
     """
+    target = target or output_dir(spark, "settled_files")
     legs = load_legs(spark, data_dir)
-    bad_files = legs.filter(F.size(quality.leg_violations(legs)) > 0).select("source_file").distinct()
+    rejected_files(spark, data_dir).write.mode("overwrite").parquet(f"{target}/rejected")
+    bad_files = spark.read.parquet(f"{target}/rejected").select("source_file")
     accepted = landing.valid_legs(legs.join(bad_files, "source_file", "left_anti"))
     resolved = pairing.resolve_accounts(accepted, account_map(spark, data_dir))
     keyed = resolved.withColumn("transfer_id", F.to_json(F.array("source_file", "transfer_id")))
@@ -185,14 +187,15 @@ def settle_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
         "acc_from", "acc_to", "quantity")
     out = compress(transfers)
     key = F.from_json("product_id", "array<string>")
-    return out.select(key.getItem(0).alias("source_file"), key.getItem(1).alias("product_id"),
-                      "acc_from", "acc_to", F.col("quantity").cast(LEG_SUM).alias("quantity"))
+    (out.select(key.getItem(0).alias("source_file"), key.getItem(1).alias("product_id"),
+                "acc_from", "acc_to", F.col("quantity").cast(LEG_SUM).alias("quantity"))
+     .write.mode("overwrite").parquet(f"{target}/transfers"))
+    return spark.read.parquet(f"{target}/transfers")
 
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leg files refused as batches, with their number of violations and invalid records."""
-    checked = landing.checked_records(load_legs(spark, data_dir))
-    return (checked.filter(F.size("violations") > 0).groupBy("source_file")
+    return (quality.invalid_records(load_legs(spark, data_dir)).groupBy("source_file")
             .agg(F.sum(F.size("violations")).cast("bigint").alias("violations"),
                  F.count(F.lit(1)).cast("bigint").alias("invalid_records")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.operators.joins import join_keys
 from ledgerflow.sources import map_docs
 
 MAP_COLUMNS = ["portfolio", "account", "doc_id", "updated_at"]
@@ -23,6 +24,13 @@ STORED = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
     T.StructField("entry", T.LongType()),
 ])
+REFUSED = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("rules", T.ArrayType(T.StringType())),
+    T.StructField("version", T.IntegerType()),
+])
 
 
 def _versions(spark: SparkSession, table: str) -> DataFrame | None:
@@ -52,9 +60,10 @@ def merge_documents(spark: SparkSession, docs: DataFrame, table: str) -> DataFra
     """Merge documents into the map table at table; returns the new version's rows."""
     checked = map_docs.with_violations(map_docs.parsed(docs))
     version = current_version(spark, table) + 1
-    (checked.filter(F.size("violations") > 0)
-     .select("doc_id", "path", "received_at", F.transform("violations", lambda v: v["rule"]).alias("rules"),
-             F.lit(version).alias("version"))
+    refused = (checked.filter(F.size("violations") > 0)
+               .select("doc_id", "path", "received_at", F.transform("violations", lambda v: v["rule"]).alias("rules"),
+                       F.lit(version).alias("version")))
+    (join_keys(refused.dropDuplicates(["doc_id"]), read_quarantine(spark, table), ["doc_id"], "left_anti")
      .write.mode("append").partitionBy("version").parquet(f"{table}/quarantine"))
     incoming = (checked.filter(F.size("violations") == 0)
                 .select("doc_id", "received_at", F.explode("entries").alias("e"))
@@ -69,5 +78,8 @@ def merge_documents(spark: SparkSession, docs: DataFrame, table: str) -> DataFra
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    """Every quarantined document with its rules and the version that refused it."""
-    return spark.read.parquet(f"{table}/quarantine")
+    """Every quarantined document once, with its rules and the version that first refused it."""
+    try:
+        return spark.read.schema(REFUSED).parquet(f"{table}/quarantine")
+    except AnalysisException:
+        return spark.createDataFrame([], REFUSED)

@@ -18,7 +18,7 @@ from ledgerflow.operators import pairing, positions
 from ledgerflow.operators.materialize import materialize
 from ledgerflow.plans.edge_jobs import as_doubles, load_transfers, reduction_stats_of
 from ledgerflow.plans.netting import compress
-from ledgerflow.session import checkpoint_dir, output_dir
+from ledgerflow.session import output_dir
 from ledgerflow.sources import leg_xml, map_docs
 from ledgerflow.sources.tables import read_account_map_docs, read_leg_files, table_path
 from ledgerflow.sources.xml_sink import read_instructions, write_instructions
@@ -38,9 +38,14 @@ def load_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- XML leg files
 
-def xml_leg_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per Transfer record of every well-formed delivered leg file, fields as text."""
-    return leg_xml.xml_leg_scan(load_leg_files(spark, data_dir))
+def xml_leg_scan(spark: SparkSession, data_dir: str, malformed_path: str | None = None) -> DataFrame:
+    """One row per Transfer record of every well-formed delivered leg file, fields as text.
+
+    Files that are not well-formed are listed in a table at malformed_path, replacing an earlier one.
+    """
+    parsed = materialize(leg_xml.parsed_files(load_leg_files(spark, data_dir)), "parsed-leg-files")
+    leg_xml.malformed_files(parsed).write.mode("overwrite").parquet(malformed_path or output_dir(spark, "malformed_leg_files"))
+    return leg_xml.xml_leg_scan(parsed)
 
 
 def validate_leg_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,6 @@ def land_files(spark: SparkSession, leg_files: DataFrame, target: str) -> DataFr
     Returns the landed legs as written; both tables are replaced on every run.
     """
     records, files = leg_xml.checked_file_records(leg_files)
-    records = materialize(records, "leg-file-records")
     leg_xml.landed_file_legs(records).write.mode("overwrite").parquet(f"{target}/landed")
     leg_xml.quarantined_file_records(records, files).write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/landed")
@@ -88,38 +92,40 @@ class Settlement:
 
 
 def _pairs_from_files(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, target: str) -> DataFrame:
-    landed = land_files(spark, leg_files, f"{target}/landing")
-    map_docs.validate_account_map(docs).write.mode("overwrite").parquet(f"{target}/map_quarantine")
+    landed = land_files(spark, leg_files, f"{target}_landing")
+    map_docs.validate_account_map(docs).write.mode("overwrite").parquet(f"{target}_map_quarantine")
     resolved = pairing.resolve_accounts(landed, map_docs.effective_map(docs))
     pairs = pairing.pair_legs(resolved, order_cols=("received_at", "path", "leg_order"))
     return materialize(pairing.as_transfers(pairs), "pairs")
 
 
-def _stats(pairs: DataFrame, netted: DataFrame) -> dict:
-    row = reduction_stats_of(pairs, netted).first()
-    return row.asDict()
+def _report(figures: DataFrame, path: str) -> dict:
+    """Write a report of one row as a table, replacing an earlier one, and return the row."""
+    figures.write.mode("overwrite").parquet(path)
+    return figures.sparkSession.read.schema(figures.schema).parquet(path).first().asDict()
 
 
 def settle(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, out_path: str,
            check: bool = False, enforce: bool = True, batch_id: str | None = None) -> Settlement:
     """Land, pair, net with cycle cancellation, stamp one batch id and write XML instructions.
 
-    Bad leg files and records are quarantined by the landing, and map documents breaking
-    a rule are written with their rules to a quarantine beside it; neither takes part.
+    Tables written beside out_path, named after it: _landing holds the landed legs and the
+    quarantined files and records, _map_quarantine the map documents that break a rule,
+    _reduction the reduction statistics and, with check, _conservation the position check.
 
     With check, positions of the pairs and of the netted transfers are compared first and
     the file is written only when they agree; with enforce a failed check then raises.
     """
-    target = f"{checkpoint_dir(spark).rstrip('/')}/settle-{uuid.uuid4().hex}"
-    pairs = _pairs_from_files(spark, leg_files, docs, target)
+    out_path = out_path.rstrip("/")
+    pairs = _pairs_from_files(spark, leg_files, docs, out_path)
     netted = materialize(compress(pairs), "settled")
     batch = batch_id or str(uuid.uuid4())
-    stats = _stats(pairs, netted)
+    stats = _report(reduction_stats_of(pairs, netted), f"{out_path}_reduction")
     log.info("settlement: %s transfers in, %s out, %s%% removed, %s products", stats["transfers_in"],
              stats["transfers_out"], stats["percent_removed"], stats["products"])
     summary = None
     if check:
-        summary = positions.conservation_summary(pairs, netted).first().asDict()
+        summary = _report(positions.conservation_summary(pairs, netted), f"{out_path}_conservation")
         summary["written"] = bool(summary["passed"])
         if not summary["passed"]:
             if enforce:
@@ -168,13 +174,16 @@ def settle_end_to_end_checked(spark: SparkSession, data_dir: str, out_path: str
 
 def settle_parquet_transfers(spark: SparkSession, data_dir: str, out_path: str | None = None,
                              batch_id: str | None = None) -> DataFrame:
-    """Net paired Parquet transfers into XML instructions; logs reduction and conservation figures."""
-    out_path = out_path or output_dir(spark, "instructions_parquet")
+    """Net paired Parquet transfers into XML instructions.
+
+    Reduction statistics and the position check are written as tables beside out_path, named
+    after it with _reduction and _conservation added.
+    """
+    out_path = (out_path or output_dir(spark, "instructions_parquet")).rstrip("/")
     before = load_transfers(spark, data_dir)
     netted = materialize(compress(before), "settled")
-    stats = reduction_stats_of(before, netted).first().asDict()
-    conservation = positions.conservation_summary(before, netted).first().asDict()
-    log.info("parquet settlement: %s; conservation: %s", stats, conservation)
+    _report(reduction_stats_of(before, netted), f"{out_path}_reduction")
+    _report(positions.conservation_summary(before, netted), f"{out_path}_conservation")
     stamped = as_doubles(netted, "quantity").withColumn("batch_id", F.lit(batch_id or str(uuid.uuid4())))
     write_instructions(stamped, out_path)
     return read_instructions(spark, out_path, "double")

@@ -34,15 +34,37 @@ def test_landing_rerun_is_unchanged(spark, scratch):
     assert len(quarantined) == 1 and quarantined[0]["violations"][0]["rule"] == "numeric"
 
 
+def test_landing_no_legs_gives_empty_tables(spark, scratch):
+    assert landing.land_leg_records(spark, spark.createDataFrame([], TRANSFER_LEGS), scratch).collect() == []
+    assert landing.read_quarantine(spark, scratch).collect() == []
+
+
+def test_leg_jobs_write_what_they_refuse(spark, scratch):
+    from ledgerflow.plans import leg_jobs
+    # made-up legs: file f pairs one transfer from A to B, file g holds a side that is none
+    legs = [("f", 0, None, "T", "P", "p1", "SELL", "3"), ("f", 1, None, "T", "P", "p2", "BUY", "3"),
+            ("g", 0, None, "U", "P", "p1", "HOLD", "x"), ("g", 0, None, "U", "P", "p1", "HOLD", "x")]
+    spark.createDataFrame(legs, TRANSFER_LEGS).write.parquet(f"{scratch}/in/transfer_legs.parquet")
+    docs = spark.createDataFrame([(1, "a", None, '{"p1": "A", "p2": "B"}')], ACCOUNT_MAP_DOCS)
+    docs.write.parquet(f"{scratch}/in/account_map_docs.parquet")
+    table = leg_jobs.settle_leg_table(spark, f"{scratch}/in", f"{scratch}/table")
+    assert [(r["acc_from"], r["acc_to"], float(r["quantity"])) for r in table.collect()] == [("A", "B", 3.0)]
+    refused = spark.read.parquet(f"{scratch}/table_quarantine").collect()
+    assert [(r["source_file"], [v["rule"] for v in r["violations"]]) for r in refused] == [("g", ["side", "numeric"])]
+    files = leg_jobs.settle_each_file(spark, f"{scratch}/in", f"{scratch}/files")
+    assert [(r["source_file"], float(r["quantity"])) for r in files.collect()] == [("f", 3.0)]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/files/rejected").collect()] == [("g", 2, 1)]
+
+
 def test_map_table_merge_is_idempotent(spark, scratch):
     docs = spark.createDataFrame([(1, "a", None, '{"p1": "A", "p2": "B"}'), (2, "b", None, '{"p1": "C"}'),
                                   (3, "c", None, '{"p3": ""}')], ACCOUNT_MAP_DOCS)
     docs = docs.withColumn("received_at", F.timestamp_seconds(F.col("doc_id")))
     once = sorted(tuple(r) for r in map_table.merge_documents(spark, docs, scratch).collect())
-    twice = sorted(tuple(r) for r in map_table.merge_documents(spark, docs.filter("doc_id = 2"), scratch).collect())
+    twice = sorted(tuple(r) for r in map_table.merge_documents(spark, docs.filter("doc_id >= 2"), scratch).collect())
     assert [(p, a, d) for p, a, d, _ in once] == [("p1", "C", 2), ("p2", "B", 1)]
     assert once == twice
-    assert map_table.read_quarantine(spark, scratch).select("doc_id").distinct().count() == 1
+    assert [r["doc_id"] for r in map_table.read_quarantine(spark, scratch).collect()] == [3]
 
 
 # Made-up delivery for the test: north and south belong to desk-1, east to desk-2; north sells
@@ -70,6 +92,8 @@ def test_settle_files_from_paths(spark, scratch):
     rows = [tuple(r) for r in result.instructions.collect()]
     assert [(p, a, b, float(q), t) for p, a, b, q, t in rows] == [("bond", "desk-1", "desk-2", 4.75, "b-1")]
     assert result.summary["passed"] and result.stats["transfers_in"] == 2
+    assert spark.read.parquet(f"{scratch}/out_reduction").first()["transfers_out"] == 1
+    assert spark.read.parquet(f"{scratch}/out_landing/landed").count() == 4
 
 
 def test_checked_settlement_refuses_to_write_when_positions_move(spark, scratch):
@@ -90,3 +114,4 @@ def test_checked_settlement_refuses_to_write_when_positions_move(spark, scratch)
     with pytest.raises(ConservationError, match="2 mismatched accounts"):
         settle_paths(spark, f"{scratch}/in/transfers.xml", f"{scratch}/in/accounts.json", f"{scratch}/out", check=True)
     assert not os.path.exists(f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out_conservation").first()["mismatched_accounts"] == 2

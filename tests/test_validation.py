@@ -89,7 +89,7 @@ GOOD = ("<?xml version='1.0'?>\r\n<Batch><Transfer><ProductId>P</ProductId><Port
 
 def test_xml_records_and_rules(spark):
     df = leg_files(spark, [GOOD, "<Transfers><Transfer>", "<Transfers></Transfers>"])
-    scan = sorted(tuple(r)[3:] for r in leg_xml.xml_leg_scan(df).collect())
+    scan = sorted(tuple(r)[3:] for r in leg_xml.xml_leg_scan(leg_xml.parsed_files(df)).collect())
     assert scan == [(0, "T&1", "P", " PF1", "SELL", "1"), (1, None, None, None, "BUY", None)]
     rules = sorted((r["file_id"], r["leg_order"] if r["leg_order"] is not None else -1, r["field"] or "", r["rule"])
                    for r in leg_xml.validate_leg_files(df).collect())
