@@ -115,3 +115,10 @@ def test_times_do_not_depend_on_the_session_zone(spark, data_root):
         assert micros() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_first_deliveries_leave_out_later_copies_only(spark):
+    # made-up deliveries: 3 repeats 1 under its path, 4 has the body under another path, 5 another body
+    rows = [(3, "a", "<T/>"), (1, "a", "<T/>"), (4, "b", "<T/>"), (5, "a", "<U/>"), (6, None, "<T/>"), (7, None, "<T/>")]
+    df = spark.createDataFrame(rows, "file_id long, path string, body string").withColumn("received_at", F.timestamp_seconds("file_id"))
+    assert sorted(r["file_id"] for r in leg_xml.first_deliveries(df).collect()) == [1, 4, 5, 6]
