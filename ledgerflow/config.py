@@ -11,10 +11,8 @@ RECONCILE_TOL = 1e-8
 # Largest change of the summed absolute positions that the magnitude check accepts.
 MAGNITUDE_TOL = 1e-6
 
-# Exact arithmetic for double inputs: 20 integer and 18 fractional digits.
-EXACT = T.DecimalType(38, 18)
-# Half of a difference of two EXACT sums, so that subtracting keeps all 18 fractional digits.
-EXACT_OPERAND = T.DecimalType(37, 18)
+# A quantity text while its size is compared with the limit.
+WIDE_VALUE = T.DecimalType(38, 18)
 # Leg quantities: the text's value rounded half up to 12 places.
 LEG_QUANTITY = T.DecimalType(28, 12)
 # Sums of leg quantities.

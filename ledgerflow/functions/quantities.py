@@ -1,12 +1,12 @@
-"""Quantity expressions: exact decimals from doubles and from delivered text."""
+"""Quantity expressions: rules for delivered numbers and texts, and percentages."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.config import EXACT, LEG_QUANTITY, QUANTITY_LIMIT, TEXT_VALUE
+from ledgerflow.config import LEG_QUANTITY, QUANTITY_LIMIT, TEXT_VALUE, WIDE_VALUE
 
 # A quantity text is numeric when it is an optional sign, ASCII digits with at most one
 # point and at least one digit, and an optional exponent; nothing else, no white space.
@@ -23,24 +23,6 @@ def is_finite(c: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def exact_or_zero(c: Column | str, dtype: T.DataType | None = None) -> Column:
-    """The exact decimal value of a quantity; null and non-finite values count 0.
-
-    Doubles convert through their shortest decimal form; decimals are widened. A finite value
-    of 1e20 or more fails the job, since leaving it out would change a total unnoticed.
-    """
-    c = _col(c)
-    zero = F.lit(0).cast(EXACT)
-    if isinstance(dtype, T.DecimalType):
-        return F.coalesce(c.cast(EXACT), zero)
-    return F.when(is_finite(c), c.cast(EXACT)).otherwise(zero)
-
-
-def exact_quantity(df: DataFrame, name: str = "quantity") -> Column:
-    """exact_or_zero for a column of df, chosen by its declared type."""
-    return exact_or_zero(F.col(name), df.schema[name].dataType)
-
-
 def is_numeric_text(c: Column | str) -> Column:
     """Whether a non-empty quantity text is a plain decimal number below 1e16 in size.
 
@@ -48,10 +30,10 @@ def is_numeric_text(c: Column | str) -> Column:
     A text whose value overflows the wide decimal is far above the limit.
     """
     c = _col(c)
-    value = c.try_cast(EXACT)
+    value = c.try_cast(WIDE_VALUE)
     return (c.rlike(NUMERIC_TEXT)
             & value.isNotNull()
-            & (F.abs(value) < F.lit(QUANTITY_LIMIT).cast(EXACT)))
+            & (F.abs(value) < F.lit(QUANTITY_LIMIT).cast(WIDE_VALUE)))
 
 
 def text_quantity(c: Column | str) -> Column:
@@ -66,11 +48,6 @@ def text_value(c: Column | str) -> Column:
     return F.when(is_numeric_text(c), c.try_cast(TEXT_VALUE))
 
 
-def to_double(c: Column | str) -> Column:
-    """Round an exact decimal to the nearest double."""
-    return _col(c).cast(T.DoubleType())
-
-
 def percent_removed(before: Column, after: Column) -> Column:
     """100 * (before - after) / before for two counts, rounded half up to two places.
 

@@ -26,12 +26,12 @@ import uuid
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.config import (DEFAULT_GROUP_EDGE_LIMIT, DEFAULT_GROUP_PATH_LIMIT, DEFAULT_MAX_CYCLE, EPS, EXACT,
-                               EXACT_OPERAND)
+from ledgerflow.config import DEFAULT_GROUP_EDGE_LIMIT, DEFAULT_GROUP_PATH_LIMIT, DEFAULT_MAX_CYCLE, EPS
+from ledgerflow.functions.amounts import AMOUNT, PART, WHOLE, amount, amount_literal, exact_quantity, minus, total
 from ledgerflow.operators.joins import join_keys
 from ledgerflow.operators.materialize import materialize
 from ledgerflow.operators.ordering import ordinal_within
@@ -40,17 +40,18 @@ from ledgerflow.session import checkpoint_dir
 EDGE = ["product_id", "acc_from", "acc_to"]
 CYCLE = ["product_id", "path"]
 
-# Output of the per-product drain: residual edges (kind "edge") and visited cycles (kind "cycle").
+# Output of the per-product drain: residual edges (kind "edge") and visited cycles (kind "cycle"),
+# with the amount that is left or was drained.
 DRAIN_SCHEMA = T.StructType([
     T.StructField("product_id", T.StringType()),
     T.StructField("kind", T.StringType()),
     T.StructField("acc_from", T.StringType()),
     T.StructField("acc_to", T.StringType()),
-    T.StructField("quantity", EXACT),
     T.StructField("path", T.ArrayType(T.StringType())),
     T.StructField("length", T.IntegerType()),
     T.StructField("visit", T.LongType()),
-    T.StructField("drained", EXACT),
+    T.StructField("whole", WHOLE),
+    T.StructField("part", PART),
 ])
 
 
@@ -250,37 +251,46 @@ def _drain_group(max_len: int, eps: Decimal, with_log: bool):
     def run(table: pa.Table) -> pa.Table:
         cols = table.to_pydict()
         product = cols["product_id"][0] if cols["product_id"] else None
-        flow, log = drain_cycles(zip(cols["acc_from"], cols["acc_to"], cols["quantity"]), max_len, eps, with_log)
+        with decimal.localcontext(prec=80):
+            quantities = [w + p for w, p in zip(cols["whole"], cols["part"])]
+        flow, log = drain_cycles(zip(cols["acc_from"], cols["acc_to"], quantities), max_len, eps, with_log)
         rows = {f.name: [] for f in DRAIN_SCHEMA.fields}
 
-        def add(**values):
+        def add(value, **values):
+            values["whole"] = value.to_integral_value(decimal.ROUND_FLOOR)
+            values["part"] = value % 1
             for f in DRAIN_SCHEMA.fields:
                 rows[f.name].append(values.get(f.name))
 
-        for (a, b), q in flow.items():
-            if q > eps:
-                add(product_id=product, kind="edge", acc_from=a, acc_to=b, quantity=q)
-        for path, visit, drained in log:
-            add(product_id=product, kind="cycle", path=path, length=len(path), visit=visit, drained=drained)
+        with decimal.localcontext(prec=80):
+            for (a, b), q in flow.items():
+                if q > eps:
+                    add(q, product_id=product, kind="edge", acc_from=a, acc_to=b)
+            for path, visit, drained in log:
+                add(drained, product_id=product, kind="cycle", path=path, length=len(path), visit=visit)
         return pa.table({
             "product_id": pa.array(rows["product_id"], pa.string()),
             "kind": pa.array(rows["kind"], pa.string()),
             "acc_from": pa.array(rows["acc_from"], pa.string()),
             "acc_to": pa.array(rows["acc_to"], pa.string()),
-            "quantity": pa.array(rows["quantity"], pa.decimal128(38, 18)),
             "path": pa.array(rows["path"], pa.list_(pa.string())),
             "length": pa.array(rows["length"], pa.int32()),
             "visit": pa.array(rows["visit"], pa.int64()),
-            "drained": pa.array(rows["drained"], pa.decimal128(38, 18)),
+            "whole": pa.array(rows["whole"], pa.decimal128(WHOLE.precision, WHOLE.scale)),
+            "part": pa.array(rows["part"], pa.decimal128(PART.precision, PART.scale)),
         })
     return run
 
 
 def _cancel_grouped(netted: DataFrame, max_len: int, eps: Decimal, with_log: bool) -> DataFrame:
-    edges = netted.select("product_id", "acc_from", "acc_to", F.col("quantity").cast(EXACT).alias("quantity"))
+    edges = netted.select(*EDGE, exact_quantity(netted).alias("quantity")).select(*EDGE, "quantity.whole", "quantity.part")
     return edges.groupBy("product_id").applyInArrow(_drain_group(max_len, eps, with_log), DRAIN_SCHEMA)
 
 
+def _drained_edges(drained: DataFrame) -> DataFrame:
+    return drained.filter(F.col("kind") == "edge").select(*EDGE, F.struct("whole", "part").alias("quantity"))
+
+
 # ---------------------------------------------------------------- parallel rounds
 
 def _cycle_edges(cycles: DataFrame) -> DataFrame:
@@ -300,20 +310,23 @@ def _settle_round(state: DataFrame, eps: Decimal) -> DataFrame:
     """
     earlier = (Window.partitionBy(*EDGE).orderBy("length", "path")
                .rowsBetween(Window.unboundedPreceding, -1))
-    zero = F.lit(0).cast(EXACT)
+    zero = amount_literal(0)
+
+    def over_earlier(c: Column, whole_sum=F.sum) -> Column:
+        whole, part = whole_sum(c["whole"]).over(earlier), F.sum(c["part"]).over(earlier)
+        return F.when(part.isNull(), zero).otherwise(amount(whole, part))
+
+    # a sum of claims beyond the exact range is null: the bound is then useless and the cycle waits
     still_open = F.when(F.col("drained").isNull(), F.col("most"))
-    left = (F.col("quantity").cast(EXACT_OPERAND)
-            - F.coalesce(F.sum("drained").over(earlier), zero).cast(EXACT_OPERAND)).cast(EXACT)
-    # a sum beyond the exact range is null: the bound is then useless and the cycle waits
-    claimed = F.when(F.count(still_open).over(earlier) == 0, zero).otherwise(F.try_sum(still_open).over(earlier))
-    bounds = (state.select(*CYCLE, "length", "acc_from", "acc_to", left.alias("quantity"), claimed.alias("claimed"), "drained")
+    bounds = (state.select(*CYCLE, "length", "acc_from", "acc_to", "quantity", over_earlier(F.col("drained")).alias("gone"),
+                           over_earlier(still_open, F.try_sum).alias("claimed"), "drained")
               .filter(F.col("drained").isNull())
-              .withColumn("least", F.coalesce(F.col("quantity").cast(EXACT_OPERAND)
-                                              - F.col("claimed").try_cast(EXACT_OPERAND), F.lit(-1).cast(EXACT))))
+              .withColumn("quantity", minus("quantity", "gone"))
+              .withColumn("least", F.when(F.col("claimed").isNull(), amount_literal(-1)).otherwise(minus("quantity", "claimed"))))
     cycle = Window.partitionBy(*CYCLE)
     known = bounds.select(*CYCLE, "length", "acc_from", "acc_to", "quantity", F.min("quantity").over(cycle).alias("most"),
                           F.min("least").over(cycle).alias("least"))
-    drained = (F.when(F.col("most") <= F.lit(eps), zero)
+    drained = (F.when(F.col("most") <= amount_literal(eps), zero)
                .when(F.col("least") >= F.col("most"), F.col("most")))
     return known.withColumn("drained", drained).drop("least")
 
@@ -325,11 +338,11 @@ def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal):
     without a limit; cycles that share only ample edges are settled together.
     """
     spark = netted.sparkSession
-    edges = materialize(netted.select(*EDGE, F.col("quantity").cast(EXACT).alias("quantity")), "round-edges")
+    edges = materialize(netted.select(*EDGE, exact_quantity(netted).alias("quantity")), "round-edges")
     folder = f"{checkpoint_dir(spark).rstrip('/')}/cycle-rounds-{uuid.uuid4().hex}"
     start = join_keys(_cycle_edges(find_cycles(edges, max_len)), edges, EDGE).select(
-        *CYCLE, "length", "acc_from", "acc_to", "quantity", F.col("bottleneck").cast(EXACT).alias("most"),
-        F.lit(None).cast(EXACT).alias("drained"))
+        *CYCLE, "length", "acc_from", "acc_to", "quantity", F.col("bottleneck").alias("most"),
+        F.lit(None).cast(AMOUNT).alias("drained"))
     start.write.parquet(f"{folder}/round=0")
     state, number = spark.read.parquet(f"{folder}/round=0"), 0
     while not state.filter(F.col("drained").isNull()).isEmpty():
@@ -337,10 +350,10 @@ def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal):
         _settle_round(state, eps).write.parquet(f"{folder}/round={number}")
         state = spark.read.parquet(f"{folder}/round={number}")
     settled = spark.read.parquet(folder).filter(F.col("drained").isNotNull())
-    cuts = settled.groupBy(*EDGE).agg(F.sum("drained").alias("cut"))
-    left = F.col("quantity").cast(EXACT_OPERAND) - F.coalesce("cut", F.lit(0).cast(EXACT)).cast(EXACT_OPERAND)
-    residual = (join_keys(edges, cuts, EDGE, "left").select(*EDGE, left.cast(EXACT).alias("quantity"))
-                .filter(F.col("quantity") > F.lit(eps)))
+    cuts = settled.groupBy(*EDGE).agg(total("drained").alias("cut"))
+    left = minus(F.col("quantity"), F.coalesce("cut", amount_literal(0)))
+    residual = (join_keys(edges, cuts, EDGE, "left").select(*EDGE, left.alias("quantity"))
+                .filter(F.col("quantity") > amount_literal(eps)))
     log = settled.filter(F.col("acc_from") == F.element_at("path", 1)).select(*CYCLE, "length", "drained")
     return residual, log
 
@@ -388,8 +401,8 @@ def cancel_cycles_with_log(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE,
         raise ValueError(f"unknown strategy {strategy}")
     big, small = _split(netted, large) if large else (None, netted)
     drained = _cancel_grouped(small, max_len, eps, with_log=True)
-    edges = drained.filter(F.col("kind") == "edge").select(*EDGE, "quantity")
-    log = drained.filter(F.col("kind") == "cycle").select(*CYCLE, "length", "visit", "drained")
+    edges = _drained_edges(drained)
+    log = drained.filter(F.col("kind") == "cycle").select(*CYCLE, "length", "visit", F.struct("whole", "part").alias("drained"))
     if big is not None:
         big_edges, big_log = _cancel_in_rounds(big, max_len, eps)
         edges = edges.unionByName(big_edges)
@@ -407,8 +420,7 @@ def cancel_cycles(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Deci
     if strategy not in ("auto", "grouped"):
         raise ValueError(f"unknown strategy {strategy}")
     big, small = _split(netted, large) if large else (None, netted)
-    edges = (_cancel_grouped(small, max_len, eps, with_log=False)
-             .filter(F.col("kind") == "edge").select(*EDGE, "quantity"))
+    edges = _drained_edges(_cancel_grouped(small, max_len, eps, with_log=False))
     if big is not None:
         edges = edges.unionByName(_cancel_in_rounds(big, max_len, eps)[0])
     return edges

@@ -1,8 +1,8 @@
 """Route-level netting: drop self transfers, merge parallel routes, offset opposite routes.
 
 Every operator keys on product_id, so products never mix; a null product_id is grouped
-as a product of its own. Quantities are summed as exact decimals (EXACT), and callers
-round to double or to a decimal of their own at the end.
+as a product of its own. Quantities are summed as exact amounts, and callers round to
+double or to a decimal at the end.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.config import EPS, EXACT, EXACT_OPERAND
+from ledgerflow.config import EPS
+from ledgerflow.functions.amounts import amount_literal, exact_quantity, minus, size_of, total
 from ledgerflow.functions.pairs import high_account, low_account
-from ledgerflow.functions.quantities import exact_quantity
 
 ROUTE = ["product_id", "acc_from", "acc_to"]
 
@@ -32,7 +32,7 @@ def route_totals(transfers: DataFrame) -> DataFrame:
     """
     kept = drop_self_transfers(transfers)
     return (kept.select(*ROUTE, exact_quantity(kept).alias("quantity"))
-            .groupBy(*ROUTE).agg(F.sum("quantity").cast(EXACT).alias("quantity")))
+            .groupBy(*ROUTE).agg(total("quantity").alias("quantity")))
 
 
 def merge_parallel(transfers: DataFrame, eps: Decimal = EPS) -> DataFrame:
@@ -40,38 +40,47 @@ def merge_parallel(transfers: DataFrame, eps: Decimal = EPS) -> DataFrame:
 
     Negative totals are dropped, not reversed, which is what conservation checks catch.
     """
-    return route_totals(transfers).filter(F.col("quantity") > F.lit(eps))
+    return route_totals(transfers).filter(F.col("quantity") > amount_literal(eps))
 
 
-def net_bilateral(transfers: DataFrame, eps: Decimal = EPS) -> DataFrame:
-    """At most one edge per product and unordered account pair, in the larger flow's direction.
+def pair_totals(transfers: DataFrame) -> DataFrame:
+    """Per product and unordered account pair, the exact totals of both directions, fwd and rev.
 
-    Fuses route merging and netting into one aggregate keyed on the ordered pair: each
-    direction is summed separately, a direction whose total is at most eps counts 0, and
-    the pair survives when the difference exceeds eps. One shuffle instead of two.
+    fwd runs from the smaller account, acc_lo, to the larger, acc_hi. Both routes of a pair come
+    from one aggregate, so netting needs one shuffle instead of two.
     """
     kept = drop_self_transfers(transfers)
-    q = exact_quantity(kept)
     forward = F.col("acc_from") < F.col("acc_to")
-    pairs = (kept.select("product_id", low_account().alias("acc_lo"), high_account().alias("acc_hi"),
-                         F.when(forward, q).alias("fwd"), F.when(~forward, q).alias("rev"))
-             .groupBy("product_id", "acc_lo", "acc_hi")
-             .agg(F.sum("fwd").alias("fwd"), F.sum("rev").alias("rev")))
-    limit = F.lit(eps)
-    zero = F.lit(0).cast(EXACT_OPERAND)
-    fwd = F.when(F.col("fwd") > limit, F.col("fwd").cast(EXACT_OPERAND)).otherwise(zero)
-    rev = F.when(F.col("rev") > limit, F.col("rev").cast(EXACT_OPERAND)).otherwise(zero)
-    netted = pairs.select("product_id", "acc_lo", "acc_hi", (fwd - rev).cast(EXACT).alias("net"))
-    positive = F.col("net") > 0
-    return (netted.filter(F.abs(F.col("net")) > limit)
-            .select("product_id",
-                    F.when(positive, F.col("acc_lo")).otherwise(F.col("acc_hi")).alias("acc_from"),
-                    F.when(positive, F.col("acc_hi")).otherwise(F.col("acc_lo")).alias("acc_to"),
-                    F.abs(F.col("net")).cast(EXACT).alias("quantity")))
+    pairs = kept.select("product_id", low_account().alias("acc_lo"), high_account().alias("acc_hi"),
+                        forward.alias("forward"), exact_quantity(kept).alias("q"))
+    return (pairs.groupBy("product_id", "acc_lo", "acc_hi")
+            .agg(total(F.when(F.col("forward"), F.col("q"))).alias("fwd"), total(F.when(~F.col("forward"), F.col("q"))).alias("rev")))
+
+
+def net_pairs(pairs: DataFrame, eps: Decimal = EPS) -> DataFrame:
+    """The edge that each pair of totals leaves, if any.
+
+    A direction whose total is at most eps counts 0, and the pair survives when the difference
+    exceeds eps.
+    """
+    limit, zero = amount_literal(eps), amount_literal(0)
+    counted = [F.when(F.col(c) > limit, F.col(c)).otherwise(zero) for c in ("fwd", "rev")]
+    netted = pairs.select("product_id", "acc_lo", "acc_hi", minus(*counted).alias("net"))
+    positive = F.col("net.whole") >= 0
+    return (netted.select("product_id",
+                          F.when(positive, F.col("acc_lo")).otherwise(F.col("acc_hi")).alias("acc_from"),
+                          F.when(positive, F.col("acc_hi")).otherwise(F.col("acc_lo")).alias("acc_to"),
+                          size_of("net").alias("quantity"))
+            .filter(F.col("quantity") > limit))
+
+
+def net_bilateral(transfers: DataFrame, eps: Decimal = EPS) -> DataFrame:
+    """At most one edge per product and unordered account pair, in the larger flow's direction."""
+    return net_pairs(pair_totals(transfers), eps)
 
 
 def dropped_routes(transfers: DataFrame, eps: Decimal = EPS) -> DataFrame:
     """Directed routes whose exact total is at most eps, with the reason they are dropped."""
-    return (route_totals(transfers).filter(F.col("quantity") <= F.lit(eps))
+    return (route_totals(transfers).filter(F.col("quantity") <= amount_literal(eps))
             .select(*ROUTE, F.col("quantity").alias("total"),
-                    F.when(F.col("quantity") < 0, F.lit("negative")).otherwise(F.lit("dust")).alias("reason")))
+                    F.when(F.col("quantity.whole") < 0, F.lit("negative")).otherwise(F.lit("dust")).alias("reason")))

@@ -12,44 +12,39 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.config import EPS, EXACT, EXACT_OPERAND, MAGNITUDE_TOL, RECONCILE_TOL
-from ledgerflow.functions.quantities import exact_quantity
+from ledgerflow.config import EPS, MAGNITUDE_TOL, RECONCILE_TOL
+from ledgerflow.functions.amounts import amount_literal, exact_quantity, minus, signed_for_sum, size_of, total
 
 POSITION = ["product_id", "account"]
 
 
-def _entries(transfers: DataFrame, inflow: str = "inflow", outflow: str = "outflow") -> DataFrame:
-    """Two rows per transfer: the sender's outflow and the receiver's inflow.
+def _entries(transfers: DataFrame) -> DataFrame:
+    """Two rows per transfer: the sender's and the receiver's, with the exact amount and its direction.
 
     Null accounts carry no flow; the other end still counts. A self transfer counts on
     both sides.
     """
-    q = exact_quantity(transfers)
-    zero = F.lit(0).cast(EXACT)
-    sides = F.array(
-        F.struct(F.col("acc_from").alias("account"), zero.alias(inflow), q.alias(outflow)),
-        F.struct(F.col("acc_to").alias("account"), q.alias(inflow), zero.alias(outflow)),
-    )
-    return (transfers.select("product_id", F.inline(sides))
+    sides = F.array(F.struct(F.col("acc_from").alias("account"), F.lit(False).alias("receives")),
+                    F.struct(F.col("acc_to").alias("account"), F.lit(True).alias("receives")))
+    return (transfers.select("product_id", exact_quantity(transfers).alias("q"), F.inline(sides))
             .filter(F.col("account").isNotNull()))
 
 
 def account_flows(transfers: DataFrame) -> DataFrame:
     """Gross exact inflow and outflow of every account that is an end of some transfer."""
     return (_entries(transfers).groupBy(*POSITION)
-            .agg(F.sum("inflow").cast(EXACT).alias("inflow"), F.sum("outflow").cast(EXACT).alias("outflow")))
+            .agg(total(F.when(F.col("receives"), F.col("q"))).alias("inflow"),
+                 total(F.when(~F.col("receives"), F.col("q"))).alias("outflow")))
 
 
 def positions(transfers: DataFrame) -> DataFrame:
     """Exact net position (inflow minus outflow) of every account; flat accounts included."""
-    flows = account_flows(transfers)
-    return flows.select(*POSITION, (F.col("inflow").cast(EXACT_OPERAND)
-                                    - F.col("outflow").cast(EXACT_OPERAND)).cast(EXACT).alias("net_balance"))
+    return account_flows(transfers).select(*POSITION, minus("inflow", "outflow").alias("net_balance"))
 
 
 def net_positions(transfers: DataFrame, eps: Decimal = EPS) -> DataFrame:
     """Net positions whose absolute value exceeds eps."""
-    return positions(transfers).filter(F.abs(F.col("net_balance")) > F.lit(eps))
+    return positions(transfers).filter(size_of("net_balance") > amount_literal(eps))
 
 
 def active_accounts(transfers: DataFrame) -> DataFrame:
@@ -65,41 +60,34 @@ def positions_before_after(before: DataFrame, after: DataFrame, eps: Decimal = E
     One row per (product_id, account) whose position exceeds eps in either set;
     difference is before minus after.
     """
-    def signed(df: DataFrame, tag: str) -> DataFrame:
-        e = _entries(df)
-        delta = (F.col("inflow").cast(EXACT_OPERAND) - F.col("outflow").cast(EXACT_OPERAND)).cast(EXACT)
-        zero = F.lit(0).cast(EXACT)
-        return e.select(*POSITION, (delta if tag == "before" else zero).alias("d_before"),
-                        (delta if tag == "after" else zero).alias("d_after"))
-
-    limit = F.lit(eps)
-    zero = F.lit(0).cast(EXACT)
-    sums = (signed(before, "before").unionByName(signed(after, "after"))
-            .groupBy(*POSITION).agg(F.sum("d_before").cast(EXACT).alias("nb"), F.sum("d_after").cast(EXACT).alias("na")))
-    b = F.when(F.abs(F.col("nb")) > limit, F.col("nb")).otherwise(zero)
-    a = F.when(F.abs(F.col("na")) > limit, F.col("na")).otherwise(zero)
-    return (sums.filter((F.abs(F.col("nb")) > limit) | (F.abs(F.col("na")) > limit))
-            .select(*POSITION, b.alias("before"), a.alias("after"))
-            .withColumn("difference", (F.col("before").cast(EXACT_OPERAND)
-                                       - F.col("after").cast(EXACT_OPERAND)).cast(EXACT)))
+    def signed(df: DataFrame, is_before: bool) -> DataFrame:
+        return _entries(df).select(*POSITION, F.lit(is_before).alias("is_before"),
+                                   signed_for_sum("q", F.col("receives")).alias("q"))
+
+    limit, zero = amount_literal(eps), amount_literal(0)
+    sums = (signed(before, True).unionByName(signed(after, False)).groupBy(*POSITION)
+            .agg(total(F.when(F.col("is_before"), F.col("q"))).alias("before"),
+                 total(F.when(~F.col("is_before"), F.col("q"))).alias("after")))
+    held = sums.select(*POSITION, *[F.when(size_of(c) > limit, F.col(c)).otherwise(zero).alias(c) for c in ("before", "after")])
+    return (held.filter((F.col("before") != zero) | (F.col("after") != zero))
+            .withColumn("difference", minus("before", "after")))
 
 
 def reconcile_positions(before: DataFrame, after: DataFrame, tol: float = RECONCILE_TOL) -> DataFrame:
     """Accounts whose position moved by more than tol: before, after and |before - after|."""
     both = positions_before_after(before, after)
-    return (both.filter(F.abs(F.col("difference")) > F.lit(Decimal(str(tol))))
-            .select(*POSITION, "before", "after", F.abs(F.col("difference")).alias("difference")))
+    return (both.withColumn("difference", size_of("difference"))
+            .filter(F.col("difference") > amount_literal(str(tol))))
 
 
 def magnitude_check(before: DataFrame, after: DataFrame, tol: float = MAGNITUDE_TOL) -> DataFrame:
     """One row: summed absolute positions before and after, their gap, and whether it is within tol."""
     both = positions_before_after(before, after)
-    zero = F.lit(0).cast(EXACT)
-    totals = both.agg(F.coalesce(F.sum(F.abs("before")), zero).alias("magnitude_before"),
-                      F.coalesce(F.sum(F.abs("after")), zero).alias("magnitude_after"))
-    gap = F.abs(F.col("magnitude_before") - F.col("magnitude_after"))
+    totals = both.agg(total(size_of("before")).alias("magnitude_before"),
+                      total(size_of("after")).alias("magnitude_after"))
+    gap = size_of(minus("magnitude_before", "magnitude_after"))
     return totals.select("magnitude_before", "magnitude_after", gap.alias("difference"),
-                         (gap <= F.lit(Decimal(str(tol)))).alias("passed"))
+                         (gap <= amount_literal(str(tol))).alias("passed"))
 
 
 def conservation_summary(before: DataFrame, after: DataFrame, reconcile_tol: float = RECONCILE_TOL,
@@ -111,15 +99,14 @@ def conservation_summary(before: DataFrame, after: DataFrame, reconcile_tol: flo
     aggregate over the before/after comparison.
     """
     both = positions_before_after(before, after)
-    zero = F.lit(0).cast(EXACT)
-    moved = F.abs(F.col("difference")) > F.lit(Decimal(str(reconcile_tol)))
+    moved = size_of("difference") > amount_literal(str(reconcile_tol))
     totals = both.agg(F.count_if(moved).alias("mismatched_accounts"),
-                      F.coalesce(F.sum(F.abs("before")), zero).alias("magnitude_before"),
-                      F.coalesce(F.sum(F.abs("after")), zero).alias("magnitude_after"))
-    gap = F.abs(F.col("magnitude_before") - F.col("magnitude_after"))
+                      total(size_of("before")).alias("magnitude_before"),
+                      total(size_of("after")).alias("magnitude_after"))
+    gap = size_of(minus("magnitude_before", "magnitude_after"))
     return totals.select(F.col("mismatched_accounts").cast("bigint").alias("mismatched_accounts"),
                          "magnitude_before", "magnitude_after",
-                         ((F.col("mismatched_accounts") == 0) & (gap <= F.lit(Decimal(str(magnitude_tol))))).alias("passed"))
+                         ((F.col("mismatched_accounts") == 0) & (gap <= amount_literal(str(magnitude_tol)))).alias("passed"))
 
 
 def in_report_order(df: DataFrame) -> DataFrame:

@@ -1,20 +1,22 @@
 """Jobs over the paired transfer table (transfer_edges) of a data folder.
 
 Each job takes a session and the folder holding the delivered tables, and returns a
-DataFrame with rounded double quantities; exact decimals are used up to the last step.
+DataFrame with rounded double quantities; exact amounts are used up to the last step.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import EPS
-from ledgerflow.functions.quantities import exact_quantity, is_finite, percent_removed, to_double
+from ledgerflow.functions.amounts import amount_literal, as_doubles, exact_quantity, total
+from ledgerflow.functions.quantities import is_finite, percent_removed
 from ledgerflow.operators import cycles as cyc
 from ledgerflow.operators import flows, positions
+from ledgerflow.operators.materialize import materialize
 from ledgerflow.plans.netting import compress, compress_with_log, netted_edges
 from ledgerflow.sources.tables import read_transfer_edges, table_path
 
@@ -26,11 +28,6 @@ def load_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transfer_edges(spark, table_path(data_dir, "transfer_edges"))
 
 
-def as_doubles(df: DataFrame, *names: str) -> DataFrame:
-    """The named exact columns rounded to the nearest double, the others unchanged."""
-    return df.select([to_double(c).alias(c) if c in names else F.col(c) for c in df.columns])
-
-
 def parquet_transfer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paired transfer unchanged; fails when a transfer column is missing."""
     return load_transfers(spark, data_dir)
@@ -146,17 +143,16 @@ def reduction_stats_of(before: DataFrame, after: DataFrame) -> DataFrame:
 
     Both sets are tagged and unioned so that every figure comes from one aggregate.
     """
-    zero = F.lit(0).cast("decimal(38,18)")
-    b = before.select(F.lit(True).alias("is_in"), "product_id", zero.alias("q"))
+    b = before.select(F.lit(True).alias("is_in"), "product_id", amount_literal(0).alias("q"))
     a = after.select(F.lit(False).alias("is_in"), F.lit(None).cast("string").alias("product_id"),
                      exact_quantity(after).alias("q"))
     agg = b.unionByName(a).agg(F.count_if("is_in").alias("transfers_in"),
                                F.count_if(~F.col("is_in")).alias("transfers_out"),
                                F.count_distinct("product_id").alias("products"),
-                               F.coalesce(F.sum("q"), zero).alias("quantity_out"))
-    return agg.select(F.col("transfers_in").cast("bigint"), F.col("transfers_out").cast("bigint"),
+                               total("q").alias("quantity_out"))
+    return as_doubles(agg, "quantity_out").select(F.col("transfers_in").cast("bigint"), F.col("transfers_out").cast("bigint"),
                       percent_removed(F.col("transfers_in"), F.col("transfers_out")).alias("percent_removed"),
-                      F.col("products").cast("bigint"), to_double("quantity_out").alias("quantity_out"))
+                      F.col("products").cast("bigint"), "quantity_out")
 
 
 def reduction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,15 +193,22 @@ def validate_transfer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: rows, accounts, routes, netted edges and triangles of its netting problem."""
     t = load_transfers(spark, data_dir)
-    netted = netted_edges(t)
+    pairs = materialize(flows.pair_totals(t), "pair-totals")
+    netted = flows.net_pairs(pairs)
     return _stage_counts(t, {
         "accounts": positions.active_accounts(t).select("product_id"),
-        "routes": flows.merge_parallel(t).select("product_id"),
+        "routes": _routes_of(pairs),
         "netted_edges": netted.select("product_id"),
         "triangles": cyc.list_triangles(netted).select("product_id"),
     }, rows_name="rows")
 
 
+def _routes_of(pairs: DataFrame) -> DataFrame:
+    """The product of each directed route above 1e-10, from the totals of account pairs."""
+    return pairs.select("product_id", F.explode(F.array("fwd", "rev")).alias("route")).filter(
+        F.col("route") > amount_literal(EPS)).select("product_id")
+
+
 def _stage_counts(transfers: DataFrame, stages: dict, rows_name: str) -> DataFrame:
     """Per product, the number of transfer rows and of each stage table's rows.
 
@@ -221,25 +224,22 @@ def _stage_counts(transfers: DataFrame, stages: dict, rows_name: str) -> DataFra
 def product_reduction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: rows in, routes, netted edges, edges out, quantity in and out, percent removed."""
     t = load_transfers(spark, data_dir)
-    netted = netted_edges(t)
-    out = cyc.cancel_cycles(netted)
-    zero = F.lit(0).cast("decimal(38,18)")
-    parts = [
-        t.select("product_id", F.lit("rows_in").alias("stage"), exact_quantity(t).alias("qin"), zero.alias("qout")),
-        flows.merge_parallel(t).select("product_id", F.lit("routes").alias("stage"), zero.alias("qin"), zero.alias("qout")),
-        netted.select("product_id", F.lit("netted_edges").alias("stage"), zero.alias("qin"), zero.alias("qout")),
-        out.select("product_id", F.lit("edges_out").alias("stage"), zero.alias("qin"),
-                   F.col("quantity").cast("decimal(38,18)").alias("qout")),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    pairs = materialize(flows.pair_totals(t), "pair-totals")
+    netted = flows.net_pairs(pairs)
+    out = materialize(cyc.cancel_cycles(netted), "netted")
+
+    def stage(df: DataFrame, name: str, quantity: Column | None = None) -> DataFrame:
+        return df.select("product_id", F.lit(name).alias("stage"), (amount_literal(0) if quantity is None else quantity).alias("q"))
+
+    stages = ["rows_in", "routes", "netted_edges", "edges_out"]
+    union = (stage(t, "rows_in", exact_quantity(t)).unionByName(stage(_routes_of(pairs), "routes"))
+             .unionByName(stage(netted, "netted_edges")).unionByName(stage(out, "edges_out", F.col("quantity"))))
     stats = union.groupBy("product_id").agg(
-        *[F.count_if(F.col("stage") == s).cast("bigint").alias(s) for s in ("rows_in", "routes", "netted_edges", "edges_out")],
-        F.sum("qin").alias("quantity_in"), F.sum("qout").alias("quantity_out"))
-    return stats.filter(F.col("rows_in") > 0).select(
-        "product_id", "rows_in", "routes", "netted_edges", "edges_out",
-        to_double("quantity_in").alias("quantity_in"), to_double("quantity_out").alias("quantity_out"),
+        *[F.count_if(F.col("stage") == s).cast("bigint").alias(s) for s in stages],
+        total(F.when(F.col("stage") == "rows_in", F.col("q"))).alias("quantity_in"),
+        total(F.when(F.col("stage") == "edges_out", F.col("q"))).alias("quantity_out"))
+    return as_doubles(stats.filter(F.col("rows_in") > 0), "quantity_in", "quantity_out").select(
+        "product_id", *stages, "quantity_in", "quantity_out",
         percent_removed(F.col("rows_in"), F.col("edges_out")).alias("percent_removed"))
 
 
@@ -249,22 +249,20 @@ def account_netting_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     before = flows.drop_self_transfers(t)
     after = compress(t, 3)
 
-    def entries(df, tag):
-        q = exact_quantity(df)
-        zero = F.lit(0).cast("decimal(38,18)")
-        cols = {"out_before": zero, "in_before": zero, "out_after": zero, "in_after": zero, "is_before": F.lit(tag == "before")}
-        sender = dict(cols, **{f"out_{tag}": q})
-        receiver = dict(cols, **{f"in_{tag}": q})
-        sides = F.array(F.struct(F.col("acc_from").alias("account"), *[v.alias(k) for k, v in sender.items()]),
-                        F.struct(F.col("acc_to").alias("account"), *[v.alias(k) for k, v in receiver.items()]))
-        return df.select("product_id", F.inline(sides))
-
-    both = entries(before, "before").unionByName(entries(after, "after"))
-    sums = both.groupBy("product_id", "account").agg(
+    def entries(df: DataFrame, is_before: bool) -> DataFrame:
+        sides = F.array(F.struct(F.col("acc_from").alias("account"), F.lit("out").alias("side")),
+                        F.struct(F.col("acc_to").alias("account"), F.lit("in").alias("side")))
+        return df.select("product_id", F.lit(is_before).alias("is_before"), exact_quantity(df).alias("q"), F.inline(sides))
+
+    def gross(side: str, is_before: bool) -> Column:
+        return total(F.when((F.col("side") == side) & (F.col("is_before") == is_before), F.col("q")))
+
+    sums = entries(before, True).unionByName(entries(after, False)).groupBy("product_id", "account").agg(
         F.bool_or("is_before").alias("seen_before"),
-        *[F.sum(c).alias(c) for c in ("out_before", "in_before", "out_after", "in_after")])
-    return sums.filter("seen_before").select(
-        "product_id", "account", *[to_double(c).alias(c) for c in ("out_before", "in_before", "out_after", "in_after")])
+        gross("out", True).alias("out_before"), gross("in", True).alias("in_before"),
+        gross("out", False).alias("out_after"), gross("in", False).alias("in_after"))
+    figures = ["out_before", "in_before", "out_after", "in_after"]
+    return as_doubles(sums.filter("seen_before").select("product_id", "account", *figures), *figures)
 
 
 def approx_product_profile(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:

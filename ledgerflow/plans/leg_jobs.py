@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import LEG_SUM
+from ledgerflow.functions.amounts import as_decimals, to_decimal
 from ledgerflow.operators import flows, leg_reports, pairing, positions, quality
 from ledgerflow.plans import landing
 from ledgerflow.plans.netting import compress
@@ -31,10 +32,6 @@ def account_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_docs.effective_map(load_docs(spark, data_dir))
 
 
-def _leg_sums(df: DataFrame, *names: str) -> DataFrame:
-    return df.select([F.col(c).cast(LEG_SUM).alias(c) if c in names else F.col(c) for c in df.columns])
-
-
 # ---------------------------------------------------------------- map documents
 
 def json_account_map_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,13 +139,13 @@ def dropped_transfer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def positions_from_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net position of each account in each product implied by the landed pairs."""
     pairs = pairing.as_transfers(landed_pairs(spark, data_dir))
-    return _leg_sums(positions.net_positions(pairs), "net_balance")
+    return as_decimals(positions.net_positions(pairs), LEG_SUM, "net_balance")
 
 
 def bilateral_obligations_from_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account owes each other per product after bilateral netting of landed pairs."""
     pairs = pairing.as_transfers(landed_pairs(spark, data_dir))
-    return _leg_sums(flows.net_bilateral(pairs), "quantity")
+    return as_decimals(flows.net_bilateral(pairs), LEG_SUM, "quantity")
 
 
 def settle_leg_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -159,7 +156,7 @@ def settle_leg_table(spark: SparkSession, data_dir: str, target: str | None = No
     """
     target = (target or output_dir(spark, "settled_leg_table")).rstrip("/")
     landing.quarantined_legs(load_legs(spark, data_dir)).write.mode("overwrite").parquet(f"{target}_quarantine")
-    netted = _leg_sums(compress(pairing.as_transfers(landed_pairs(spark, data_dir))), "quantity")
+    netted = as_decimals(compress(pairing.as_transfers(landed_pairs(spark, data_dir))), LEG_SUM, "quantity")
     netted.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -188,7 +185,7 @@ def settle_each_file(spark: SparkSession, data_dir: str, target: str | None = No
     out = compress(transfers)
     key = F.from_json("product_id", "array<string>")
     (out.select(key.getItem(0).alias("source_file"), key.getItem(1).alias("product_id"),
-                "acc_from", "acc_to", F.col("quantity").cast(LEG_SUM).alias("quantity"))
+                "acc_from", "acc_to", to_decimal("quantity", LEG_SUM).alias("quantity"))
      .write.mode("overwrite").parquet(f"{target}/transfers"))
     return spark.read.parquet(f"{target}/transfers")
 

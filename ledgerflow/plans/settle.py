@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import LEG_SUM
+from ledgerflow.functions.amounts import as_decimals, as_doubles, to_decimal
 from ledgerflow.operators import pairing, positions
 from ledgerflow.operators.materialize import materialize
-from ledgerflow.plans.edge_jobs import as_doubles, load_transfers, reduction_stats_of
+from ledgerflow.plans.edge_jobs import load_transfers, reduction_stats_of
 from ledgerflow.plans.netting import compress
 from ledgerflow.session import output_dir
 from ledgerflow.sources import leg_xml, map_docs
@@ -26,6 +27,7 @@ from ledgerflow.sources.xml_sink import read_instructions, write_instructions
 log = logging.getLogger(__name__)
 
 FIXED_BATCH_ID = "5f0c2a9e-0000-4000-8000-000000000001"
+MAGNITUDES = ["magnitude_before", "magnitude_after"]
 
 
 def load_leg_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +127,13 @@ def settle(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, out_path:
              stats["transfers_out"], stats["percent_removed"], stats["products"])
     summary = None
     if check:
-        summary = _report(positions.conservation_summary(pairs, netted), f"{out_path}_conservation")
+        summary = _report(as_decimals(positions.conservation_summary(pairs, netted), LEG_SUM, *MAGNITUDES), f"{out_path}_conservation")
         summary["written"] = bool(summary["passed"])
         if not summary["passed"]:
             if enforce:
                 positions.assert_conserved(summary)
             return Settlement(netted.filter(F.lit(False)), stats, summary)
-    stamped = netted.select("product_id", "acc_from", "acc_to", F.col("quantity").cast(LEG_SUM).alias("quantity"),
+    stamped = netted.select("product_id", "acc_from", "acc_to", to_decimal("quantity", LEG_SUM).alias("quantity"),
                             F.lit(batch).alias("batch_id"))
     write_instructions(stamped, out_path)
     written = read_instructions(spark, out_path, "decimal(38,12)")
@@ -166,10 +168,9 @@ def settle_end_to_end_checked(spark: SparkSession, data_dir: str, out_path: str
     row = [(s["transfers_in"], s["transfers_out"], s["percent_removed"], s["products"], s["mismatched_accounts"],
             s["magnitude_before"], s["magnitude_after"], s["passed"], s["written"])]
     schema = ("transfers_in bigint, transfers_out bigint, percent_removed double, products bigint, "
-              "mismatched_accounts bigint, magnitude_before decimal(38,18), magnitude_after decimal(38,18), "
+              "mismatched_accounts bigint, magnitude_before decimal(38,12), magnitude_after decimal(38,12), "
               "passed boolean, written boolean")
-    df = spark.createDataFrame(row, schema)
-    return df.select(*[F.col(c).cast(LEG_SUM).alias(c) if c.startswith("magnitude") else F.col(c) for c in df.columns])
+    return spark.createDataFrame(row, schema)
 
 
 def settle_parquet_transfers(spark: SparkSession, data_dir: str, out_path: str | None = None,
@@ -183,7 +184,7 @@ def settle_parquet_transfers(spark: SparkSession, data_dir: str, out_path: str |
     before = load_transfers(spark, data_dir)
     netted = materialize(compress(before), "settled")
     _report(reduction_stats_of(before, netted), f"{out_path}_reduction")
-    _report(positions.conservation_summary(before, netted), f"{out_path}_conservation")
+    _report(as_doubles(positions.conservation_summary(before, netted), *MAGNITUDES), f"{out_path}_conservation")
     stamped = as_doubles(netted, "quantity").withColumn("batch_id", F.lit(batch_id or str(uuid.uuid4())))
     write_instructions(stamped, out_path)
     return read_instructions(spark, out_path, "double")

@@ -2,8 +2,6 @@
 
 from pyspark.sql import types as T
 
-from ledgerflow.config import EXACT
-
 S = T.StringType()
 
 # One row per Transfer record extracted from a leg file, text as delivered.
@@ -45,14 +43,6 @@ TRANSFER_EDGES = T.StructType([
 # The four columns every netting operator reads and writes.
 TRANSFER_COLUMNS = ["product_id", "acc_from", "acc_to", "quantity"]
 
-# Netted edges in exact arithmetic, the input and output of cycle cancellation.
-EXACT_EDGES = T.StructType([
-    T.StructField("product_id", S),
-    T.StructField("acc_from", S),
-    T.StructField("acc_to", S),
-    T.StructField("quantity", EXACT),
-])
-
 # A typed leg, as landed from the leg table.
 LANDED_LEG_COLUMNS = ["source_file", "leg_order", "received_at", "transfer_id", "product_id",
                       "portfolio", "side", "quantity"]
@@ -60,4 +50,4 @@ LANDED_LEG_COLUMNS = ["source_file", "leg_order", "received_at", "transfer_id",
 LEG_FIELDS = ["transfer_id", "product_id", "portfolio", "side", "quantity"]
 
 __all__ = ["TRANSFER_LEGS", "LEG_FILES", "ACCOUNT_MAP_DOCS", "TRANSFER_EDGES", "TRANSFER_COLUMNS",
-           "EXACT_EDGES", "LANDED_LEG_COLUMNS", "LEG_FIELDS"]
+           "LANDED_LEG_COLUMNS", "LEG_FIELDS"]

@@ -1,6 +1,6 @@
 """Small builders for test inputs."""
 
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 
 EDGE_SCHEMA = "product_id string, acc_from string, acc_to string, quantity double"
@@ -12,11 +12,17 @@ def edges(spark, rows, product="P"):
     return spark.createDataFrame([(p, a, b, None if q is None else float(q)) for p, a, b, q in full], EDGE_SCHEMA)
 
 
+def plain(quantity):
+    """An exact amount, as collected, as one Decimal."""
+    with localcontext(prec=80):
+        return quantity["whole"] + quantity["part"]
+
+
 def as_set(df, digits=12):
     """Rows of a transfer result as a sorted list of (product, from, to, rounded quantity)."""
     out = []
     for r in df.collect():
-        q = r["quantity"]
+        q = plain(r["quantity"])
         out.append((r["product_id"], r["acc_from"], r["acc_to"], None if q is None else round(float(q), digits)))
     return sorted(out, key=lambda x: tuple("" if v is None else str(v) for v in x))
 
@@ -25,4 +31,4 @@ def dec(x):
     return Decimal(str(x))
 
 
-__all__ = ["edges", "as_set", "dec", "EDGE_SCHEMA"]
+__all__ = ["edges", "as_set", "dec", "plain", "EDGE_SCHEMA"]

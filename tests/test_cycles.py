@@ -9,7 +9,7 @@ import pytest
 
 from ledgerflow.operators import cycles, flows, positions
 from ledgerflow.plans.netting import compress, compress_with_log
-from tests.helpers import as_set, edges
+from tests.helpers import as_set, edges, plain
 
 
 def random_transfers(seed, products=3, accounts=6, n=60, negative=False):
@@ -78,7 +78,7 @@ def test_rounds_match_grouped(spark, max_len):
     assert as_set(round_edges) == as_set(grouped_edges)
 
     def log_rows(log):
-        return sorted((r["product_id"], tuple(r["path"]), r["visit"], float(r["drained"])) for r in log.collect())
+        return sorted((r["product_id"], tuple(r["path"]), r["visit"], float(plain(r["drained"]))) for r in log.collect())
 
     assert log_rows(round_log) == log_rows(grouped_log)
 
@@ -108,7 +108,7 @@ def test_listing_matches_python_enumeration(spark):
     want = Counter()
     per_product = defaultdict(list)
     for r in netted.collect():
-        per_product[r["product_id"]].append((r["acc_from"], r["acc_to"], r["quantity"]))
+        per_product[r["product_id"]].append((r["acc_from"], r["acc_to"], plain(r["quantity"])))
     for p, es in per_product.items():
         _, log = cycles.drain_cycles(es, 4)
         want.update((p, tuple(path)) for path, _, _ in log)
@@ -149,7 +149,7 @@ def test_order_and_partitioning_do_not_matter(spark):
 def test_drain_log_lists_every_cycle_once_in_visit_order(spark):
     rows = [("A", "B", 10), ("B", "C", 10), ("C", "A", 10), ("B", "D", 10), ("D", "A", 10)]
     _, log = compress_with_log(edges(spark, rows))
-    got = sorted((tuple(r["path"]), r["visit"], float(r["drained"])) for r in log.collect())
+    got = sorted((tuple(r["path"]), r["visit"], float(plain(r["drained"]))) for r in log.collect())
     assert got == [(("A", "B", "C"), 1, 10.0), (("A", "B", "D"), 2, 0.0)]
 
 

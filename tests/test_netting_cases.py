@@ -1,10 +1,14 @@
 """Hand-worked netting cases: parallel, opposite, cancelling, cycles, dust and negatives."""
 
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerflow.operators import flows
+from ledgerflow.functions.amounts import as_doubles, exact_quantity
+from ledgerflow.operators import flows, positions
 from ledgerflow.plans.netting import compress
-from tests.helpers import as_set, edges
+from tests.helpers import as_set, edges, plain
 
 
 def run(spark, rows, **kw):
@@ -61,9 +65,31 @@ def test_products_are_isolated(spark):
     assert as_set(compress(df)) == [("P", "K", "M", 23.0), ("Q", "M", "K", 14.0)]
 
 
+def test_huge_quantities_are_summed_beside_small_ones(spark):
+    df = edges(spark, [("K", "M", 1e20), ("K", "M", 5), ("M", "T", 6e19), ("M", "T", 6e19), ("T", "K", 1e20), ("T", "K", 1.0000000000000002e-10)])
+    assert [plain(r["quantity"]) for r in flows.merge_parallel(df).orderBy("acc_from").collect()] == [
+        Decimal("100000000000000000005"), Decimal("120000000000000000000"), Decimal("100000000000000000000.00000000010000000000000002")]
+    assert [float(plain(r["net_balance"])) for r in positions.net_positions(df).orderBy("account").collect()] == [-4.9999999999, -2e19, 2e19]
+    for strategy in ("grouped", "rounds"):
+        assert as_set(compress(df, strategy=strategy)) == [("P", "K", "M", 4.9999999999), ("P", "M", "T", 2e19)]
+    assert positions.conservation_summary(df, compress(df)).first()["passed"]
+
+
+def test_a_route_just_above_the_threshold_is_kept(spark):
+    df = edges(spark, [("K", "M", 1.0000000000000002e-10), ("M", "T", 1e-10)])
+    assert as_doubles(compress(df), "quantity").collect() == [("P", "K", "M", 1.0000000000000002e-10)]
+
+
+def test_amounts_round_once_to_the_nearest_double(spark):
+    values = [0.1, -0.1, -2.75, 12345678.9, 9007199254740993.0, 1.7e31, -3e-26, 99999999999.99998, 100000000000.00002, 0.0]
+    df = edges(spark, [("A", f"{i}", v) for i, v in enumerate(values)])
+    out = as_doubles(df.select("acc_to", exact_quantity(df).alias("q")), "q").orderBy(F.col("acc_to").cast("int"))
+    assert [r["q"] for r in out.collect()] == values
+
+
 def test_quantity_beyond_the_exact_range_fails_instead_of_vanishing(spark):
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
-        flows.merge_parallel(edges(spark, [("K", "M", 1e20), ("K", "M", 5)])).collect()
+        flows.merge_parallel(edges(spark, [("K", "M", 1e33), ("K", "M", 5)])).collect()
 
 
 def test_null_product_is_a_product_of_its_own(spark):
@@ -79,4 +105,4 @@ def test_text_is_compared_exactly(spark):
 def test_merge_drops_negative_totals_instead_of_reversing(spark):
     df = edges(spark, [("A", "B", -5), ("A", "B", 2), ("B", "A", 1)])
     assert as_set(flows.merge_parallel(df)) == [("P", "B", "A", 1.0)]
-    assert [(r["reason"], r["total"]) for r in flows.dropped_routes(df).collect()] == [("negative", -3.0)]
+    assert [(r["reason"], plain(r["total"])) for r in flows.dropped_routes(df).collect()] == [("negative", -3.0)]
