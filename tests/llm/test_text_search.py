@@ -80,11 +80,22 @@ def test_decontamination_equals_plain_search(spark, max_windows):
 def test_repeated_passages_keep_the_first(spark):
     passage = " ".join(f"word{i}" for i in range(60)) + "."
     rows = [(5, f"Mine is new.\nBefore this. {passage} And after."), (2, f"Start here.\n{passage}\nEnd of it."), (9, "Start here."), (3, None), (8, "")]
-    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert [(r.doc_id, r.n_words, r.kept_id) for r in got] == [(5, 60, 2)]
+    got = sorted(repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert [(r.doc_id, r.n_words, r.kept_id) for r in got] == [(5, 60, 2), (9, 2, 2)]
     assert without_passages(rows[0][1], [(got[0].start, got[0].end)]) == "Mine is new.\nBefore this.  And after."
 
 
+def test_repeated_lines_go_at_any_length(spark):
+    long = " ".join(f"word{i}" for i in range(25)) + "."
+    rows = [(1, f"Read more\nShort one. Another here.\n{long}"), (2, "New text.\n  read MORE!\nOwn end."), (3, "Short one. But this is new."),
+            (4, "Short one. Another here.\nAnother here. And something else.\nRead more\nRead more"), (5, f"Read more\nShort one. {long} Not seen.")]
+    texts = dict(rows)
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, texts[r.doc_id][r.start:r.end], r.n_words, r.kept_id) for r in got) == [
+        (2, "read MORE!", 2, 1), (4, "Read more\nRead more", 4, 1), (4, "Short one. Another here.", 4, 1),
+        (5, f"Read more\nShort one. {long}", 29, 1)]
+
+
 @pytest.mark.parametrize("list_rows, block_rows", [(2000, 4000), (20, 15)])
 def test_near_vectors_equal_all_pairs(spark, list_rows, block_rows):
     rng = np.random.default_rng(3)
