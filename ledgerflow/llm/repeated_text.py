@@ -21,8 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from ledgerflow.llm.words import words_of
 from ledgerflow.operators.materialize import materialize
 
-#: A run of full stops and the like, which ends a sentence where white space or the line's end follows.
-SIGNS = re.compile(r"[.!?…。！？]++(\s|$)?")
+#: A run of signs that white space or the line's end may follow; it ends a sentence if it holds one of ENDS.
+SIGNS = re.compile(r"[!-/:-@\[-`{-~…。！？]++(\s|$)?")
 ENDS = frozenset(".!?…。！？")
 UNITS = "doc {id}, row long, place int, last int, whole boolean, start long, end long, words int, digest long, digest2 long"
 

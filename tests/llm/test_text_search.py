@@ -96,6 +96,14 @@ def test_repeated_lines_go_at_any_length(spark):
         (5, f"Read more\nShort one. {long}", 29, 1)]
 
 
+def test_signs_around_words_hide_no_repeated_sentence(spark):
+    long = [" ".join(f"{c}{i}" for i in range(12)) + "." for c in "abc"]
+    noisy = " ".join(long[:2]).replace(" ", "*** ") + "%%%"  # corrupted on purpose for the test
+    rows = [(1, " ".join(long)), (2, f"{noisy} New words.")]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.start, r.end, r.n_words, r.kept_id) for r in got] == [(2, 0, len(noisy), 24, 1)]
+
+
 @pytest.mark.parametrize("list_rows, block_rows", [(2000, 4000), (20, 15)])
 def test_near_vectors_equal_all_pairs(spark, list_rows, block_rows):
     rng = np.random.default_rng(3)
