@@ -4,9 +4,10 @@ Texts with equal sets of five-word runs form one class and are joined once. For
 chosen-path search proposes groups: a run of it files each class under a few sampled tokens
 of its set, splits buckets that stay large on two further tokens each, and compares small
 buckets by brute force. A sampled token is the set's minimum under a random order, so two
-sets share it with a probability equal to their similarity; runs repeat until a pair at the
-threshold is found with the target probability. Within each proposed group all pairs are
-then compared exactly, in blocks of bounded size.
+sets share it with a probability equal to their similarity. Every run has tokens of its own, and
+there are as many runs as find a pair at the threshold with the target probability even where
+buckets are split to the end. Within each proposed group all pairs are then compared exactly, in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -24,24 +25,36 @@ from ledgerflow.llm.components import LocalGroups, connected_components
 from ledgerflow.llm.words import WordHashes, shingle_hashes, words_of
 from ledgerflow.operators.materialize import materialize
 
-#: Sampled tokens kept for each set.
-TOKENS = 64
 SKETCH = "id {id}, row long, key1 long, key2 long, size int, tokens array<int>, shingles binary"
 
 
-def sampled_tokens(shingles: np.ndarray, seed: int = 3) -> np.ndarray:
-    """The smallest value of a set of 32-bit hashes under TOKENS random orders."""
+def search_runs(similarity: float, recall: float, start_tokens: int, splits: int) -> int:
+    """How many independent runs propose a pair at the threshold with this probability.
+
+    A run keeps the pair together if its sets share all start tokens and, at each split, at
+    least one of two tokens.
+    """
+    once = similarity ** start_tokens * (1 - (1 - similarity) ** 2) ** splits
+    return math.ceil(math.log(1 - recall) / math.log(1 - once))
+
+
+def sampled_tokens(shingles: np.ndarray, count: int, seed: int = 3) -> np.ndarray:
+    """The smallest value of a set of 32-bit hashes under `count` random orders."""
     rng = np.random.default_rng(seed)
-    factor, shift = rng.integers(0, 1 << 32, (2, TOKENS), np.uint32)
-    least = np.full(TOKENS, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(shingles), 4096):
-        mixed = shingles[start:start + 4096, None] * (factor | np.uint32(1)) + shift
-        mixed = (mixed ^ mixed >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
-        least = np.minimum(least, (mixed ^ mixed >> np.uint32(13)).min(0))
+    factor, shift = rng.integers(0, 1 << 32, (2, count), np.uint32)
+    factor |= np.uint32(1)
+    least = np.full(count, 0xFFFFFFFF, np.uint32)
+    for start in range(0, len(shingles), 512):  # so few that the products stay in the processor's cache
+        mixed = shingles[start:start + 512, None] * factor
+        mixed += shift
+        mixed ^= mixed >> np.uint32(15)
+        mixed *= np.uint32(0x2C1B3C6D)
+        mixed ^= mixed >> np.uint32(13)
+        np.minimum(least, mixed.min(0), out=least)
     return least.view(np.int32)
 
 
-def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int, tokens: int) -> DataFrame:
     """Every document with a digest of its set, sampled tokens and the set itself."""
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
 
@@ -55,8 +68,8 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
                     shingles = np.unique((shingle_hashes(words_of(text.as_py()), hashes, words) >> np.uint64(32)).astype("<u4"))
                     packed = shingles.tobytes()
                     digest = np.frombuffer(xxhash.xxh3_128_digest(packed), "<i8").tolist() if packed else (None, None)
-                    tokens = sampled_tokens(shingles) if packed else None
-                    for column, value in zip(columns, (*digest, len(shingles), tokens, packed or None)):
+                    sampled = sampled_tokens(shingles, tokens) if packed else None
+                    for column, value in zip(columns, (*digest, len(shingles), sampled, packed or None)):
                         column.append(value)
                 types = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *map(pa.array, columns, types)],
@@ -116,10 +129,9 @@ def bucket_links(nodes: np.ndarray, tokens: np.ndarray, share: float) -> list[tu
     return found
 
 
-def _proposed_links(sets: DataFrame, similarity: float, recall: float, start_tokens: int, splits: int, bucket_rows: int) -> DataFrame:
-    """Candidate links (u, v) between sets (node, tokens)."""
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** start_tokens))
-    orders = np.random.default_rng(9).permuted(np.tile(np.arange(TOKENS), (runs, 1)), axis=1)
+def _proposed_links(sets: DataFrame, similarity: float, runs: int, start_tokens: int, splits: int, bucket_rows: int) -> DataFrame:
+    """Candidate links (u, v) between sets (node, tokens); each run uses the next tokens."""
+    orders = np.arange(runs * (start_tokens + 2 * splits)).reshape(runs, -1)
     token = lambda i: F.col("tokens")[int(i)]
     starts = F.array(*(F.xxhash64(F.lit(r), *map(token, order[:start_tokens])) for r, order in enumerate(orders)))
     filed = sets.select("node", F.posexplode(starts).alias("run", "path"))
@@ -130,9 +142,9 @@ def _proposed_links(sets: DataFrame, similarity: float, recall: float, start_tok
         shared = materialize(shared, "shared-paths")
         small = shared.where(F.col("n") <= bucket_rows).select("path", "node").join(sets, "node")
         # four standard errors below the threshold at this number of tokens is never a near pair missed by chance
-        share = similarity - 4 * math.sqrt(similarity * (1 - similarity) / TOKENS)
+        share = similarity - 4 * math.sqrt(similarity * (1 - similarity) / orders.size)
         near = _by_group(small.select("path", "node", "tokens"), ["path"], "u long, v long", lambda g: bucket_links(
-            g.column(1).to_numpy(), g.column(2).combine_chunks().flatten().to_numpy().reshape(g.num_rows, TOKENS), share) if g.num_rows > 1 else [])
+            g.column(1).to_numpy(), g.column(2).combine_chunks().flatten().to_numpy().reshape(g.num_rows, orders.size), share) if g.num_rows > 1 else [])
         links = near if links is None else links.union(near)
         large = shared.where(F.col("n") > bucket_rows)
         if large.isEmpty():
@@ -195,20 +207,21 @@ def near_duplicate_documents(docs: DataFrame, id_col: str = "doc_id", text_col:
     Two documents are linked when the Jaccard similarity of their sets of `words`-word runs is
     at least `similarity`; a shorter text is one run. n_links counts the other documents linked
     directly, copies included; class_id is the smallest document id that links lead to, and
-    kept marks one document for each class. `recall` is the chance that a search proposes a
-    pair right at the threshold; closer pairs are surer, and proposed groups are compared in
+    kept marks one document for each class. `recall` is the least chance that a search proposes
+    a pair right at the threshold, large buckets included; closer pairs are surer, and proposed groups are compared in
     full.
 
     Documents without words (null, empty or punctuation only) link with nothing and are kept.
     Rows that repeat an id are documents of their own, of which at most one is kept; null ids
     come last in a class. Other input columns are dropped.
     """
-    rows = materialize(_sketches(docs, id_col, text_col, words), "text-sketches")
+    runs = search_runs(similarity, recall, start_tokens, splits)
+    rows = materialize(_sketches(docs, id_col, text_col, words, runs * (start_tokens + 2 * splits)), "text-sketches")
     first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row")).alias("first")
     classes = materialize(rows.where("key1 is not null").groupBy("key1", "key2").agg(F.min("row").alias("node"), F.count("*").alias("copies"), first),
                           "text-classes")
     sets = materialize(rows.select(F.col("row").alias("node"), "tokens").join(classes.select("node"), "node"), "sampled-tokens")
-    proposed = connected_components(_proposed_links(sets, similarity, recall, start_tokens, splits, bucket_rows))
+    proposed = connected_components(_proposed_links(sets, similarity, runs, start_tokens, splits, bucket_rows))
     found = materialize(_compared(rows, classes, proposed, similarity, block_rows, block_shingles), "text-links")
     groups = connected_components(found.where("u is not null").select("u", "v"))
     links = found.where("node is not null").groupBy("node").agg(F.sum("links").alias("links"))

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.decontamination import contaminated_words
-from ledgerflow.llm.near_documents import near_duplicate_documents, without_near_duplicates
+from ledgerflow.llm.near_documents import near_duplicate_documents, sampled_tokens, search_runs, without_near_duplicates
 from ledgerflow.llm.near_vectors import near_duplicate_vectors
 from ledgerflow.llm.repeated_text import repeated_passages, without_passages
 from ledgerflow.llm.words import WordHashes, shingle_hashes, words_of
@@ -49,6 +49,17 @@ def test_near_duplicates_equal_all_pairs(spark, bucket_rows, block_rows):
     assert {(r.doc_id, r.class_id, r.n_links, r.kept) for r in got} == {(i, root[i], counts[i], root[i] == i) for i, _ in rows}
 
 
+def test_enough_runs_find_pairs_at_the_threshold_after_all_splits():
+    runs, rng = search_runs(0.8, 0.999, 3, 3), np.random.default_rng(6)
+    missed = 0
+    for _ in range(20):
+        shared = (rng.random((10_000, runs, 9)) < 0.8)
+        missed += (~(shared[..., :3].all(2) & shared[..., 3:].reshape(-1, runs, 3, 2).any(3).all(2)).any(1)).sum()
+    assert missed <= 200
+    # no two runs draw the same token
+    assert len(set(sampled_tokens(rng.integers(0, 1 << 32, 5000, np.uint32), runs * 9).tolist())) == runs * 9
+
+
 def test_one_row_of_each_class_stays(spark):
     text = " ".join(map(str, range(40)))
     rows = [(1, text, "a"), (1, text, "a"), (2, text, "b"), (None, text, "c"), (3, None, "d"), (4, "other words", "e"), (4, "not these", "f")]
