@@ -77,7 +77,7 @@ def _held_out() -> Column:
 def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.TextConvolution:
     """A classifier trained on the labels that are not held out."""
     labels = _table(docs.sparkSession, data_dir, "labels").where(~_held_out())
-    return toxicity.train_toxicity(toxicity.labelled_sample(docs, labels))
+    return toxicity.train_on_table(docs, labels)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -184,30 +184,31 @@ class TextConvolution:
         """Calibrated scores from 0 to 1; 0.7 is the overall decision line."""
         return 1 / (1 + np.exp(-np.clip(self.scale * self.raw_scores(texts) + self.shift, -50, 50)))
 
-    def calibrate(self, texts: list[str], labels: np.ndarray, langs: list[str | None], line: float = 0.7, least: int = 30) -> None:
-        """Place the best overall cut of held-back rows at `line`, then a cut for each language.
+    def calibrate(self, counts: list[tuple[str | None, int, float, int]], line: float = 0.7, least: int = 30) -> None:
+        """Place the best overall cut of held-back texts at `line`, then a cut for each language.
 
-        A language with fewer than `least` rows of either label keeps the overall cut.
+        counts holds (language, label, raw score, number of texts) rows. A language with fewer
+        than `least` texts of either label keeps the overall cut.
         """
-        raw = np.concatenate([self.raw_scores(texts[i:i + 500]) for i in range(0, len(texts), 500)])
-        self.shift = float(np.log(line / (1 - line)) - self.scale * best_cut(raw, labels))
-        scores = 1 / (1 + np.exp(-np.clip(self.scale * raw + self.shift, -50, 50)))
-        known = np.array([lang or "" for lang in langs])
-        for lang in sorted(set(known) - {""}):
-            own = known == lang
-            if min((labels[own] == 1).sum(), (labels[own] == 0).sum()) >= least:
-                self.thresholds[str(lang)] = best_cut(scores[own], labels[own])
+        langs, labels, raw, n = (np.array(c) for c in zip(*((lang or "", *rest) for lang, *rest in counts)))
+        self.shift = float(np.log(line / (1 - line)) - self.scale * best_cut(raw, labels, n))
+        self.thresholds = {}
+        for lang in sorted(set(langs) - {""}):
+            own = langs == lang
+            if min(n[own & (labels == 1)].sum(), n[own & (labels == 0)].sum()) >= least:
+                cut = self.scale * best_cut(raw[own], labels[own], n[own]) + self.shift
+                self.thresholds[str(lang)] = float(1 / (1 + np.exp(-np.clip(cut, -50, 50))))
 
     def stored(self) -> bytes:
         self.known, self.responses = {}, self.responses[:0]
         return pickle.dumps(self)
 
 
-def best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
+def best_cut(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> float:
     """The cut between two scores with the best F1 for label 1; the middle of the widest such gap."""
     order = np.argsort(-scores, kind="stable")
-    s, hits = scores[order], np.cumsum(labels[order] == 1)
-    f1 = 2 * hits / (np.arange(1, len(s) + 1) + max(1, (labels == 1).sum()))
+    s, hits = scores[order], np.cumsum((counts * (labels == 1))[order])
+    f1 = 2 * hits / (np.cumsum(counts[order]) + max(1, hits[-1]))
     after = np.append(s[1:], s[-1] - 1e-6)
     f1 = np.where(s > after, f1, -1)
     ties = np.flatnonzero(f1 == f1.max())
@@ -221,28 +222,60 @@ def train_toxicity(rows: list[tuple[str | None, int, str | None]]) -> TextConvol
     The language serves to choose thresholds only. Without rows of both labels the model
     keeps its first weights and is of no use.
     """
-    texts, labels = [t or "" for t, _, _ in rows], np.array([y for _, y, _ in rows])
-    model = TextConvolution()
-    back = np.arange(len(rows)) % 4 == 3
-    if len(set(labels[~back])) == 2:
-        model.fit([t for t, b in zip(texts, back) if not b], labels[~back])
-    if len(set(labels[back])) == 2:
-        model.calibrate([t for t, b in zip(texts, back) if b], labels[back], [r[2] for r, b in zip(rows, back) if b])
+    back = rows[3::4]
+    model = fitted([r for i, r in enumerate(rows) if i % 4 != 3])
+    if len({label for _, label, _ in back}) == 2:
+        raw = [score for i in range(0, len(back), 500) for score in model.raw_scores([t for t, _, _ in back[i:i + 500]])]
+        model.calibrate([(lang, label, score, 1) for (_, label, lang), score in zip(back, raw)])
     return model
 
 
+def fitted(rows: list[tuple[str | None, int, str | None]]) -> TextConvolution:
+    """A model without thresholds from (text, 1 if toxic, language) rows."""
+    model, labels = TextConvolution(), np.array([label for _, label, _ in rows])
+    if len(set(labels)) == 2:
+        model.fit([t or "" for t, _, _ in rows], labels)
+    return model
+
+
+def train_on_table(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                   label_col: str = "toxic", most_rows: int = 6000) -> TextConvolution:
+    """A model fitted to three quarters of a bounded sample and calibrated on all other labelled documents.
+
+    Every document is scored for that, so that only its id, language and score meet the labels.
+    """
+    sample = labelled_sample(docs, labels, id_col, text_col, lang_col, label_col, most_rows)
+    used = [r for i, r in enumerate(sample) if i % 4 != 3]
+    model = fitted([r[1:] for r in used])
+    ids = docs.sparkSession.createDataFrame([(i,) for i in {r[0] for r in used}], T.StructType([T.StructField("id", labels.schema[id_col].dataType)]))
+    others = trainable(labels, id_col, label_col).join(F.broadcast(ids), "id", "left_anti")
+    scored = score_toxicity(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")), model)
+    score = F.least("score", F.lit(1 - 1e-12))
+    # the middle of a step of 1/200 on the scale of raw scores
+    step = (F.floor(F.log(score / (1 - score)) * 200) + 0.5) / 200
+    counts = scored.select("id", "lang", step.alias("raw")).join(others, "id").groupBy("lang", "label", "raw").agg(F.count("*").alias("n")).collect()
+    if len({r["label"] for r in counts}) == 2:
+        model.calibrate([tuple(r) for r in sorted(counts, key=lambda r: (r["lang"] or "", r["label"], r["raw"]))])
+    return model
+
+
+def trainable(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """One (id, label) row for each id that is labelled 0 or 1."""
+    return (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+            .groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("int").alias("label")))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     label_col: str = "toxic", most_rows: int = 6000, most_chars: int = 20_000) -> list[tuple]:
-    """At most most_rows labelled texts for training, chosen by a hash of the id.
+    """(id, text, label, language) of at most most_rows labelled texts for fitting, chosen by a hash of the id.
 
     Texts over most_chars characters are not sampled, which bounds the memory needed.
     """
-    chosen = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-              .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(most_rows))
+    chosen = trainable(labels, id_col, label_col).orderBy(F.xxhash64("id"), "id").limit(most_rows)
     texts = docs.where(F.length(text_col) <= most_chars).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = texts.join(F.broadcast(chosen), "id").collect()
     mixed = sorted(rows, key=lambda r: (xxhash.xxh32_intdigest(str(r["id"])), r["text"]))
-    return [(r["text"], r["label"], r["lang"]) for r in mixed]
+    return [(r["id"], r["text"], r["label"], r["lang"]) for r in mixed]
 
 
 def score_toxicity(docs: DataFrame, model: TextConvolution, text_col: str = "text", lang_col: str | None = "lang",

@@ -89,3 +89,18 @@ def test_toxicity_learns_and_scores_whole_texts(spark):
     got = {r.doc_id: r for r in toxicity.score_toxicity(df, model).collect()}
     assert sum((got[i].score >= 0.7) == bool(y) for i, (_, y, _) in enumerate(rows[600:])) >= 290
     assert got[900].score == got[901].score < 0.7
+
+
+def test_every_language_is_calibrated_on_all_labels(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(1600):
+        toxic = int(i % 5 == 0)
+        words = rng.choices(("bala", "tomi", "renka", "sulve", "dasto", "pinlor"), k=30) + ["stinkface"] * 4 * toxic
+        rows.append((i, " ".join(words), "de" if i % 4 == 0 else "en", toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    # the sample alone holds about 4 toxic German texts to calibrate on
+    model = toxicity.train_on_table(table.drop("toxic"), table.select("doc_id", "toxic"), most_rows=400)
+    assert set(model.thresholds) == {"de", "en"}
+    scored = toxicity.score_toxicity(table.withColumnRenamed("toxic", "label"), model)
+    assert scored.where("toxic = (label = 1)").count() >= 1550
