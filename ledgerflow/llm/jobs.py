@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (decontamination, near_documents, near_vectors, packing, private_data, repeated_text, token_counts, toxicity,
-                            url_filter, warc)
+from ledgerflow.llm import (decontamination, near_documents, near_vectors, packing, piece_codec, private_data, repeated_text,
+                            token_counts, toxicity, url_filter, warc, whitening)
 from ledgerflow.sources.tables import table_path
 
 
@@ -91,3 +91,25 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose five-word runs agree to 80 % or more, and the classes that they form."""
     return near_documents.near_duplicate_documents(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding projected on the eight directions in which all of them vary most, each with a variance of one."""
+    grid = whitening.on_grid(_table(spark, data_dir, "embeddings"))
+    model = whitening.fit_whitening(grid)
+    whitened = whitening.whiten(grid, model)
+    error = whitening.identity_error(whitened, len(model.eigenvalues))
+    rows = whitened.select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return rows.select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+                       F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                       explained[F.col("place")].cast("double").alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded into pieces and decoded again, as counts and digests."""
+    encoded = piece_codec.encode_texts(_table(spark, data_dir, "documents"))
+    listed = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
+    return piece_codec.decode_pieces(encoded).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"))
