@@ -1,9 +1,10 @@
 """The tree of shared beginnings of conversations, with what storing them once would save.
 
-A node is a distinct sequence of first turns. The tree is taken apart from its deepest level:
-conversations that end at a level join the nodes left over from the level below, equal sequences
-become one node with its totals, and their last turn is taken off for the next level. So nodes are
-found and summed up in one pass, one aggregate for each level.
+A node is a distinct sequence of first turns. Last turns that only one conversation has are taken
+off at once. The rest of the tree is taken apart from its deepest level: conversations that end at
+a level join the nodes left over from the level below, equal sequences become one node with its
+totals, and their last turn is taken off for the next level. So nodes are found and summed up in
+one pass, with one aggregate for each level.
 """
 
 from __future__ import annotations
@@ -45,14 +46,38 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     return listed.select("conv_id", F.aggregate("said", F.array(F.lit(b"")), longer).alias("path"), F.col("said.words").alias("words"))
 
 
-def _level(found: DataFrame, depth: int) -> DataFrame:
-    """Nodes of one depth from the conversations that end there and the nodes below them."""
-    summed = found.groupBy("path", "words").agg(
-        F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")])
-    own = (F.col("n_convs") - 1) * F.element_at("words", -1) if depth else F.lit(0)
+COUNTS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+LEVEL = "path array<binary>, words array<long>, conv_id long, " + ", ".join(f"{c} long" for c in COUNTS)
+
+
+def _counts(*values: Column | int) -> list[Column]:
+    return [(v if isinstance(v, Column) else F.lit(v)).cast("long").alias(c) for c, v in zip(COUNTS, values)]
+
+
+def _level(found: DataFrame) -> DataFrame:
+    """Nodes of one depth from the conversations that end there and the nodes below them.
+
+    No expression names the depth, so that all levels run the same generated code.
+    """
+    summed = found.groupBy("path", "words").agg(F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in COUNTS])
+    own = (F.col("n_convs") - 1) * F.coalesce(F.try_element_at("words", F.lit(-1)), F.lit(0))
     return summed.withColumns({"n_leaves": F.greatest("n_leaves", F.lit(1)), "saved_tokens": F.col("saved_tokens") + own})
 
 
+def _deepest_shared(paths: DataFrame) -> int:
+    """The greatest depth at which two conversations still agree; 0 for a single one."""
+    beginnings = paths.select(F.posexplode("path").alias("depth", "key")).groupBy("key").agg(F.max("depth").alias("depth"), F.count("*").alias("n"))
+    return beginnings.where("n > 1").agg(F.max("depth")).first()[0] or 0
+
+
+def _own_tails(paths: DataFrame, start: int) -> DataFrame:
+    """Nodes below the depth start, where every conversation is on its own."""
+    length = F.size("words")
+    tails = paths.where(length > start).select("conv_id", "path", length.alias("length"), F.explode(F.sequence(F.lit(start + 1), length)).alias("depth"))
+    return tails.select("conv_id", "depth", *_counts(1, F.col("depth") < F.col("length"), 1, 0), F.get("path", F.col("depth")).alias("key"),
+                        F.get("path", F.col("depth") - 1).alias("above"))
+
+
 def _end_digests(paths: DataFrame) -> DataFrame:
     """key of every node where conversations end, and the SHA-256 of their ids in order, with commas.
 
@@ -101,21 +126,25 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     spark = turns.sparkSession
     paths = materialize(_paths(turns, conversations), "conversation-paths")
-    deepest = paths.agg(F.max(F.size("words"))).first()[0]
-    if deepest is None:
+    if paths.isEmpty():
         return spark.createDataFrame([], NODES)
+    start = _deepest_shared(paths)
     folder = f"{checkpoint_dir(spark).rstrip('/')}/tables/conversation-nodes-{uuid.uuid4().hex}"
+    kept = paths.select("conv_id", F.slice("path", 1, start + 1).alias("path"), F.slice("words", 1, start).alias("words"),
+                        (F.size("words") > start).cast("long").alias("longer"))
+    kept.withColumn("level", F.size("words")).hint("rebalance", "level").write.partitionBy("level").parquet(f"{folder}/ends")
     below = None
-    for depth in range(deepest, -1, -1):
-        found = paths.where(F.size("words") == depth).select(
-            "path", "words", "conv_id", F.lit(1).cast("long").alias("n_convs"), *[F.lit(0).cast("long").alias(c) for c in ("n_children", "n_leaves", "saved_tokens")])
+    for depth in range(start, -1, -1):
+        ends = spark.read.schema("conv_id long, path array<binary>, words array<long>, longer long, level int").parquet(f"{folder}/ends")
+        found = ends.where(F.col("level") == depth).select("path", "words", "conv_id", *_counts(1, F.col("longer"), F.col("longer"), 0))
         if below is not None:
-            found = found.unionByName(below.select(
-                F.slice("path", 1, depth + 1).alias("path"), F.slice("words", 1, depth).alias("words"), "conv_id", "n_convs",
-                F.lit(1).cast("long").alias("n_children"), "n_leaves", "saved_tokens"))
-        _level(found, depth).write.parquet(f"{folder}/depth={depth}")
-        below = spark.read.parquet(f"{folder}/depth={depth}")
-    nodes = spark.read.parquet(folder).withColumns({"key": F.element_at("path", -1), "above": F.try_element_at("path", F.lit(-2))})
+            shorter = [F.slice(c, F.lit(1), F.size(c) - 1).alias(c) for c in ("path", "words")]
+            found = found.unionByName(below.select(*shorter, "conv_id", *_counts(F.col("n_convs"), 1, F.col("n_leaves"), F.col("saved_tokens"))))
+        _level(found).write.parquet(f"{folder}/nodes/depth={depth}")
+        below = spark.read.schema(LEVEL).parquet(f"{folder}/nodes/depth={depth}")
+    shared = spark.read.schema(f"{LEVEL}, depth int").parquet(f"{folder}/nodes").select(
+        "conv_id", "depth", *COUNTS, F.element_at("path", -1).alias("key"), F.try_element_at("path", F.lit(-2)).alias("above"))
+    nodes = shared.unionByName(_own_tails(paths, start))
     parents = nodes.select(F.col("key").alias("above"), F.col("conv_id").alias("parent_conv_id"))
     none = F.sha2(F.lit(b""), 256)
     return nodes.join(parents, "above", "left").join(_end_digests(paths), "key", "left").select(
