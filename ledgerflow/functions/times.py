@@ -11,3 +11,8 @@ def utc_instant(c: Column) -> Column:
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, c))
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c) if isinstance(c, str) else c) / 86400).cast("int"))

@@ -109,16 +109,9 @@ def list_triangles(netted: DataFrame, ranked: DataFrame | None = None) -> DataFr
                     F.lit(3).alias("length"), F.least("q1", "q2", "q3").alias("bottleneck")))
 
 
-def list_squares(netted: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
-    """Directed 4-cycles through four distinct accounts: (product_id, path, length, bottleneck).
-
-    Every 4-cycle has one highest-ranked account t (rank = (degree, account)) and one
-    account u opposite it. Two-edge paths t - w - u are built only with w and u ranked
-    below t, so a clearing account is never the middle of a path and the work stays
-    within m^1.5. A path running t -> w -> u meets a path running u -> w' -> t on (t, u)
-    exactly when the four edges form a directed cycle, so the join emits cycles only.
-    """
-    f = ranked if ranked is not None else ranked_edges(netted)
+def _paths_at_top(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two-edge paths top -> w1 -> u and u -> w2 -> top between a top account and lower-ranked ones."""
+    f = ranked
     # edge between w and a higher-ranked top account; fwd means w -> top
     tops = f.select("product_id", F.col("u").alias("w"), F.col("v").alias("top"), F.col("deg_v").alias("d_top"),
                     (~F.col("fwd")).alias("top_to_w"), F.col("q").alias("q_top"))
@@ -131,22 +124,57 @@ def list_squares(netted: DataFrame, ranked: DataFrame | None = None) -> DataFram
     paths = (join_keys(tops, around, ["product_id", "w"])
              .filter((F.col("x") != F.col("top")) & (F.struct("d_x", "x") < F.struct("d_top", "top"))))
     outward = paths.filter(F.col("top_to_w") & F.col("w_to_x")).select(
-        "product_id", "top", F.col("x").alias("u"), F.col("w").alias("w1"),
+        "product_id", "top", "d_top", F.col("x").alias("u"), F.col("w").alias("w1"),
         F.col("q_top").alias("q1"), F.col("q_x").alias("q2"))
     inward = paths.filter(~F.col("top_to_w") & ~F.col("w_to_x")).select(
         "product_id", "top", F.col("x").alias("u"), F.col("w").alias("w2"),
         F.col("q_x").alias("q3"), F.col("q_top").alias("q4"))
-    sq = join_keys(outward, inward, ["product_id", "top", "u"])
+    return outward, inward
+
+
+def list_squares(netted: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
+    """Directed 4-cycles through four distinct accounts: (product_id, path, length, bottleneck).
+
+    Every 4-cycle has one highest-ranked account t (rank = (degree, account)) and one
+    account u opposite it. Two-edge paths t - w - u are built only with w and u ranked
+    below t, so a clearing account is never the middle of a path and the work stays
+    within m^1.5. A path running t -> w -> u meets a path running u -> w' -> t on (t, u)
+    exactly when the four edges form a directed cycle, so the join emits cycles only.
+    """
+    outward, inward = _paths_at_top(ranked if ranked is not None else ranked_edges(netted))
+    sq = join_keys(outward.drop("d_top"), inward, ["product_id", "top", "u"])
     seq = F.array("top", "w1", "u", "w2")
     return sq.select("product_id", _rotate_to_smallest(seq, 4).alias("path"), F.lit(4).alias("length"),
                      F.least("q1", "q2", "q3", "q4").alias("bottleneck"))
 
 
+def list_pentagons(netted: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
+    """Directed 5-cycles through five distinct accounts: (product_id, path, length, bottleneck).
+
+    From the highest-ranked account t a path t -> w1 -> u grows by one edge u -> x and meets a path
+    x -> w2 -> t. All other accounts rank below t, so no path runs through a clearing account.
+    Several cycles on the same five accounts are all listed.
+    """
+    ranked = ranked if ranked is not None else ranked_edges(netted)
+    outward, inward = _paths_at_top(ranked)
+    down = F.col("fwd")
+    steps = ranked.select("product_id", F.when(down, F.col("u")).otherwise(F.col("v")).alias("u"),
+                          F.when(down, F.col("v")).otherwise(F.col("u")).alias("x"),
+                          F.when(down, F.col("deg_v")).otherwise(F.col("deg_u")).alias("d_x"), F.col("q").alias("q5"))
+    longer = join_keys(outward, steps, ["product_id", "u"]).filter(
+        (F.col("x") != F.col("w1")) & (F.struct("d_x", "x") < F.struct("d_top", "top")))
+    closing = inward.withColumnRenamed("u", "x")
+    found = join_keys(longer.drop("d_top", "d_x"), closing, ["product_id", "top", "x"]).filter(
+        (F.col("w2") != F.col("w1")) & (F.col("w2") != F.col("u")))
+    return found.select("product_id", _rotate_to_smallest(F.array("top", "w1", "u", "x", "w2"), 5).alias("path"), F.lit(5).alias("length"),
+                        F.least("q1", "q2", "q3", "q4", "q5").alias("bottleneck"))
+
+
 def list_long_cycles(netted: DataFrame, length: int) -> DataFrame:
     """Directed cycles of exactly `length` edges: (product_id, path, length, bottleneck).
 
     Paths grow from their smallest account by one edge a join, so the work grows with the
-    number of paths; three and four edges have cheaper listings.
+    number of paths; three to five edges have cheaper listings.
     """
     step = netted.select("product_id", F.col("acc_from").alias("last"), F.col("acc_to").alias("next"), F.col("quantity").alias("q"))
     paths = netted.filter(F.col("acc_from") < F.col("acc_to")).select(
@@ -172,29 +200,31 @@ def find_cycles(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE) -> DataFram
     cycles = list_triangles(netted, ranked)
     if max_len >= 4:
         cycles = cycles.unionByName(list_squares(netted, ranked))
-    for length in range(5, max_len + 1):
+    if max_len >= 5:
+        cycles = cycles.unionByName(list_pentagons(netted, ranked))
+    for length in range(6, max_len + 1):
         cycles = cycles.unionByName(list_long_cycles(netted, length))
     return cycles
 
 
 # ---------------------------------------------------------------- sequential drain (one product)
 
-def _simple_cycles(succ: dict, pred: dict, length: int):
+def _simple_cycles(succ: dict, succ_sets: dict, pred: dict, length: int):
     """Simple cycles of exactly `length` edges in lexicographic order of their path.
 
-    succ and pred map an account to its sorted successors and to the set of its
-    predecessors; each path starts at its smallest account. Triangles close through a
+    succ maps an account to its sorted successors, succ_sets and pred to the sets of its
+    successors and predecessors; edges taken out of these sets meanwhile are on no further
+    cycle. Each path starts at its smallest account. Triangles close through a
     set intersection (successors of b that are predecessors of a), which never walks the
     whole neighbourhood of a clearing account.
     """
-    succ_sets = {a: set(bs) for a, bs in succ.items()}
     for start in sorted(succ):
         into_start = pred.get(start, set())
         if not into_start:
             continue
         if length == 3:
             for b in succ[start]:
-                if b > start:
+                if b > start and b in succ_sets[start]:
                     for c in sorted(x for x in succ_sets.get(b, set()) & into_start if x > start):
                         yield [start, b, c]
             continue
@@ -206,20 +236,23 @@ def _simple_cycles(succ: dict, pred: dict, length: int):
                     yield path + [nxt]
                 return
             for nxt in succ.get(last, ()):
-                if nxt > start and nxt not in path:
+                if nxt > start and nxt in succ_sets[last] and nxt not in path:
                     yield from extend(path + [nxt])
 
         yield from extend([start])
 
 
-def drain_cycles(edges, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS, with_log: bool = True):
+def drain_cycles(edges, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS, with_log: bool = True,
+                 drained_only: bool = False):
     """Cancel the cycles of one product's netted edges in visit order.
 
     edges is an iterable of (acc_from, acc_to, Decimal quantity) with one edge per pair.
     Returns the residual quantity of every edge and the visited cycles as
-    (path, visit, drained), drained being 0 when the bottleneck was at most eps; without
-    with_log that list stays empty, since there can be far more cycles than edges.
+    (path, visit, drained), drained being 0 when the bottleneck was at most eps. There can be
+    far more cycles than edges, so the list stays empty without with_log and has only drained
+    cycles with drained_only. Used-up edges are then taken out of the search.
     """
+    every_visit = with_log and not drained_only
     with decimal.localcontext() as ctx:
         ctx.prec = 80
         flow = {}
@@ -234,7 +267,7 @@ def drain_cycles(edges, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS, wi
         log = []
         visit = 0
         for length in range(3, max_len + 1):
-            for path in _simple_cycles(succ, pred, length):
+            for path in _simple_cycles(succ, succ_sets, pred, length):
                 visit += 1
                 hops = [(path[i], path[(i + 1) % length]) for i in range(length)]
                 bottleneck = min(flow[h] for h in hops)
@@ -242,18 +275,21 @@ def drain_cycles(edges, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS, wi
                 if drained:
                     for h in hops:
                         flow[h] -= drained
-                if with_log:
+                        if flow[h] <= eps and not every_visit:
+                            succ_sets[h[0]].discard(h[1])
+                            pred[h[1]].discard(h[0])
+                if every_visit or (with_log and drained):
                     log.append((path, visit, drained))
         return flow, log
 
 
-def _drain_group(max_len: int, eps: Decimal, with_log: bool):
+def _drain_group(max_len: int, eps: Decimal, with_log: bool, drained_only: bool = False):
     def run(table: pa.Table) -> pa.Table:
         cols = table.to_pydict()
         product = cols["product_id"][0] if cols["product_id"] else None
         with decimal.localcontext(prec=80):
             quantities = [w + p for w, p in zip(cols["whole"], cols["part"])]
-        flow, log = drain_cycles(zip(cols["acc_from"], cols["acc_to"], quantities), max_len, eps, with_log)
+        flow, log = drain_cycles(zip(cols["acc_from"], cols["acc_to"], quantities), max_len, eps, with_log, drained_only)
         rows = {f.name: [] for f in DRAIN_SCHEMA.fields}
 
         def add(value, **values):
@@ -282,9 +318,9 @@ def _drain_group(max_len: int, eps: Decimal, with_log: bool):
     return run
 
 
-def _cancel_grouped(netted: DataFrame, max_len: int, eps: Decimal, with_log: bool) -> DataFrame:
+def _cancel_grouped(netted: DataFrame, max_len: int, eps: Decimal, with_log: bool, drained_only: bool = False) -> DataFrame:
     edges = netted.select(*EDGE, exact_quantity(netted).alias("quantity")).select(*EDGE, "quantity.whole", "quantity.part")
-    return edges.groupBy("product_id").applyInArrow(_drain_group(max_len, eps, with_log), DRAIN_SCHEMA)
+    return edges.groupBy("product_id").applyInArrow(_drain_group(max_len, eps, with_log, drained_only), DRAIN_SCHEMA)
 
 
 def _drained_edges(drained: DataFrame) -> DataFrame:
@@ -293,10 +329,10 @@ def _drained_edges(drained: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- parallel rounds
 
-def _cycle_edges(cycles: DataFrame) -> DataFrame:
+def cycle_edges(cycles: DataFrame, amount_col: str = "bottleneck") -> DataFrame:
     """One row per (cycle, edge): the edge path[i] -> path[i+1], wrapping around."""
     n = F.size("path")
-    return (cycles.select(*CYCLE, "length", "bottleneck", F.posexplode("path").alias("pos", "acc_from"))
+    return (cycles.select(*CYCLE, "length", amount_col, F.posexplode("path").alias("pos", "acc_from"))
             .withColumn("acc_to", F.element_at("path", ((F.col("pos") + 1) % n + 1).cast("int")))
             .drop("pos"))
 
@@ -331,8 +367,8 @@ def _settle_round(state: DataFrame, eps: Decimal) -> DataFrame:
     return known.withColumn("drained", drained).drop("least")
 
 
-def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal):
-    """Cancel cycles in rounds; returns (residual edges, visited cycles with drained amounts).
+def cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal):
+    """Cancel cycles in rounds; returns (residual edges, visited cycles with drained amounts and round).
 
     The earliest open cycle of every product is settled in each round, so the rounds end
     without a limit; cycles that share only ample edges are settled together.
@@ -340,7 +376,7 @@ def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal):
     spark = netted.sparkSession
     edges = materialize(netted.select(*EDGE, exact_quantity(netted).alias("quantity")), "round-edges")
     folder = f"{checkpoint_dir(spark).rstrip('/')}/cycle-rounds-{uuid.uuid4().hex}"
-    start = join_keys(_cycle_edges(find_cycles(edges, max_len)), edges, EDGE).select(
+    start = join_keys(cycle_edges(find_cycles(edges, max_len)), edges, EDGE).select(
         *CYCLE, "length", "acc_from", "acc_to", "quantity", F.col("bottleneck").alias("most"),
         F.lit(None).cast(AMOUNT).alias("drained"))
     start.write.parquet(f"{folder}/round=0")
@@ -354,7 +390,7 @@ def _cancel_in_rounds(netted: DataFrame, max_len: int, eps: Decimal):
     left = minus(F.col("quantity"), F.coalesce("cut", amount_literal(0)))
     residual = (join_keys(edges, cuts, EDGE, "left").select(*EDGE, left.alias("quantity"))
                 .filter(F.col("quantity") > amount_literal(eps)))
-    log = settled.filter(F.col("acc_from") == F.element_at("path", 1)).select(*CYCLE, "length", "drained")
+    log = settled.filter(F.col("acc_from") == F.element_at("path", 1)).select(*CYCLE, "length", "drained", "round")
     return residual, log
 
 
@@ -387,25 +423,29 @@ def _split(netted: DataFrame, products: list):
 
 def cancel_cycles_with_log(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Decimal = EPS,
                            strategy: str = "auto", group_edge_limit: int = DEFAULT_GROUP_EDGE_LIMIT,
-                           group_path_limit: int = DEFAULT_GROUP_PATH_LIMIT):
+                           group_path_limit: int = DEFAULT_GROUP_PATH_LIMIT, drained_only: bool = False):
     """Residual edges (quantity > eps, exact) and the visit log of every listed cycle.
 
+    With drained_only the log has no cycle that nothing was drained from, and visit counts only
+    the cycles that were still searched.
     The log has (product_id, path, length, drained) and, for the grouped strategy, visit.
     strategy is "grouped", "rounds" or "auto" (rounds only for products above the limit).
     """
     if strategy == "rounds":
-        residual, log = _cancel_in_rounds(netted, max_len, eps)
-        return residual, with_visit_order(log)
+        residual, log = cancel_in_rounds(netted, max_len, eps)
+        return residual, with_visit_order(log.filter(F.col("drained") > amount_literal(0)) if drained_only else log)
     large = _large_products(netted, group_edge_limit, group_path_limit) if strategy == "auto" else []
     if strategy not in ("auto", "grouped"):
         raise ValueError(f"unknown strategy {strategy}")
     big, small = _split(netted, large) if large else (None, netted)
-    drained = _cancel_grouped(small, max_len, eps, with_log=True)
+    drained = _cancel_grouped(small, max_len, eps, with_log=True, drained_only=drained_only)
     edges = _drained_edges(drained)
     log = drained.filter(F.col("kind") == "cycle").select(*CYCLE, "length", "visit", F.struct("whole", "part").alias("drained"))
     if big is not None:
-        big_edges, big_log = _cancel_in_rounds(big, max_len, eps)
+        big_edges, big_log = cancel_in_rounds(big, max_len, eps)
         edges = edges.unionByName(big_edges)
+        if drained_only:
+            big_log = big_log.filter(F.col("drained") > amount_literal(0))
         log = log.unionByName(with_visit_order(big_log), allowMissingColumns=False)
     return edges, log
 
@@ -415,14 +455,14 @@ def cancel_cycles(netted: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, eps: Deci
                   group_path_limit: int = DEFAULT_GROUP_PATH_LIMIT) -> DataFrame:
     """Residual edges after cancelling cycles of at most max_len edges, quantities exact."""
     if strategy == "rounds":
-        return _cancel_in_rounds(netted, max_len, eps)[0]
+        return cancel_in_rounds(netted, max_len, eps)[0]
     large = _large_products(netted, group_edge_limit, group_path_limit) if strategy == "auto" else []
     if strategy not in ("auto", "grouped"):
         raise ValueError(f"unknown strategy {strategy}")
     big, small = _split(netted, large) if large else (None, netted)
     edges = _drained_edges(_cancel_grouped(small, max_len, eps, with_log=False))
     if big is not None:
-        edges = edges.unionByName(_cancel_in_rounds(big, max_len, eps)[0])
+        edges = edges.unionByName(cancel_in_rounds(big, max_len, eps)[0])
     return edges
 
 

@@ -26,20 +26,23 @@ def resolve_accounts(legs: DataFrame, account_map: DataFrame) -> DataFrame:
     return legs.join(m, legs["portfolio"] == m["_portfolio"], "left").drop("_portfolio")
 
 
-def pair_legs(resolved: DataFrame, order_cols=("received_at", "source_file", "leg_order")) -> DataFrame:
+def pair_legs(resolved: DataFrame, order_cols=("received_at", "source_file", "leg_order"), within=(), more=()) -> DataFrame:
     """One transfer per (transfer_id, product_id): first SELL account to first BUY account.
 
+    within names further key columns, such as a file, whose legs are only paired with each other;
+    more has further aggregates over the legs of a transfer.
+
     quantity is the first leg's, whatever its side; side_count counts distinct sides with
     null as one value (a set of side texts per key, bounded by the distinct side values,
     avoids the row expansion of a distinct count). Nothing is rejected.
     """
     order = F.struct(*[F.col(c) for c in order_cols])
     quantity = text_quantity("quantity") if dict(resolved.dtypes)["quantity"] == "string" else F.col("quantity")
-    return (resolved.groupBy("transfer_id", "product_id")
+    return (resolved.groupBy(*within, "transfer_id", "product_id")
             .agg((F.size(F.collect_set("side")) + F.max(F.col("side").isNull().cast("int"))).cast("bigint").alias("side_count"),
                  F.min_by("account", F.when(F.col("side") == SELL, order)).alias("acc_from"),
                  F.min_by("account", F.when(F.col("side") == BUY, order)).alias("acc_to"),
-                 F.min_by(quantity, order).alias("quantity")))
+                 F.min_by(quantity, order).alias("quantity"), *more))
 
 
 STATUSES = ["leg_count", "sides", "quantity_mismatch", "unmapped", "ok"]

@@ -6,14 +6,19 @@ the effective map of valid documents, and pair_legs ordered by arrival.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.config import LEG_SUM
-from ledgerflow.functions.amounts import as_decimals, to_decimal
+from ledgerflow.config import EPS, LEG_SUM
+from ledgerflow.functions.amounts import amount_literal, as_decimals, total
 from ledgerflow.operators import flows, leg_reports, pairing, positions, quality
+from ledgerflow.operators.cycles import cancel_cycles
+from ledgerflow.operators.joins import join_keys
+from ledgerflow.operators.materialize import materialize
 from ledgerflow.plans import landing
-from ledgerflow.plans.netting import compress
+from ledgerflow.plans.netting import compress, compress_within, netted_edges
 from ledgerflow.session import output_dir
 from ledgerflow.sources import map_docs
 from ledgerflow.sources.tables import read_account_map_docs, read_transfer_legs, table_path
@@ -161,6 +166,33 @@ def settle_leg_table(spark: SparkSession, data_dir: str, target: str | None = No
     return spark.read.parquet(target)
 
 
+ROUTE_AMOUNTS = {"route_total": "total", "route_netted": "netted", "route_settled": "settled"}
+
+
+def trace_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed pair with what netting did to its route.
+
+    The outcome is the first that applies: missing_end and self (never netted), dropped (the route's
+    total is no more than dust), offset (by opposite transfers), cancelled (by cycles) or settled.
+    All pairs of a route share its outcome and its amounts.
+    """
+    pairs = materialize(landed_pairs(spark, data_dir), "pairs")
+    totals = flows.route_totals(pairs)
+    netted = netted_edges(pairs)
+    stages = {"total": totals, "netted": netted, "settled": cancel_cycles(netted)}
+    tagged = [df.select(*flows.ROUTE, "quantity", F.lit(name).alias("stage")) for name, df in stages.items()]
+    routes = reduce(DataFrame.unionByName, tagged).groupBy(*flows.ROUTE).agg(
+        *[total(F.when(F.col("stage") == stage, F.col("quantity"))).alias(name) for name, stage in ROUTE_AMOUNTS.items()])
+    traced = join_keys(pairs, routes, flows.ROUTE, "left")
+    nothing = amount_literal(0)
+    outcome = (F.when(F.col("acc_from").isNull() | F.col("acc_to").isNull(), "missing_end")
+               .when(F.col("acc_from") == F.col("acc_to"), "self")
+               .when(F.col("route_total") <= amount_literal(EPS), "dropped")
+               .when(F.col("route_netted") == nothing, "offset")
+               .when(F.col("route_settled") == nothing, "cancelled").otherwise("settled"))
+    return as_decimals(traced.select("transfer_id", *flows.ROUTE, "quantity", outcome.alias("outcome"), *ROUTE_AMOUNTS), LEG_SUM, *ROUTE_AMOUNTS)
+
+
 def settle_each_file(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Net each leg file on its own; files with any invalid record produce nothing.
 
@@ -177,16 +209,8 @@ def settle_each_file(spark: SparkSession, data_dir: str, target: str | None = No
     bad_files = spark.read.parquet(f"{target}/rejected").select("source_file")
     accepted = landing.valid_legs(legs.join(bad_files, "source_file", "left_anti"))
     resolved = pairing.resolve_accounts(accepted, account_map(spark, data_dir))
-    keyed = resolved.withColumn("transfer_id", F.to_json(F.array("source_file", "transfer_id")))
-    pairs = pairing.pair_legs(keyed, order_cols=("leg_order",))
-    transfers = pairs.select(
-        F.to_json(F.array(F.get_json_object("transfer_id", "$[0]"), F.col("product_id"))).alias("product_id"),
-        "acc_from", "acc_to", "quantity")
-    out = compress(transfers)
-    key = F.from_json("product_id", "array<string>")
-    (out.select(key.getItem(0).alias("source_file"), key.getItem(1).alias("product_id"),
-                "acc_from", "acc_to", to_decimal("quantity", LEG_SUM).alias("quantity"))
-     .write.mode("overwrite").parquet(f"{target}/transfers"))
+    pairs = pairing.pair_legs(resolved, order_cols=("leg_order",), within=("source_file",))
+    as_decimals(compress_within(pairs, ["source_file"]), LEG_SUM, "quantity").write.mode("overwrite").parquet(f"{target}/transfers")
     return spark.read.parquet(f"{target}/transfers")
 
 

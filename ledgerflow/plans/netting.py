@@ -5,6 +5,8 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.config import DEFAULT_GROUP_EDGE_LIMIT, DEFAULT_MAX_CYCLE, EPS
 from ledgerflow.operators.cycles import cancel_cycles, cancel_cycles_with_log
@@ -39,3 +41,17 @@ def compress_with_log(transfers: DataFrame, max_len: int = DEFAULT_MAX_CYCLE, ep
                       strategy: str = "auto", group_edge_limit: int = DEFAULT_GROUP_EDGE_LIMIT):
     """compress, also returning the visit log of every cycle (drained amounts)."""
     return cancel_cycles_with_log(netted_edges(transfers, eps), max_len, eps, strategy, group_edge_limit)
+
+
+def compress_within(transfers: DataFrame, keys: list[str], **options) -> DataFrame:
+    """compress for every combination of keys (a file, a date) on its own, all in one plan.
+
+    Keys and product together are the product while netting, so cost and skew are those of
+    single products however many combinations there are.
+    """
+    columns = [*keys, "product_id"]
+    schema = T.StructType([transfers.schema[c] for c in columns])
+    one = transfers.withColumn("product_id", F.to_json(F.struct(*columns)))
+    out = compress(one.select("product_id", "acc_from", "acc_to", "quantity"), **options)
+    return out.select(F.from_json("product_id", schema).alias("key"), "acc_from", "acc_to", "quantity").select(
+        *[F.col(f"key.{c}").alias(c) for c in columns], "acc_from", "acc_to", "quantity")

@@ -37,6 +37,16 @@ def write_instructions(df: DataFrame, path: str) -> None:
          .write.mode("overwrite").text(path))
 
 
+def write_instruction_sets(df: DataFrame, path: str, key: str) -> None:
+    """Write one XML document for each value of key, in folders key=value below path.
+
+    The rows of one set have to fit in a task, as those of one delivered file do.
+    """
+    cols = [F.col(column).cast("string").alias(element) for element, column in INSTRUCTION_ELEMENTS]
+    (df.repartition(key).select(key, *cols).write.format("xml").partitionBy(key)
+     .option("rootTag", "Transfers").option("rowTag", "Transfer").option("nullValue", "").save(path))
+
+
 def read_instructions(spark: SparkSession, path: str, quantity_type: str = "double") -> DataFrame:
     """Read written instructions back: one row per Transfer element, quantity as a number."""
     schema = T.StructType([T.StructField(element, T.StringType()) for element, _ in INSTRUCTION_ELEMENTS])

@@ -13,7 +13,9 @@ def edges(spark, rows, product="P"):
 
 
 def plain(quantity):
-    """An exact amount, as collected, as one Decimal."""
+    """A quantity, as collected, as one Decimal: an exact amount, a decimal or a double; null stays."""
+    if not isinstance(quantity, tuple):
+        return None if quantity is None else Decimal(str(quantity))
     with localcontext(prec=80):
         return quantity["whole"] + quantity["part"]
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerflow.operators import cycles, flows, positions
+from ledgerflow.plans.cancellation import compare_depths, round_profile
 from ledgerflow.plans.netting import compress, compress_with_log
 from tests.helpers import as_set, edges, plain
 
@@ -63,7 +64,7 @@ def brute_force(rows, max_len):
 
 
 @pytest.mark.parametrize("seed", range(4))
-@pytest.mark.parametrize("max_len", [3, 4])
+@pytest.mark.parametrize("max_len", [3, 4, 5])
 def test_grouped_matches_brute_force(spark, seed, max_len):
     rows = random_transfers(seed)
     assert as_set(compress(edges(spark, rows), max_len=max_len, strategy="grouped")) == brute_force(rows, max_len)
@@ -83,6 +84,45 @@ def test_rounds_match_grouped(spark, max_len):
     assert log_rows(round_log) == log_rows(grouped_log)
 
 
+def test_five_edge_listing_has_every_cycle_on_the_same_accounts(spark):
+    rows = [(p, f"A{a}", f"A{b}", 1 + (3 * a + b) % 7) for p in "PQ" for a in range(7) for b in range(7) if (b - a) % 7 in (1, 2, 4)]
+    got = Counter((r.product_id, tuple(r.path), float(plain(r.bottleneck)))
+                  for r in cycles.list_pentagons(flows.net_bilateral(edges(spark, rows))).collect())
+    flow = {(a, b): q for p, a, b, q in rows if p == "P"}
+    want = Counter()
+    for combo in itertools.permutations([f"A{i}" for i in range(7)], 5):
+        hops = list(zip(combo, combo[1:] + combo[:1]))
+        if combo[0] == min(combo) and all(h in flow for h in hops):
+            want.update((p, combo, float(min(flow[h] for h in hops))) for p in "PQ")
+    assert got == want and max(Counter(frozenset(path) for _, path, _ in want).values()) > 2
+
+
+@pytest.mark.parametrize("strategy", ["grouped", "rounds"])
+def test_one_cancellation_gives_every_depth(spark, strategy):
+    rows = random_transfers(21, products=2, accounts=7, n=90) + [("only self", "A1", "A1", 5), (None, "A1", "A2", 3)]
+    got = {(r.product_id, r.max_length): r for r in compare_depths(edges(spark, rows), strategy=strategy).collect()}
+    assert len(got) == 4 * 3 and got["only self", 5].edges_out == 0
+    for depth in (3, 4, 5):
+        left = brute_force([("none" if p is None else p, *r) for p, *r in rows], depth)
+        _, log = compress_with_log(edges(spark, rows), max_len=depth)
+        drained = Counter(r.product_id for r in log.collect() if plain(r.drained) > 0)
+        for product in ("P0", "P1", None):
+            mine = [q for p, _, _, q in left if p == (product or "none")]
+            row = got[product, depth]
+            assert (row.edges_out, round(row.quantity_out, 6), row.drained_cycles) == (len(mine), round(sum(mine), 6), drained[product])
+
+
+def test_rounds_of_large_products_add_up(spark):
+    rows = random_transfers(8, products=3, accounts=9, n=200) + [("small", "A1", "A2", 1)]
+    profile = {r.product_id: r for r in round_profile(edges(spark, rows), limit=5).collect()}
+    _, log = compress_with_log(edges(spark, rows))
+    drained = Counter(r.product_id for r in log.collect() if plain(r.drained) > 0)
+    assert set(profile) == {"P0", "P1", "P2"}
+    for product, row in profile.items():
+        counts = row.drained_per_round
+        assert row.rounds == len(counts) and sum(counts) == row.drained_cycles == drained[product] and (not counts or counts[-1] > 0)
+
+
 @pytest.mark.parametrize("shared", [1e6, 2500.0])
 def test_many_triangles_on_one_edge_settle_in_rounds(spark, shared, monkeypatch):
     rows = [("A", "B", shared)] + [r for i in range(1000) for r in (("B", f"C{i:03d}", 5 + i % 7), (f"C{i:03d}", "A", 4 + i % 5))]

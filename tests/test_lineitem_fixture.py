@@ -10,8 +10,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.amounts import total
 from ledgerflow.operators import cycles, flows, positions
 from ledgerflow.plans.netting import compress
+from tests.helpers import plain
 
 EXPECTED = {
     "sf0.001": {"transfers": 6000, "self": 235, "routes": 3472, "netted": 3028, "netted_quantity": 121661,
@@ -52,12 +54,12 @@ def test_lineitem_fixture_figures(spark, sf):
         "self": t.filter(F.col("acc_from") == F.col("acc_to")).count(),
         "routes": flows.merge_parallel(t).count(),
         "netted": netted.count(),
-        "netted_quantity": round(float(netted.agg(F.sum("quantity")).first()[0])),
+        "netted_quantity": round(float(plain(netted.agg(total("quantity")).first()[0]))),
         "triangles": cycles.find_cycles(netted, 3).count(),
         "out": out.count(),
-        "out_quantity": round(float(out.agg(F.sum("quantity")).first()[0])),
+        "out_quantity": round(float(plain(out.agg(total("quantity")).first()[0]))),
         "positions": positions.net_positions(t).count(),
-        "magnitude": round(float(positions.magnitude_check(t, out).first()["magnitude_before"])),
+        "magnitude": round(float(plain(positions.magnitude_check(t, out).first()["magnitude_before"]))),
     }
     assert got == want
     assert positions.conservation_summary(t, out).first()["passed"]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerflow.plans import edge_jobs, leg_jobs, settle
+from ledgerflow.plans import cancellation, daily, edge_jobs, leg_jobs, remap, settle
 from ledgerflow.plans.sql import load
 from tests.oracle import assert_same_rows, data_dir
 
@@ -57,3 +57,11 @@ MAP_AND_PAIR_NAMES = ["validate_account_map", "json_account_map_scan", "account_
 def test_map_and_pairing_jobs_match_expected_sql(spark, name, sf):
     folder = data_dir(sf)
     assert_same_rows(getattr(leg_jobs, name)(spark, folder), load(name), folder)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", [leg_jobs.trace_transfers, remap.restate_positions_after_remap, daily.settle_each_day,
+                                 cancellation.product_cancellation_strategy])
+def test_settlement_follow_ups_match_expected_sql(spark, job, sf):
+    folder = data_dir(sf)
+    assert_same_rows(job(spark, folder), load(job.__name__), folder)
