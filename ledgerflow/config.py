@@ -17,8 +17,6 @@ WIDE_VALUE = T.DecimalType(38, 18)
 LEG_QUANTITY = T.DecimalType(28, 12)
 # Sums of leg quantities.
 LEG_SUM = T.DecimalType(38, 12)
-# Value comparison of two quantity texts (16 integer digits are allowed by validation).
-TEXT_VALUE = T.DecimalType(38, 22)
 
 # Upper bound (exclusive) on the absolute value of a numeric quantity text.
 QUANTITY_LIMIT = Decimal("1e16")

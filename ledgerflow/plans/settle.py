@@ -107,13 +107,24 @@ def _report(figures: DataFrame, path: str) -> dict:
     return figures.sparkSession.read.schema(figures.schema).parquet(path).first().asDict()
 
 
+CHECKED = ("transfers_in bigint, transfers_out bigint, percent_removed double, products bigint, mismatched_accounts bigint, "
+           "magnitude_before decimal(38,12), magnitude_after decimal(38,12), passed boolean, written boolean")
+
+
+def _write_summary(spark: SparkSession, figures: dict, path: str) -> None:
+    """Write the figures of a checked settlement as a table of one row, replacing an earlier one."""
+    row = tuple(figures[f.split()[0]] for f in CHECKED.split(", "))
+    spark.createDataFrame([row], CHECKED).coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def settle(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, out_path: str,
            check: bool = False, enforce: bool = True, batch_id: str | None = None) -> Settlement:
     """Land, pair, net with cycle cancellation, stamp one batch id and write XML instructions.
 
     Tables written beside out_path, named after it: _landing holds the landed legs and the
     quarantined files and records, _map_quarantine the map documents that break a rule,
-    _reduction the reduction statistics and, with check, _conservation the position check.
+    _reduction the reduction statistics and, with check, _conservation the position check and
+    _summary all figures with whether the file was written.
 
     With check, positions of the pairs and of the netted transfers are compared first and
     the file is written only when they agree; with enforce a failed check then raises.
@@ -130,12 +141,15 @@ def settle(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, out_path:
         summary = _report(as_decimals(positions.conservation_summary(pairs, netted), LEG_SUM, *MAGNITUDES), f"{out_path}_conservation")
         summary["written"] = bool(summary["passed"])
         if not summary["passed"]:
+            _write_summary(spark, {**stats, **summary}, f"{out_path}_summary")
             if enforce:
                 positions.assert_conserved(summary)
             return Settlement(netted.filter(F.lit(False)), stats, summary)
     stamped = netted.select("product_id", "acc_from", "acc_to", to_decimal("quantity", LEG_SUM).alias("quantity"),
                             F.lit(batch).alias("batch_id"))
     write_instructions(stamped, out_path)
+    if check:
+        _write_summary(spark, {**stats, **summary}, f"{out_path}_summary")
     written = read_instructions(spark, out_path, "decimal(38,12)")
     return Settlement(written, stats, summary)
 
@@ -162,15 +176,8 @@ def settle_end_to_end_checked(spark: SparkSession, data_dir: str, out_path: str
                               enforce: bool = False) -> DataFrame:
     """Settle with every check on; one summary row, the XML written only when positions are kept."""
     out_path = out_path or output_dir(spark, "instructions_end_to_end_checked")
-    result = settle(spark, load_leg_files(spark, data_dir), load_docs(spark, data_dir), out_path,
-                    check=True, enforce=enforce)
-    s = {**result.stats, **result.summary}
-    row = [(s["transfers_in"], s["transfers_out"], s["percent_removed"], s["products"], s["mismatched_accounts"],
-            s["magnitude_before"], s["magnitude_after"], s["passed"], s["written"])]
-    schema = ("transfers_in bigint, transfers_out bigint, percent_removed double, products bigint, "
-              "mismatched_accounts bigint, magnitude_before decimal(38,12), magnitude_after decimal(38,12), "
-              "passed boolean, written boolean")
-    return spark.createDataFrame(row, schema)
+    settle(spark, load_leg_files(spark, data_dir), load_docs(spark, data_dir), out_path, check=True, enforce=enforce)
+    return spark.read.schema(CHECKED).parquet(f"{out_path.rstrip('/')}_summary")
 
 
 def settle_parquet_transfers(spark: SparkSession, data_dir: str, out_path: str | None = None,

@@ -69,7 +69,8 @@ def parse_document(body: str | None) -> dict:
     if body is None:
         return {"valid_json": False, "is_object": False, "entries": None}
     try:
-        value = json.loads(body, object_pairs_hook=_Pairs, parse_constant=_reject_constant)
+        # the size of whole numbers is not limited in JSON, and their values are not needed
+        value = json.loads(body, object_pairs_hook=_Pairs, parse_constant=_reject_constant, parse_int=lambda digits: 0)
     except (ValueError, RecursionError):
         return {"valid_json": False, "is_object": False, "entries": None}
     if not isinstance(value, _Pairs):

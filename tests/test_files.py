@@ -115,3 +115,5 @@ def test_checked_settlement_refuses_to_write_when_positions_move(spark, scratch)
         settle_paths(spark, f"{scratch}/in/transfers.xml", f"{scratch}/in/accounts.json", f"{scratch}/out", check=True)
     assert not os.path.exists(f"{scratch}/out")
     assert spark.read.parquet(f"{scratch}/out_conservation").first()["mismatched_accounts"] == 2
+    summary = spark.read.parquet(f"{scratch}/out_summary").first()
+    assert (summary["mismatched_accounts"], summary["passed"], summary["written"]) == (2, False, False)

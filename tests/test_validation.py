@@ -3,14 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.quantities import is_numeric_text, text_quantity
+from ledgerflow.functions.quantities import is_numeric_text, text_quantity, text_value
 from ledgerflow.operators import quality
 from ledgerflow.sources import leg_xml, map_docs
 from ledgerflow.schemas import ACCOUNT_MAP_DOCS, LEG_FILES, TRANSFER_LEGS
 
-NUMERIC = ["1", "-1", "+1.5", "12.", ".5", "1e-10", "1E+3", "000012.50", "9999999999999999.99", "0.1234567890123456789012"]
+NUMERIC = ["1", "-1", "+1.5", "12.", ".5", "1e-10", "1E+3", "000012.50", "9999999999999999.99", "0.1234567890123456789012", "0e99",
+           "0.0e50", "9999999999999999.99999999999999999999", "1e-99999999999999999999", "0000000000000000000000000000000000000000001",
+           "0.00000000000000000000001e30"]
 NOT_NUMERIC = ["n/a", "1,250.00", "NaN", "inf", "-Infinity", " 12", "12 ", "１２", "1e16", "10000000000000000",
-               "1e", ".", "+", "1.2.3", "0x10", "1e400", "12\n"]
+               "1e", ".", "+", "1.2.3", "0x10", "1e400", "12\n", "1e99999999999999999999",
+               "-10000000000000000.00000000000000000001", "0.1e17"]
 
 
 @pytest.mark.parametrize("text", NUMERIC)
@@ -29,6 +32,29 @@ def test_quantity_rounds_half_up_to_twelve_places(spark):
     assert got == ["1.000000000001", "-1.000000000001", "0.000000000000", None]
 
 
+def test_quantities_at_the_ends_of_the_range(spark):
+    df = spark.createDataFrame([("0e99",), ("-9999999999999999.99999999999999999999",), ("1e-500",), ("1e15",)], "q string")
+    got = [r[0] for r in df.select(text_quantity("q").cast("string")).collect()]
+    assert got == ["0.000000000000", "-9999999999999999.999999999999", "0.000000000000", "1000000000000000.000000000000"]
+
+
+def test_texts_share_a_key_when_their_values_are_equal(spark):
+    same = [["1", "+1.0", "10e-1", "0.001E3", "1."], ["0", "-0.0", "0e9"], ["1e-23", "0.00000000000000000000001"], ["2e-23"], ["-1"], ["10"]]
+    rows = [(i, t) for i, texts in enumerate(same) for t in texts]
+    found = {(r[0], r[1]) for r in spark.createDataFrame(rows, "i int, q string").select("i", text_value("q")).collect()}
+    assert len(found) == len(same) == len({key for _, key in found})
+
+
+def test_long_whole_numbers_are_valid_json(spark):
+    df = docs(spark, ['{"a": ' + "9" * 5000 + "}"])
+    assert [r["rule"] for r in map_docs.validate_account_map(df).collect()] == ["value_string"]
+
+
+def test_text_of_nested_elements_is_no_part_of_a_field():
+    found = leg_xml.parse_leg_file("<T><Transfer><Side>BUY<x>foo</x></Side><Quantity>1<!-- c -->2</Quantity></Transfer></T>")
+    assert (found["records"][0]["Side"], found["records"][0]["Quantity"]) == ("BUY", "12")
+
+
 def legs(spark, rows):
     full = [("f1", i, None, *r) for i, r in enumerate(rows)]
     return spark.createDataFrame(full, TRANSFER_LEGS)
