@@ -7,6 +7,8 @@ g AS (
          count(*) FILTER (WHERE side = 'BUY') AS buys, count(*) FILTER (WHERE NOT num) AS not_numeric,
          min(CASE WHEN num THEN CAST(quantity AS DECIMAL(38,22)) END) AS lo,
          max(CASE WHEN num THEN CAST(quantity AS DECIMAL(38,22)) END) AS hi,
+         -- values that differ beyond 22 places differ as doubles
+         count(DISTINCT CASE WHEN num THEN CAST(quantity AS DOUBLE) END) AS doubles,
          count(*) FILTER (WHERE account IS NULL) AS unmapped,
          first(product_id) FILTER (WHERE side = 'SELL') AS sell_product,
          first(account) FILTER (WHERE side = 'SELL') AS sell_account,
@@ -16,7 +18,7 @@ g AS (
 )
 SELECT transfer_id,
        CASE WHEN legs <> 2 THEN 'leg_count' WHEN NOT (sells = 1 AND buys = 1) THEN 'sides'
-            WHEN not_numeric > 0 OR lo <> hi THEN 'quantity_mismatch' WHEN unmapped > 0 THEN 'unmapped' ELSE 'ok' END AS status,
+            WHEN not_numeric > 0 OR lo <> hi OR doubles > 1 THEN 'quantity_mismatch' WHEN unmapped > 0 THEN 'unmapped' ELSE 'ok' END AS status,
        CASE WHEN legs = 2 AND sells = 1 AND buys = 1 THEN sell_product END AS product_id,
        CASE WHEN legs = 2 AND sells = 1 AND buys = 1 THEN sell_account END AS acc_from,
        CASE WHEN legs = 2 AND sells = 1 AND buys = 1 THEN buy_account END AS acc_to,
