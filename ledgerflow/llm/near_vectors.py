@@ -60,7 +60,9 @@ class Quantiser:
         """
         d = self.distances(x)
         own = d.argmin(1)
-        apart = np.sqrt(np.maximum(np.square(self.centres[own][:, None] - self.centres[None]).sum(2), 1e-30))
+        squares = np.square(self.centres).sum(1)
+        # from products, which take no memory for each dimension; rounding can't make centres seem nearer than they are
+        apart = np.sqrt(np.maximum(squares[own][:, None] + squares - 2 * self.centres[own] @ self.centres.T, 1e-14))
         return own, (d - d[np.arange(len(x)), own][:, None]) / (2 * apart) <= reach + 1e-6
 
     def encode(self, residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +80,8 @@ class Quantiser:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.sqrt(np.square(vectors).sum(1))[:, None]
+    scaled = vectors / np.abs(vectors).max(1)[:, None]  # squares of very large or small components would leave the range
+    return scaled / np.sqrt(np.square(scaled).sum(1))[:, None]
 
 
 def search_list(quantiser: Quantiser, rows: pd.DataFrame, number: int, cosine: float) -> pd.DataFrame:

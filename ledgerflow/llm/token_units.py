@@ -10,6 +10,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -20,16 +21,12 @@ import tiktoken
 
 #: Pre-tokens of byte-level vocabularies: a word keeps the space before it.
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Texts that only the library itself splits: contractions, special tokens, the dotted capital
-#: I, control characters and white space beyond spaces, tabs and line ends.
-UNUSUAL = r"['\x{0130}\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f\xa0\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}]|<\|"
-#: Characters that Unicode normalisation may compose or replace.
-COMPOSABLE = (r"[\pM\x{0374}\x{037e}\x{0387}\x{1100}-\x{11ff}\x{1f00}-\x{1fff}\x{2100}-\x{214f}\x{2329}\x{232a}\x{2adc}"
-              r"\x{f900}-\x{faff}\x{fb1d}-\x{fb4f}\x{10000}-\x{10ffff}]")
+#: Texts that only the library itself splits: special tokens, the dotted capital I, control characters and white space beyond spaces, tabs and line ends.
+UNUSUAL = r"[\x{0130}\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f\xa0\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}]|<\|"
 #: What keeps a text from being just words, each perhaps with a full stop or comma after it.
 NOT_PLAIN = r"[^\pL\s.,]|[.,]\S"
-#: What stands between words: runs of other characters, and digits one by one.
-BETWEEN_WORDS = r"([^\pL\pN\s]+|\pN)"
+#: What stands between words: English contractions, runs of other characters, and digits one by one.
+BETWEEN_WORDS = r"('(?:s|t|re|ve|m|ll|d)|[^\pL\pN\s]+|\pN)"
 
 #: A place in a text where no token of a byte-level vocabulary continues.
 SAFE_CUT = regex.compile(r"[\p{L}\p{N}](?=[ \n])")
@@ -102,9 +99,16 @@ class ByteLevelCounter:
         return [sum(islice(sizes, len(ps))) for ps in parts]
 
 
+@cache
+def _composable() -> str:
+    """A pattern of the characters that normal form C may replace: marks, Hangul parts, and those it changes by themselves."""
+    changed = [c for c in range(0x30000) if not 0xD800 <= c < 0xE000 and not unicodedata.is_normalized("NFC", chr(c))]
+    return r"[\pM\x{1100}-\x{11ff}" + "".join(f"\\x{{{c:x}}}" for c in changed) + "]"
+
+
 def _composed(texts: pa.Array) -> pa.Array:
     """Texts in Unicode normal form C."""
-    maybe = pc.match_substring_regex(texts, COMPOSABLE)
+    maybe = pc.match_substring_regex(texts, _composable())
     if not pc.any(maybe).as_py():
         return texts
     return pc.replace_with_mask(texts, maybe, pa.array([unicodedata.normalize("NFC", t) for t in texts.filter(maybe).to_pylist()],

@@ -10,6 +10,7 @@ looks up each distinct word's responses once instead of multiplying for every po
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +25,18 @@ from ledgerflow.llm.words import words_of
 
 #: Leading UTF-8 bytes of a word that have a vector of their own.
 STEMS = (4, 5, 6, 7, 8)
-#: Bytes of a word that count; longer words that agree so far are taken for one.
-WORD_BYTES = 32
+#: Runs of scripts that are written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 #: Which of a filter's responses count: the highest, and one that only repeated signs raise.
 RANKS = (1, 4)
 
 
+def scored_words(text: str | None) -> list[bytes]:
+    """The words of a text in lower case; scripts without spaces give every two neighbouring characters."""
+    pairs = lambda run: f" {' '.join(run[0][i:i + 2] for i in range(max(1, len(run[0]) - 1)))} "
+    return words_of(UNSPACED.sub(pairs, text.lower())) if text else []
+
+
 class TextConvolution:
     """Hashed word embeddings, filters of several widths, ranked max pooling, logistic output."""
 
@@ -49,14 +56,15 @@ class TextConvolution:
         self.responses = np.empty((0, sum(widths), filters), np.float32)
 
     def features(self, words: list[bytes]) -> np.ndarray:
-        """Buckets of each word's leading bytes and of the word; a shorter word pads with zeros."""
-        letters = np.array(words, f"S{WORD_BYTES}").view(np.uint8).reshape(len(words), WORD_BYTES)
+        """Buckets of each word's leading bytes, padded with zeros, and of the whole word."""
+        letters = np.array(words, f"S{max(STEMS)}").view(np.uint8).reshape(len(words), max(STEMS))
         h, found = np.full(len(words), 0xCBF29CE484222325, np.uint64), []
-        for i in range(WORD_BYTES):
+        for i in range(max(STEMS)):
             h = (h ^ letters[:, i]) * np.uint64(0x100000001B3)
-            if i + 1 in STEMS or i + 1 == WORD_BYTES:
-                found.append(((h ^ h >> np.uint64(32)) % np.uint64(self.buckets)).astype(np.int64))
-        return np.stack(found, 1)
+            if i + 1 in STEMS:
+                found.append(h ^ h >> np.uint64(32))
+        found.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+        return (np.stack(found, 1) % np.uint64(self.buckets)).astype(np.int64)
 
     def _tap(self, embedded: np.ndarray) -> np.ndarray:
         """Each word's response to every filter position (words x positions x filters)."""
@@ -105,7 +113,7 @@ class TextConvolution:
         """Adam on the log loss; gradients flow through the pooled positions only."""
         rng = np.random.default_rng(seed)
         vocabulary: dict[bytes, int] = {}
-        docs = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(t.lower())], np.int64) for t in texts]
+        docs = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in scored_words(t)], np.int64) for t in texts]
         features = self.features(list(vocabulary))
         self._start_from_contrasts(docs, features, labels)
         weight = np.where(labels == 1, (labels == 0).sum() / max(1, (labels == 1).sum()), 1.0) ** 0.5
@@ -170,7 +178,7 @@ class TextConvolution:
 
     def raw_scores(self, texts: list[str | None], most_words: int = 500_000) -> np.ndarray:
         """The logistic layer's input for each whole text."""
-        docs = [words_of(t.lower()) if t else [] for t in texts]
+        docs = [scored_words(t) for t in texts]
         if len(self.known) > most_words:
             self.known, self.responses = {}, self.responses[:0]
         new = list(set().union(*docs).difference(self.known))

@@ -18,23 +18,29 @@ from pyspark.sql.functions import pandas_udf
 #: Rules as "host/path" with their verdicts.
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 
-#: Words of hosts and paths that publishers of unwanted pages use, and words of ordinary ones.
-UNWANTED = ("casino", "poker", "jackpot", "slots", "free-bets", "betting", "sportsbet", "roulette", "cheap-pills", "viagra", "pharma-deal",
-            "weight-loss", "casino-win", "win-prizes", "ads-track", "adserver", "ad-click", "tracker", "popunder", "xxx-cams", "adult-chat",
-            "adult-video", "adult-photos", "adult-dating", "payday-loan", "fast-cash", "replica-watch", "crack-keygen", "free-download-full", "warez", "hot-deals", "click-bonus", "seo-links")
-ORDINARY = ("news", "library", "weather", "museum", "recipes", "science", "gardening", "history", "university", "school", "music", "travel",
-            "football", "cityhall", "theatre", "hospital", "bakery", "chess", "photo", "railway", "climate", "poetry", "health", "engineering",
-            "archive", "habitat", "whatsnew", "forum", "wiki", "journal", "thering", "onthe")
-
-
-def labelled_urls() -> list[tuple[str, int]]:
-    """A small training table built from the two word lists; 1 marks an unwanted URL.
-
-    Both kinds get the same prefixes, endings and paths, so only the words tell them apart.
+#: What unwanted pages promise, and what they offer.
+PROMISES = ("free", "cheap", "best", "win", "hot", "fast", "easy", "bonus", "instant", "lucky", "discount", "secret")
+OFFERS = ("casino", "poker", "jackpot", "slots", "betting", "pills", "viagra", "diet", "loans", "cash", "cams", "porn", "escorts", "dating", "ads",
+          "clicks", "followers", "replica", "warez", "keygen", "prizes", "spam")
+#: Names of people and places, and topics, that ordinary hosts are named for.
+NAMES = ("hamilton", "leicester", "anderson", "northfield", "thompson", "winterthur", "rotterdam", "heatherton", "kingston", "bernstein", "montreal",
+         "whitby", "oshima", "valencia", "sheridan", "tillman", "ashton", "reedley", "edinburgh", "hansen", "athens", "bristol")
+TOPICS = ("news", "library", "weather", "museum", "recipes", "science", "gardening", "history", "university", "school", "music", "travel",
+          "football", "theatre", "hospital", "bakery", "chess", "railway", "climate", "poetry", "forum", "journal")
+
+
+def labelled_urls(promises: Sequence[str] = PROMISES, offers: Sequence[str] = OFFERS, names: Sequence[str] = NAMES,
+                  topics: Sequence[str] = TOPICS) -> list[tuple[str, int]]:
+    """A small training table built from word lists; 1 marks an unwanted URL.
+
+    Unwanted hosts pair a promise with an offer, ordinary ones a name with a topic; either word
+    also stands alone. Both kinds get the same prefixes, endings and paths, so only words tell
+    them apart.
     """
     shapes = ("https://www.{}.example.com/en/{}.html", "http://m.{}.example.net/{}", "https://{}.example.org/fr/{}/")
-    return [(shape.format(word, 1000 + 37 * i), label) for label, words in ((1, UNWANTED), (0, ORDINARY))
-            for i, word in enumerate(words) for shape in shapes]
+    hosts = [(host, label) for label, first, second in ((1, promises, offers), (0, names, topics))
+             for host in [*first, *second, *(f"{a}-{b}" for a in first for b in second), *(f"{b}-{a}" for a in first for b in second)]]
+    return [(shapes[i % 3].format(host, 1000 + 37 * i % 9000), label) for i, (host, label) in enumerate(hosts)]
 
 
 def host_of(url: Column) -> Column:
@@ -67,7 +73,7 @@ def ngram_buckets(host: str, path: str, buckets: int, sizes: tuple[int, ...] = (
     return np.fromiter((xxhash.xxh32_intdigest(g.encode("utf-8", "replace")) % buckets for g in grams), np.int64, len(grams))
 
 
-def train_url_model(labelled: Sequence[tuple[str, str, int]], buckets: int = 1 << 16, epochs: int = 60, rate: float = 0.5,
+def train_url_model(labelled: Sequence[tuple[str, str, int]], buckets: int = 1 << 20, epochs: int = 60, rate: float = 0.5,
                     decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic regression on (host, path, label) rows.
 
@@ -87,7 +93,7 @@ def train_url_model(labelled: Sequence[tuple[str, str, int]], buckets: int = 1 <
 
 
 def judge_urls(pages: DataFrame, url_col: str = "url", rules: Sequence[tuple[str, str]] = RULES,
-               labelled: Sequence[tuple[str, int]] | None = None, threshold: float = 0.8, buckets: int = 1 << 16) -> DataFrame:
+               labelled: Sequence[tuple[str, int]] | None = None, threshold: float = 0.8, buckets: int = 1 << 20) -> DataFrame:
     """pages with host, path, rule, score and verdict (allow or block) for every URL.
 
     The longest rule that fits decides; where none fits, a URL is blocked when the model's

@@ -13,6 +13,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -37,33 +38,41 @@ def _header(value: str | None) -> str:
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, revisit: bool) -> bytes:
-    """One WARC/1.1 record in a gzip member of its own. A revisit has no block of its own."""
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>",
+    """One WARC/1.1 record in a gzip member of its own, dated when it is written.
+
+    A response holds an HTTP response with the payload as its body; a revisit has no block of its own.
+    """
+    now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>", f"WARC-Date: {now}",
              f"WARC-Target-URI: {_header(url)}", f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
              f"X-Payload-Length: {len(payload)}", f"X-Page-ID: {'' if page_id is None else page_id}"]
     if revisit:
         lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"X-Refers-To-Page: {refers_to}"]
-    block = b"" if revisit else payload
+    else:
+        lines.append("Content-Type: application/http;msgtype=response")
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    block = b"" if revisit else http.encode() + payload
     lines.append(f"Content-Length: {len(block)}")
     packer = zlib.compressobj(3, zlib.DEFLATED, 31)
     return packer.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
 def parse_record(member: bytes) -> dict:
-    """Headers and block of a record; a response's digest and length are taken from its block."""
+    """Headers and payload of a record; a response's digest and length are taken from its payload."""
     data = zlib.decompress(member, 31)
     head, _, rest = data.partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[:int(headers["Content-Length"])]
     response = headers["WARC-Type"] == "response"
+    payload = block.partition(b"\r\n\r\n")[2]
     stored = base64.b32decode(headers["WARC-Payload-Digest"].partition(":")[2]).hex()
-    digest = hashlib.sha1(block).hexdigest() if response else stored
+    digest = hashlib.sha1(payload).hexdigest() if response else stored
     if digest != stored:
         raise ValueError(f"payload of page {headers['X-Page-ID']} doesn't match its digest")
     return {"page_id": int(headers["X-Page-ID"]) if headers["X-Page-ID"] else None, "url": headers["WARC-Target-URI"],
-            "payload_bytes": len(block) if response else int(headers["X-Payload-Length"]), "payload_digest": digest,
+            "payload_bytes": len(payload) if response else int(headers["X-Payload-Length"]), "payload_digest": digest,
             "record_type": headers["WARC-Type"], "refers_to": None if response else int(headers["X-Refers-To-Page"]),
-            "payload": block if response else None}
+            "payload": payload if response else None}
 
 
 def _with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:

@@ -1,6 +1,10 @@
 """Archives, URL rules, private data and toxicity; names, keys and insults are made up for the test."""
 
+import gzip
 import hashlib
+import http.client
+import io
+import pathlib
 import random
 import re
 
@@ -31,6 +35,27 @@ def test_archives_round_trip(spark):
     assert read_records(index.where("page_id = 7")).count() == 1 and read_records(index.limit(0)).count() == 0
 
 
+def test_archives_are_valid_for_other_readers(spark, scratch):
+    pages = [(i, f"http://site{i}.example/", f"<p>page é {i}</p>\r\n\r\n" + "x" * 1000 * (i > 3)) for i in range(6)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder=scratch).count()
+    seen = {}
+    for path in pathlib.Path(scratch).glob("*.warc.gz"):
+        stream = gzip.open(path)
+        while (version := stream.readline()):
+            assert version == b"WARC/1.1\r\n"
+            headers = http.client.parse_headers(stream)
+            assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", headers["WARC-Date"]) and headers["WARC-Record-ID"]
+            block = stream.read(int(headers["Content-Length"]))
+            assert stream.read(4) == b"\r\n\r\n" and headers["Content-Type"] == "application/http;msgtype=response"
+            status, _, rest = block.partition(b"\r\n")
+            body = io.BytesIO(rest)
+            length = int(http.client.parse_headers(body)["Content-Length"])
+            assert status == b"HTTP/1.1 200 OK"
+            seen[headers["WARC-Target-URI"]] = body.read()
+            assert len(seen[headers["WARC-Target-URI"]]) == length
+    assert seen == {url: html.encode() for _, url, html in pages}
+
+
 def test_neighbouring_ranges_are_read_together():
     assert list(coalesced([(0, 10), (10, 5), (40, 5), (45, 90)], 10, 50)) == [(0, 15, [(0, 10), (10, 5)]), (40, 5, [(40, 5)]), (45, 90, [(45, 90)])]
 
@@ -74,6 +99,16 @@ def test_candidate_model_on_unseen_sentences():
     assert right / total > 0.85
 
 
+def test_every_part_of_long_and_unspaced_words_counts():
+    """The insult at the end of the Japanese line and the endings are made up for the test."""
+    model = toxicity.TextConvolution()
+    polite, rude = ("今日はとても良い天気なので散歩に行きましょうと彼は言った" + end for end in ("。ありがとう", "。この馬鹿者"))
+    assert set(toxicity.scored_words(polite)) != set(toxicity.scored_words(rude))
+    assert toxicity.scored_words("a ไทย Ж") == ["a".encode(), "ไท".encode(), "ทย".encode(), "ж".encode()]
+    long = [b"x" * 200 + end for end in (b"a", b"b")]
+    assert (model.features(long)[0] != model.features(long)[1]).any()
+
+
 def test_toxicity_learns_and_scores_whole_texts(spark):
     rng = random.Random(1)
     words = [f"{a}{b}" for a in ("ba", "to", "mi", "ren", "sul") for b in ("ka", "lor", "pin", "ve", "dast")]

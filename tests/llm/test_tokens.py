@@ -1,5 +1,6 @@
 """Token counts and packing against the tokenizers library, on odd texts made up for the test."""
 
+import unicodedata
 import zlib
 from collections import defaultdict
 
@@ -16,7 +17,8 @@ from ledgerflow.llm.token_counts import count_tokens
 from ledgerflow.llm.token_units import ByteLevelCounter, WordEndEncoder, pack_ids, safe_parts, tokenizer_file
 
 ODD = ["", " ", "  a  b\n\n c\t\td ", "it's <|endoftext|> x<|endoftext|>", "a\x1cb \x1c c\x85d", "日本語 テキスト ½²3 ΟΔΟΣ", "x" * 5000,
-       "one two " * 3000, "é É 'S 's", "\x00 a\x00b", "İstanbul ß", "!!,. a.b,c ,, .", "<|startoftext|>Hi<|ENDOFTEXT|>", "é Å 가"]
+       "one two " * 3000, "é É 'S 's", "\x00 a\x00b", "İstanbul ß", "!!,. a.b,c ,, .", "<|startoftext|>Hi<|ENDOFTEXT|>", "é Å 가",
+       "it's we'll 'tis ''s !'s they'd've 'st rock'n'roll I'M", "\u0958 \u09dc \u0a33"]
 COUNTER, ENCODER = ByteLevelCounter(tokenizer_file(BYTES), part_chars=50), WordEndEncoder(tokenizer_file(WORDS), max_words=20)
 BYTE_LIBRARY, WORD_LIBRARY = Tokenizer.from_file(tokenizer_file(BYTES)), Tokenizer.from_file(tokenizer_file(WORDS))
 TEXT = st.text(st.sampled_from(list("abThe és.,'!1 \n\t 日Σ<|>")), max_size=80)
@@ -32,6 +34,14 @@ def test_odd_texts_have_the_library_tokens():
     assert "".join(safe_parts(ODD[7], 100)) == ODD[7] and len(safe_parts(ODD[7], 100)) > 100
 
 
+def test_every_character_has_the_library_tokens():
+    letters = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000 and unicodedata.category(chr(c)) not in ("Cn", "Co")]
+    texts = ["".join(f"ab{c}d {c} e{c}" for c in letters[i:i + 40]) for i in range(0, len(letters), 40)]
+    own = WordEndEncoder(tokenizer_file(WORDS)).encode(pa.array(texts, pa.string()))
+    wrong = [i for i, (t, ids) in enumerate(zip(texts, own)) if ids != pack_ids(WORD_LIBRARY.encode(t, add_special_tokens=False).ids)]
+    assert not wrong
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(TEXT, min_size=1, max_size=5))
 def test_any_text_has_the_library_tokens(texts):
