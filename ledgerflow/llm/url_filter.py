@@ -19,9 +19,9 @@ from pyspark.sql.functions import pandas_udf
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 
 #: What unwanted pages promise, and what they offer.
-PROMISES = ("free", "cheap", "best", "win", "hot", "fast", "easy", "bonus", "instant", "lucky", "discount", "secret")
-OFFERS = ("casino", "poker", "jackpot", "slots", "betting", "pills", "viagra", "diet", "loans", "cash", "cams", "porn", "escorts", "dating", "ads",
-          "clicks", "followers", "replica", "warez", "keygen", "prizes", "spam")
+PROMISES = ("free", "cheap", "best", "hot", "fast", "easy", "bonus", "instant", "lucky", "discount", "secret")
+OFFERS = ("casino", "poker", "jackpot", "slots", "betting", "viagra", "diet", "loans", "cash", "cams", "porn", "escorts", "dating", "ads",
+          "clicks", "followers", "replica", "warez", "keygen", "prizes")
 #: Names of people and places, and topics, that ordinary hosts are named for.
 NAMES = ("hamilton", "leicester", "anderson", "northfield", "thompson", "winterthur", "rotterdam", "heatherton", "kingston", "bernstein", "montreal",
          "whitby", "oshima", "valencia", "sheridan", "tillman", "ashton", "reedley", "edinburgh", "hansen", "athens", "bristol")
@@ -73,11 +73,11 @@ def ngram_buckets(host: str, path: str, buckets: int, sizes: tuple[int, ...] = (
     return np.fromiter((xxhash.xxh32_intdigest(g.encode("utf-8", "replace")) % buckets for g in grams), np.int64, len(grams))
 
 
-def train_url_model(labelled: Sequence[tuple[str, str, int]], buckets: int = 1 << 20, epochs: int = 60, rate: float = 0.5,
+def train_url_model(labelled: Sequence[tuple[str, str, int]], buckets: int = 1 << 20, epochs: int = 100, rate: float = 50.0,
                     decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic regression on (host, path, label) rows.
 
-    Gradient descent over all rows at once; each URL's features are scaled to length 1.
+    Gradient descent on the mean loss of all rows, so that steps don't grow with the table; each URL's features are scaled to length 1.
     """
     rows = [ngram_buckets(h, p, buckets) for h, p, _ in labelled]
     labels = np.array([y for *_, y in labelled], float)
@@ -87,8 +87,8 @@ def train_url_model(labelled: Sequence[tuple[str, str, int]], buckets: int = 1 <
     for _ in range(epochs):
         score = np.bincount(owner, weights[flat], len(rows)) * scale + bias
         wrong = labels - 1 / (1 + np.exp(-score))
-        weights += rate * (np.bincount(flat, (wrong * scale)[owner], buckets) - decay * len(rows) * weights)
-        bias += rate * wrong.mean()
+        weights += rate * (np.bincount(flat, (wrong * scale)[owner], buckets) / len(rows) - decay * weights)
+        bias += wrong.mean()
     return weights, bias
 
 
