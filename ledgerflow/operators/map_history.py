@@ -1,4 +1,4 @@
-"""Accounts of portfolios as the map stood at a given time."""
+"""Accounts of portfolios over time: at given moments, and as unbroken periods."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import utc_date
+from ledgerflow.operators.materialize import materialize
 
 
 def accounts_at(times: DataFrame, entries: DataFrame) -> DataFrame:
@@ -29,3 +30,26 @@ def accounts_at(times: DataFrame, entries: DataFrame) -> DataFrame:
     until_now = Window.partitionBy("portfolio", "day").orderBy("received_at").rowsBetween(Window.unboundedPreceding, 0)
     carried = dated.withColumn("account", F.last("account", ignorenulls=True).over(until_now)).where("asked")
     return carried.join(begins, ["portfolio", "day"]).select("portfolio", "received_at", F.coalesce("account", "before").alias("account"))
+
+
+def ownership_periods(entries: DataFrame) -> DataFrame:
+    """One row per portfolio and unbroken period with one account: portfolio, account, valid_from, valid_to.
+
+    entries are those of valid map documents. Of entries received at the same time the last one
+    counts, and one that repeats the current account begins no period. valid_to is null for the
+    period that still runs. Each day of a portfolio is compared on its own, starting from the
+    account at the end of its last day before, so that a portfolio mapped at every moment is split.
+    """
+    moments = materialize(entries.groupBy("portfolio", "received_at").agg(F.max_by("account", F.struct("doc_id", "entry")).alias("account"))
+                          .withColumn("day", utc_date("received_at")), "map-moments")
+    by_day = Window.partitionBy("portfolio").orderBy("day")
+    in_day = Window.partitionBy("portfolio", "day").orderBy("received_at")
+    ends = moments.groupBy("portfolio", "day").agg(F.max_by("account", "received_at").alias("last"))
+    begins = ends.select("portfolio", "day", F.lag("last").over(by_day).alias("held"))
+    held = F.coalesce(F.lag("account").over(in_day), "held")
+    changes = moments.join(begins, ["portfolio", "day"]).withColumn("held", held).where(~F.col("held").eqNullSafe(F.col("account")))
+    firsts = changes.groupBy("portfolio", "day").agg(F.min("received_at").alias("first"))
+    later = firsts.select("portfolio", "day", F.lead("first").over(by_day).alias("later"))
+    return changes.join(later, ["portfolio", "day"]).select(
+        "portfolio", "account", F.col("received_at").alias("valid_from"),
+        F.coalesce(F.lead("received_at").over(in_day), "later").alias("valid_to"))

@@ -9,26 +9,31 @@ from ledgerflow.operators.joins import join_keys
 from ledgerflow.operators.materialize import materialize
 
 
-def ordinal_within(df: DataFrame, part_cols: list[str], order_cols: list[str], name: str) -> DataFrame:
-    """Add name: the 1-based position of each row within its part_cols group, by order_cols.
+def numbered(ordered: DataFrame, name: str) -> DataFrame:
+    """Add name: the place, from 1, of each row of a DataFrame that ends in a global sort.
 
-    A range-partitioned global sort spreads even a huge group over many tasks. Each row's
-    global position is its partition's offset (from per-partition counts, one row per
-    partition, so the broadcast is bounded) plus its place inside the partition; the
-    group's first position is then subtracted. The tagged rows are written once so that
-    the counts and the rows come from the same partitioning. order_cols must
-    make the order total within a group.
+    A range-partitioned sort spreads the rows over many tasks. A row's place is the number of rows
+    in earlier partitions (one count per partition, so the broadcast is bounded) plus its place
+    inside its own. The tagged rows are written once so that the counts and the rows come from the
+    same partitioning.
     """
-    ordered = df.orderBy(*part_cols, *order_cols)
     tagged = materialize(ordered.withColumn("_part", F.spark_partition_id())
                          .withColumn("_mono", F.monotonically_increasing_id()), "ordinal")
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    placed = (tagged.join(F.broadcast(offsets), "_part")
-              .withColumn("_global", F.col("_offset") + local))
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + local + 1).cast("bigint")).drop("_part", "_mono", "_offset"))
+
+
+def ordinal_within(df: DataFrame, part_cols: list[str], order_cols: list[str], name: str) -> DataFrame:
+    """Add name: the 1-based position of each row within its part_cols group, by order_cols.
+
+    Rows are numbered over all groups first, so even a huge group is spread over many tasks; the
+    group's first number is then subtracted. order_cols must make the order total within a group.
+    """
+    placed = numbered(df.orderBy(*part_cols, *order_cols), "_global")
     first = placed.groupBy(*part_cols).agg(F.min("_global").alias("_first"))
     return (join_keys(placed, first, part_cols)
-            .withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("bigint"))
-            .drop("_part", "_mono", "_offset", "_global", "_first"))
+            .withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("bigint")).drop("_global", "_first"))

@@ -11,12 +11,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.config import EPS, LEG_SUM
-from ledgerflow.functions.amounts import amount_literal, as_decimals, total
+from ledgerflow.config import EPS, LEG_SUM, RECONCILE_TOL
+from ledgerflow.functions.amounts import amount_literal, as_decimals, size_of, total
 from ledgerflow.operators import flows, leg_reports, pairing, positions, quality
 from ledgerflow.operators.cycles import cancel_cycles
 from ledgerflow.operators.joins import join_keys
+from ledgerflow.operators.map_history import ownership_periods
 from ledgerflow.operators.materialize import materialize
+from ledgerflow.operators.ordering import numbered
 from ledgerflow.plans import landing
 from ledgerflow.plans.netting import compress, compress_within, netted_edges
 from ledgerflow.session import output_dir
@@ -24,6 +26,9 @@ from ledgerflow.sources import map_docs
 from ledgerflow.sources.tables import read_account_map_docs, read_transfer_legs, table_path
 
 
+BEFORE_AFTER = ["before", "after", "difference"]
+
+
 def load_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transfer_legs(spark, table_path(data_dir, "transfer_legs"))
 
@@ -54,6 +59,11 @@ def account_map_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_docs.account_map_conflicts(load_docs(spark, data_dir))
 
 
+def account_map_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which account each portfolio belonged to, from when until when."""
+    return ownership_periods(map_docs.valid_entries(load_docs(spark, data_dir)))
+
+
 def map_document_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: validity, entries, distinct keys and entries overridden later."""
     return map_docs.map_document_summary(load_docs(spark, data_dir))
@@ -166,6 +176,24 @@ def settle_leg_table(spark: SparkSession, data_dir: str, target: str | None = No
     return spark.read.parquet(target)
 
 
+def position_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every account's position before and after settling the landed pairs, as a sorted report.
+
+    Lines are numbered by product and account and written in that order: the files at target, taken
+    in order of their names, hold them in sequence. An earlier report at target is replaced. moved
+    marks accounts whose position changed by more than 1e-8, as routes with a negative total or with
+    one unknown end cause.
+    """
+    target = target or output_dir(spark, "position_report")
+    pairs = materialize(pairing.as_transfers(landed_pairs(spark, data_dir)), "pairs")
+    both = positions.positions_before_after(pairs, compress(pairs))
+    lines = numbered(positions.in_report_order(both), "line")
+    moved = size_of("difference") > amount_literal(str(RECONCILE_TOL))
+    report = as_decimals(lines.select("line", *positions.POSITION, *BEFORE_AFTER, moved.alias("moved")), LEG_SUM, *BEFORE_AFTER)
+    report.orderBy("line").write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 ROUTE_AMOUNTS = {"route_total": "total", "route_netted": "netted", "route_settled": "settled"}
 
 

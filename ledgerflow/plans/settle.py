@@ -180,6 +180,54 @@ def settle_end_to_end_checked(spark: SparkSession, data_dir: str, out_path: str
     return spark.read.schema(CHECKED).parquet(f"{out_path.rstrip('/')}_summary")
 
 
+class RefusedDelivery(ValueError):
+    """Raised when a delivery is refused because one of its files breaks a rule."""
+
+
+VERDICT = ("accepted boolean, invalid_files bigint, invalid_documents bigint, fault_file_id bigint, fault_leg_order bigint, "
+           "fault_field string, fault_rule string, transfers_in bigint, transfers_out bigint, written boolean")
+# Within a record, missing fields are named first, in this order, then a faulty quantity, then a faulty side.
+FAULT_FIELDS = ["ProductId", "PortfolioNumber", "Quantity", "Side", "TransferId"]
+LATER_FAULTS = {"numeric": 1, "side": 2}
+
+
+def leg_file_faults(leg_files: DataFrame) -> dict:
+    """The number of invalid leg files, and the first fault in order of arrival, file and record."""
+    rank = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(n)) for rule, n in LATER_FAULTS.items()], F.lit(0))
+    field_rank = F.array_position(F.array(*[F.lit(f) for f in FAULT_FIELDS]), F.col("field"))
+    faults = leg_xml.validate_leg_files(leg_files).join(leg_files.select("file_id", "received_at"), "file_id")
+    fault = F.min_by(F.struct("file_id", "leg_order", "field", "rule"), F.struct("received_at", "file_id", "leg_order", rank, field_rank))
+    found = faults.agg(F.count_distinct("file_id").alias("invalid_files"), fault.alias("fault")).first()
+    first = found["fault"].asDict() if found["fault"] else dict.fromkeys(["file_id", "leg_order", "field", "rule"])
+    return {"invalid_files": found["invalid_files"], **{f"fault_{name}": value for name, value in first.items()}}
+
+
+def settle_if_valid(spark: SparkSession, leg_files: DataFrame, docs: DataFrame, out_path: str, enforce: bool = True) -> DataFrame:
+    """Settle with every check on, but only when no leg file and no map document breaks a rule.
+
+    Returns one row with the verdict. A refused delivery is not netted and nothing is written, so
+    earlier output stays; with enforce it raises RefusedDelivery, naming the first fault.
+    """
+    verdict = leg_file_faults(leg_files)
+    verdict["invalid_documents"] = map_docs.validate_account_map(docs).agg(F.count_distinct("doc_id")).first()[0]
+    verdict["accepted"] = verdict["invalid_files"] == 0 and verdict["invalid_documents"] == 0
+    verdict |= {"transfers_in": None, "transfers_out": None, "written": False}
+    if verdict["accepted"]:
+        done = settle(spark, leg_files, docs, out_path, check=True, enforce=enforce)
+        verdict |= {name: {**done.stats, **done.summary}[name] for name in ("transfers_in", "transfers_out", "written")}
+    elif enforce:
+        record = "" if verdict["fault_leg_order"] is None else f", record {verdict['fault_leg_order']}, {verdict['fault_field']}"
+        raise RefusedDelivery(f"leg file {verdict['fault_file_id']}{record} breaks the rule {verdict['fault_rule']}"
+                              if verdict["invalid_files"] else f"{verdict['invalid_documents']} invalid map documents")
+    return spark.createDataFrame([tuple(verdict[column.split()[0]] for column in VERDICT.split(", "))], VERDICT)
+
+
+def settle_or_refuse(spark: SparkSession, data_dir: str, out_path: str | None = None, enforce: bool = False) -> DataFrame:
+    """Settle the delivered leg files if all input is valid; one row with the verdict and the first fault."""
+    out_path = out_path or output_dir(spark, "instructions_if_valid")
+    return settle_if_valid(spark, load_leg_files(spark, data_dir), load_docs(spark, data_dir), out_path, enforce)
+
+
 def settle_parquet_transfers(spark: SparkSession, data_dir: str, out_path: str | None = None,
                              batch_id: str | None = None) -> DataFrame:
     """Net paired Parquet transfers into XML instructions.
