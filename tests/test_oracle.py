@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerflow.plans import cancellation, daily, edge_jobs, leg_jobs, recovery, remap, settle
+from ledgerflow.plans import amendments, cancellation, daily, edge_jobs, leg_jobs, recovery, remap, settle
 from ledgerflow.plans.sql import load
 from tests.oracle import assert_same_rows, data_dir
 
@@ -62,7 +62,8 @@ def test_map_and_pairing_jobs_match_expected_sql(spark, name, sf):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", [leg_jobs.trace_transfers, remap.restate_positions_after_remap, daily.settle_each_day,
                                  cancellation.product_cancellation_strategy, leg_jobs.account_map_history,
-                                 leg_jobs.position_report, recovery.recover_lost_transfers])
+                                 leg_jobs.position_report, recovery.recover_lost_transfers,
+                                 amendments.amend_instructions_each_day])
 def test_settlement_follow_ups_match_expected_sql(spark, job, sf):
     folder = data_dir(sf)
     assert_same_rows(job(spark, folder), load(job.__name__), folder)

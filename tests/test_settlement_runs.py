@@ -7,7 +7,8 @@ import pytest
 
 from ledgerflow.operators.map_history import accounts_at
 from ledgerflow.operators.run_tables import write_run
-from ledgerflow.plans import daily, deliveries
+from ledgerflow.plans import amendments, daily, deliveries
+from ledgerflow.plans.netting import compress
 from ledgerflow.sources.xml_sink import read_instructions
 from tests.helpers import plain
 
@@ -34,7 +35,8 @@ def test_accounts_at_equal_a_lookup_for_each_time(spark):
     assert "NestedLoop" not in found._jdf.queryExecution().toString()
 
 
-def test_days_settle_alike_one_by_one_and_together(spark, scratch):
+@pytest.fixture()
+def legs_of_five_days(spark):
     dice = random.Random(4)
     rows = []
     for i in range(120):
@@ -43,8 +45,12 @@ def test_days_settle_alike_one_by_one_and_together(spark, scratch):
         for k, side in enumerate(sides):
             n = min(5, first + dice.choice([0, 0, 1, 2]) * (k > 0))
             rows.append((f"file{n}", i * 10 + k, day(n), f"T{i}", f"P{i % 3}", f"p{dice.randint(0, 4)}", side, str(dice.randint(1, 99))))
-    legs = spark.createDataFrame(rows, LEGS)
     accounts = spark.createDataFrame([(f"p{i}", f"A{i}") for i in range(4)], "portfolio string, account string")
+    return spark.createDataFrame(rows, LEGS), accounts
+
+
+def test_days_settle_alike_one_by_one_and_together(spark, scratch, legs_of_five_days):
+    legs, accounts = legs_of_five_days
     as_rows = lambda df: sorted((str(r.settle_date), r.product_id, r.acc_from, r.acc_to, r.quantity) for r in df.collect())
     together = as_rows(daily.settle_days(spark, legs, accounts, f"{scratch}/together"))
     assert len({r[0] for r in together}) == 5
@@ -54,6 +60,22 @@ def test_days_settle_alike_one_by_one_and_together(spark, scratch):
     assert as_rows(daily.settle_days(spark, legs.limit(0), accounts, f"{scratch}/single")) == together
 
 
+def test_changes_of_each_day_add_up_to_the_standing_instructions(spark, scratch, legs_of_five_days):
+    legs, accounts = legs_of_five_days
+    as_rows = lambda df: sorted((str(r.change_date), r.product_id, r.acc_from, r.acc_to, r.before, r.after) for r in df.collect())
+    together = as_rows(amendments.amend_days(spark, legs, accounts, f"{scratch}/together"))
+    standing = {}
+    for _, *route, before, after in together:
+        assert standing.get(tuple(route), 0) == before != after
+        standing[tuple(route)] = after
+    pairs = daily.settled(spark, f"{scratch}/together", "pairs")
+    everything = {(r.product_id, r.acc_from, r.acc_to): plain(r.quantity) for r in compress(pairs).collect()}
+    assert {route: q for route, q in standing.items() if q} == everything
+    for n in (1, 2, 3, 4, 4, 5):  # the fourth day runs twice
+        so_far = as_rows(amendments.amend_days(spark, legs.where(legs.source_file == f"file{n}"), accounts, f"{scratch}/single"))
+        assert so_far == [r for r in together if r[0] <= f"2026-09-0{n}"]
+
+
 def leg_file(*records):
     names = ("ProductId", "PortfolioNumber", "Quantity", "Side", "TransferId")
     body = "".join("<Transfer>" + "".join(f"<{n}>{v}</{n}>" for n, v in zip(names, r)) + "</Transfer>" for r in records)
