@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerflow.config import EPS
 from ledgerflow.operators import cycles, flows, positions
 from ledgerflow.plans.cancellation import compare_depths, round_profile
 from ledgerflow.plans.netting import compress, compress_with_log
@@ -196,3 +197,20 @@ def test_drain_log_lists_every_cycle_once_in_visit_order(spark):
 def test_grouped_drain_handles_longer_cycles(spark):
     rows = random_transfers(21, products=2, accounts=6, n=60)
     assert as_set(compress(edges(spark, rows), max_len=5, strategy="grouped")) == brute_force(rows, 5)
+
+
+def _tangled(spark):
+    rng = random.Random(7)
+    pairs = {(min(p), max(p)): p for p in (tuple(rng.sample("abcdefg", 2)) for _ in range(40))}
+    return edges(spark, [(a, b, rng.randint(1, 30)) for a, b in pairs.values()])
+
+
+def test_rest_of_the_rounds_in_one_task_drains_the_same(spark):
+    netted = _tangled(spark)
+    (left, log), (rest_left, rest_log) = (cycles.cancel_in_rounds(netted, 4, EPS, rows) for rows in (0, 10_000))
+
+    def drains(found):
+        return sorted((r.path, plain(r.drained)) for r in found.collect())
+    assert as_set(left) == as_set(rest_left)
+    assert drains(log) == drains(rest_log)
+    assert log.agg({"round": "max"}).first()[0] > 1 == rest_log.agg({"round": "max"}).first()[0]
