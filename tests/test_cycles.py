@@ -98,6 +98,18 @@ def test_five_edge_listing_has_every_cycle_on_the_same_accounts(spark):
     assert got == want and max(Counter(frozenset(path) for _, path, _ in want).values()) > 2
 
 
+def test_rounds_leave_out_longer_cycles_on_used_up_edges(spark):
+    # the triangle uses up A1 -> A2, on which all but one of the four-edge cycles run
+    rows = [("A1", "A2", 5), ("A2", "A3", 9), ("A3", "A1", 9)]
+    rows += [row for i in range(4, 9) for row in [("A2", f"A{i}", 2), (f"A{i}", "B", 2)]] + [("B", "A1", 20)]
+    rows += [("C1", "C2", 3), ("C2", "C3", 4), ("C3", "C4", 5), ("C4", "C1", 6)]
+    netted = flows.net_bilateral(edges(spark, rows))
+    left, log = cycles.cancel_in_rounds(netted, 4, EPS, drained_only=True)
+    assert sorted(tuple(r.path) for r in log.collect()) == [("A1", "A2", "A3"), ("C1", "C2", "C3", "C4")]
+    assert as_set(left) == brute_force([("P", *r) for r in rows], 4)
+    assert cycles.cancel_in_rounds(netted, 4, EPS)[1].count() == 2 + 5
+
+
 @pytest.mark.parametrize("strategy", ["grouped", "rounds"])
 def test_one_cancellation_gives_every_depth(spark, strategy):
     rows = random_transfers(21, products=2, accounts=7, n=90) + [("only self", "A1", "A1", 5), (None, "A1", "A2", 3)]
