@@ -76,6 +76,26 @@ def test_changes_of_each_day_add_up_to_the_standing_instructions(spark, scratch,
         assert so_far == [r for r in together if r[0] <= f"2026-09-0{n}"]
 
 
+def test_only_routes_on_cycles_are_netted_for_each_day(spark, scratch, monkeypatch):
+    # P has a cycle from the third day on, and a route off it on every day; Q has none
+    days = {1: [("P", 1, 2)], 2: [("P", 2, 3)], 3: [("P", 3, 1)], 4: [("P", 1, 5), ("Q", 1, 2)], 5: [("P", 1, 5), ("Q", 2, 3)]}
+    transfers = [(n, *t) for n, some in days.items() for t in [*some, ("P", 4, 5), ("Q", 4, 5)]]
+    rows = [(f"file{n}", 2 * i + k, day(n), f"T{i}", product, f"p{p}", side, "7") for i, (n, product, *ends) in enumerate(transfers)
+            for k, (p, side) in enumerate(zip(ends, ("SELL", "BUY")))]
+    accounts = spark.createDataFrame([(f"p{i}", f"A{i}") for i in range(1, 6)], "portfolio string, account string")
+    netted, compress_within = [], amendments.compress_within
+
+    def counted(df, keys):
+        netted.extend((r.turn, r.product_id, r.acc_from, r.acc_to) for r in df.collect())
+        return compress_within(df, keys)
+
+    monkeypatch.setattr(amendments, "compress_within", counted)
+    changes = amendments.amend_days(spark, spark.createDataFrame(rows, LEGS), accounts, scratch).where("product_id = 'P'").collect()
+    cycle = [("A1", "A2"), ("A2", "A3"), ("A3", "A1")]
+    assert sorted(netted) == sorted((turn, "P", *cycle[i]) for i in range(3) for turn in range(i + 1, 6))
+    assert sorted((r.acc_from, r.before, r.after) for r in changes if r.change_date.day == 3) == [("A1", 7, 0), ("A2", 7, 0), ("A4", 14, 21)]
+
+
 def leg_file(*records):
     names = ("ProductId", "PortfolioNumber", "Quantity", "Side", "TransferId")
     body = "".join("<Transfer>" + "".join(f"<{n}>{v}</{n}>" for n, v in zip(names, r)) + "</Transfer>" for r in records)
