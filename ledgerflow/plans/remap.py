@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import LEG_SUM, RECONCILE_TOL
-from ledgerflow.functions.amounts import amount_literal, as_decimals, size_of
+from ledgerflow.functions.amounts import as_decimals, is_beyond
 from ledgerflow.operators import pairing, positions
 from ledgerflow.operators.map_history import accounts_at
 from ledgerflow.operators.materialize import materialize
@@ -31,7 +31,7 @@ def position_corrections(legs: DataFrame, docs: DataFrame) -> DataFrame:
         return pairs.select("product_id", F.col(f"acc_from.{which}").alias("acc_from"), F.col(f"acc_to.{which}").alias("acc_to"), "quantity")
 
     moved = positions.positions_before_after(under("restated"), under("booked")).where(
-        size_of("difference") > amount_literal(str(RECONCILE_TOL)))
+        is_beyond("difference", str(RECONCILE_TOL)))
     return moved.select("product_id", "account", F.col("after").alias("booked"), F.col("before").alias("restated"),
                         F.col("difference").alias("correction"))
 
