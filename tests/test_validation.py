@@ -1,5 +1,6 @@
 """Validation rules: numeric quantity text, leg records, map documents and XML leg files."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +149,12 @@ def test_first_deliveries_leave_out_later_copies_only(spark):
     rows = [(3, "a", "<T/>"), (1, "a", "<T/>"), (4, "b", "<T/>"), (5, "a", "<U/>"), (6, None, "<T/>"), (7, None, "<T/>")]
     df = spark.createDataFrame(rows, "file_id long, path string, body string").withColumn("received_at", F.timestamp_seconds("file_id"))
     assert sorted(r["file_id"] for r in leg_xml.first_deliveries(df).collect()) == [1, 4, 5, 6]
+
+
+def test_each_parsed_file_is_handed_on_before_the_next_is_parsed():
+    bodies = ["<T><Transfer><Side>BUY</Side></Transfer></T>", "<T><Transfer>", None]  # made up for this test
+    files = pa.RecordBatch.from_pydict({"file_id": [1, 2, 3], "path": ["a", "b", "c"], "received_at": [0, 0, 0], "body": bodies})
+    parsed = list(leg_xml.parse_batches(iter([files])))
+    assert [b.num_rows for b in parsed] == [1, 1, 1]
+    assert [(b["file_id"][0].as_py(), b["well_formed"][0].as_py()) for b in parsed] == [(1, True), (2, False), (3, False)]
+    assert parsed[0]["records"][0].as_py()[0]["Side"] == "BUY"
