@@ -226,3 +226,16 @@ def test_rest_of_the_rounds_in_one_task_drains_the_same(spark):
     assert as_set(left) == as_set(rest_left)
     assert drains(log) == drains(rest_log)
     assert log.agg({"round": "max"}).first()[0] > 1 == rest_log.agg({"round": "max"}).first()[0]
+
+
+def test_cycles_that_wait_for_each_other_are_settled_in_turn(spark):
+    # what a triangle takes depends on what the one before it left on their common edge
+    names = [f"A{i:02d}" for i in range(42)]
+    rows = [(a, b, 10 + i) for i, (a, b) in enumerate(zip(names, names[1:]))] + [(b, a, 1000) for a, b in zip(names, names[2:])]
+    netted = flows.net_bilateral(edges(spark, rows))
+    left, log = cycles.cancel_in_rounds(netted, 3, EPS, 45)
+    drained = {tuple(r.path): (plain(r.drained), r.round) for r in log.collect()}
+    expected = cycles.drain_cycles([(a, b, Decimal(q)) for a, b, q in rows])[1]
+    assert {path: d for path, (d, _) in drained.items()} == {tuple(path): d for path, _, d in expected}
+    assert as_set(left) == as_set(compress(edges(spark, rows), strategy="grouped"))
+    assert len(drained) == 40 and max(number for _, number in drained.values()) <= 8
